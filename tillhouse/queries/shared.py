@@ -1,0 +1,76 @@
+"""What several queries have in common: the options of a one-off stream, and pieces of their SQL."""
+
+from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
+from tillhouse.sources.datasets import SCHEMAS, dataset_path
+from tillhouse.sources.files import Location
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import StreamOptions
+
+_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+
+
+def draining(warehouse: Warehouse, stream_name: str, data_dir: str, dataset: str) -> StreamOptions:
+    """Options that drain ``dataset`` once. Streams can't adapt their partitions, so they are sized from it here."""
+    spark = warehouse.spark
+    size = Location(spark, dataset_path(data_dir, dataset)).size_bytes()
+    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    return StreamOptions(warehouse.checkpoint(stream_name), drain=True, state_partitions=partitions)
+
+
+def as_table(warehouse: Warehouse, data_dir: str, dataset: str) -> Table:
+    """``dataset`` as a table of a scratch warehouse, for jobs that read their input by name."""
+    table = warehouse.table(dataset)
+    table.register(Location(warehouse.spark, dataset_path(data_dir, dataset)).absolute_path(), SCHEMAS[dataset])
+    return table
+
+
+FIELDS, DETAILS = ", ".join(EVENT_FIELDS), ", ".join(EVENT_DETAILS)
+BY_DETAILS = ", ".join(f"{name} NULLS FIRST" for name in EVENT_DETAILS)
+REVENUE = "coalesce(sum(price) FILTER (isfinite(price) AND event_type = 'purchase'), 0)"
+
+EVENT_TIME = r"""
+CASE WHEN regexp_full_match(event_timestamp, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[\d:.]+(Z|[+-][\d:]+)?)?')
+     THEN try_cast(event_timestamp AS TIMESTAMPTZ) END"""
+
+PURCHASES = "purchases AS (SELECT * FROM silver_events WHERE event_type = 'purchase')"
+TIMED_PURCHASES = """
+purchases AS (SELECT * FROM silver_events WHERE event_type = 'purchase' AND event_timestamp IS NOT NULL)"""
+
+CLEANED = f"""
+first_arrivals AS (
+    SELECT {FIELDS} FROM bronze_events WHERE event_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, {BY_DETAILS}) = 1
+), cleaned AS (
+    SELECT * REPLACE ({EVENT_TIME} AS event_timestamp, coalesce(price, 0) AS price) FROM first_arrivals
+)"""
+
+IS_VALID = """
+event_id IS NOT NULL AND event_timestamp IS NOT NULL AND price >= 0 AND NOT isnan(price)
+AND coalesce(event_type IN ('view_item', 'add_to_cart', 'purchase'), true)"""
+
+PARSED = """
+texts AS (SELECT *, try(decode(payload)) AS body FROM topic_messages),
+documents AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM texts),
+parsed AS (
+    SELECT *, doc ->> '$.event_id' AS event_id, doc ->> '$.event_timestamp' AS event_timestamp,
+           doc ->> '$.user_id' AS user_id, doc ->> '$.session_id' AS session_id,
+           doc ->> '$.event_type' AS event_type, doc ->> '$.product_id' AS product_id,
+           doc ->> '$.category' AS category, doc ->> '$.platform' AS platform,
+           CASE WHEN json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN (doc ->> '$.price')::DOUBLE END AS price
+    FROM documents
+)"""
+
+FEED = r"""
+cells AS (
+    SELECT list_transform(
+        regexp_extract_all(',' || csv_line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+        lambda cell: nullif(if(cell LIKE '"%', replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"'), cell), '')
+    ) AS cell
+    FROM purchase_feed WHERE regexp_matches(csv_line, '\S')
+), feed AS (
+    SELECT cell[1] AS event_timestamp, cell[2] AS category,
+           CASE WHEN isfinite(try_cast(cell[3] AS DOUBLE)) THEN cell[3]::DOUBLE END AS price, cell[4] AS user_id
+    FROM cells
+)"""
