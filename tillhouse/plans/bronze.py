@@ -15,19 +15,19 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 
-def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT) -> None:
+def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT, rejects: Table | None = None) -> None:
     """Add the messages that Bronze lacks, judged by their place in the topic.
 
-    If ``fields`` has grown, the table is widened first; its earlier rows read as null in the new columns.
+    If ``fields`` has grown, the table is widened first; its earlier rows read as null in the new columns. With a
+    ``rejects`` table, messages that yield no event id go there instead, with their raw bytes and the reason.
     """
-    _add_new_positions(to_bronze(messages, fields), bronze)
-
-
-def backfill_with_dead_letters(messages: DataFrame, bronze: Table, rejects: Table) -> None:
-    """Like :func:`backfill`, but messages that yield no event id go to ``rejects`` with their raw bytes."""
+    rows = to_bronze(messages, fields)
+    if rejects is None:
+        _add_new_positions(rows, bronze)
+        return
     run_together(
-        messages.sparkSession,
-        lambda: _add_new_positions(to_bronze(messages).where(has("event_id")), bronze),
+        bronze.spark,
+        lambda: _add_new_positions(rows.where(has("event_id")), bronze),
         lambda: _add_new_positions(dead_letters(messages), rejects),
     )
 

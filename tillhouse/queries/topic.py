@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import instant
 from tillhouse.operators import messages
-from tillhouse.plans.bronze import backfill, backfill_with_dead_letters
+from tillhouse.plans.bronze import backfill
 from tillhouse.queries.shared import FIELDS, PARSED, draining
 from tillhouse.schemas import CHECKOUT_FIELDS, EVENT, EVENT_FIELDS
 from tillhouse.sources.datasets import load, load_stream
@@ -45,7 +45,7 @@ def bronze_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the messages into Bronze and a dead-letter table; returns the dead letters."""
     warehouse = Warehouse.scratch(spark)
     rejects = warehouse.table("dead_letters")
-    backfill_with_dead_letters(load(spark, data_dir, "topic_messages"), warehouse.bronze, rejects)
+    backfill(load(spark, data_dir, "topic_messages"), warehouse.bronze, rejects=rejects)
     return rejects.read()
 
 

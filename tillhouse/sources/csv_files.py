@@ -49,10 +49,10 @@ class PurchaseFeed:
             return literal_rows(self.spark, [], "csv_line string")
         return self.spark.read.text(self.path, recursiveFileLookup=True).toDF("csv_line")
 
-    def stream_lines(self) -> DataFrame:
+    def stream_lines(self, **options: str) -> DataFrame:
         """Raw ``csv_line`` rows as batches are added."""
         Location(self.spark, self.path).make_folder()
-        return self.spark.readStream.text(self.path, recursiveFileLookup=True).toDF("csv_line")
+        return self.spark.readStream.options(**options).text(self.path, recursiveFileLookup=True).toDF("csv_line")
 
 
 class Export:

@@ -48,6 +48,9 @@ class Location:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._handle, True)
         try:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.events import is_among
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.files import Location, write_once
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table, column_definitions, sql_text
 
 _BLUE, _GREEN = "blue", "green"
@@ -84,11 +84,11 @@ class ParquetTable(Table):
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrites the partitions that ``rows`` touch. The partition column must follow from the keys."""
         partition = self._partitioned_layout().partition_by
-        rows = materialize(rows)
-        touched = [value for (value,) in rows.select(partition).distinct().collect()]
-        if touched:
-            stored = self.read().where(is_among(partition, touched))
-            self.replace_partitions(lookup(stored, rows.select(*keys), keys, "left_anti").unionByName(rows))
+        with materialized(rows, self.spark) as updates:
+            touched = [value for (value,) in updates.select(partition).distinct().collect()]
+            if touched:
+                kept = lookup(self.read().where(is_among(partition, touched)), updates.select(*keys), keys, "left_anti")
+                self.replace_partitions(kept.unionByName(updates))
 
     def _layout(self) -> _Layout:
         self._require()

@@ -10,24 +10,41 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Location
+
+# Everything that this process puts in the shared folder goes into one subfolder of its own.
+_OWN_FOLDER = f"tillhouse-{uuid.uuid4().hex}"
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def use_default_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` the shared folder, unless the session has one."""
+    if not _configured_folder(spark):
+        spark.sparkContext.setCheckpointDir(path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own = tempfile.mkdtemp(prefix="tillhouse-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(Path(own).as_uri())
-    return context.getCheckpointDir()
+    if not _configured_folder(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        temporary = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        use_default_folder(spark, Path(temporary).as_uri())
+    return _configured_folder(spark).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put in the shared folder. Results that still read from there stop working."""
+    Location(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}").remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,8 +53,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it replaces Spark's size estimate by the measured size, from which Spark then
     decides whether the rows are small enough to broadcast.
     """
-    spark = rows.sparkSession
+    return _write_and_read(rows, new_folder(rows.sparkSession, "step"), rows.sparkSession)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, read back in the session ``spark`` and removed at the end of the block."""
     path = new_folder(spark, "step")
+    try:
+        yield _write_and_read(rows, path, spark)
+    finally:
+        Location(spark, path).remove()
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -38,6 +38,7 @@ def _stages(messages: DataFrame, warehouse: Warehouse, options: StreamOptions) -
     def stage(name: str) -> StreamOptions:
         return replace(options, checkpoint=f"{options.checkpoint.rstrip('/')}/{name}")
 
-    yield start_ingest(messages, warehouse.bronze, stage("bronze"))
-    yield start_cleaning(warehouse.bronze.stream(), warehouse.silver, stage("silver"), warehouse.feed)
-    yield start_window_sales(warehouse.silver.stream(), warehouse.table(WINDOW_SALES_TABLE), stage("gold"))
+    yield start_ingest(messages, warehouse.bronze, stage("bronze_events"))
+    yield start_cleaning(warehouse.bronze.stream(), warehouse.silver, stage("silver_events"), warehouse.feed)
+    sales = warehouse.table(WINDOW_SALES_TABLE)
+    yield start_window_sales(warehouse.silver.stream(), sales, stage(WINDOW_SALES_TABLE))
