@@ -61,7 +61,10 @@ def _latest_micros(rows: DataFrame, column: str) -> int | None:
 
 
 def apply_corrections(bronze: DataFrame, silver: Table) -> None:
-    """Leave each event once in Silver, in its latest version, with the ``outcome`` of this run."""
+    """Leave each event once in Silver, in its latest version, with the ``outcome`` of this run.
+
+    A Bronze row only displaces a stored one if it was ingested after that one was processed.
+    """
     store(latest_versions(silver.read(), bronze), silver)
 
 
