@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tillhouse tests", "local[*]", settings)

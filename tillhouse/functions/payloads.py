@@ -20,10 +20,6 @@ def _parse_with_marker(text: Column, element: DataType) -> Column:
     return F.from_json(marked, ArrayType(element), _STANDARD_JSON)
 
 
-def _sole_object(values: Column) -> Column:
-    return F.when(F.get(values, 1)[_END].isNotNull(), F.get(values, 0))
-
-
 def decode(payload: Column) -> Column:
     """The payload as text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
@@ -34,23 +30,26 @@ def is_json(text: Column) -> Column:
     return F.get(_parse_with_marker(text, StringType()), 1).eqNullSafe(_END_JSON)
 
 
-def parse_object(text: Column, fields: StructType) -> Column:
-    """The ``fields`` of a JSON object as a struct, or null if ``text`` is anything but one well-formed object.
+def parse_fields(text: Column, fields: StructType) -> Column:
+    """Parse ``text`` so that :func:`sole_object` gives a struct of ``fields``.
 
     A mistyped number is null and leaves the other fields alone; a text field takes any value as compact JSON.
     """
-    element = StructType([*fields, StructField(_END, BooleanType())])
-    return _sole_object(_parse_with_marker(text, element))
+    return _parse_with_marker(text, StructType([*fields, StructField(_END, BooleanType())]))
 
 
-def tagged_members(text: Column) -> Column:
-    """The top-level members of a JSON object as ``(key, value)`` structs, or null if ``text`` is no object.
+def parse_members(text: Column) -> Column:
+    """Parse ``text`` so that :func:`sole_object` gives a map of all top-level members.
 
     Every string gets a leading ``s`` before parsing, so that ``"7"`` can still be told from ``7`` afterwards.
-    Read the members with :func:`member_name` and :func:`member_type`.
+    Read the map's entries with :func:`member_name` and :func:`member_type`.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    return F.map_entries(_sole_object(_parse_with_marker(tagged, MapType(StringType(), StringType()))))
+    return _parse_with_marker(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), MapType(StringType(), StringType()))
+
+
+def sole_object(parsed: Column) -> Column:
+    """The parsed object, or null if the text was anything but one well-formed JSON object."""
+    return F.when(F.get(parsed, 1)[_END].isNotNull(), F.get(parsed, 0))
 
 
 def last_of_each_name(members: Column) -> Column:

@@ -12,11 +12,16 @@ from tillhouse.schemas import EVENT, EVENT_FIELDS
 POSITION = ("partition_id", "msg_offset")
 
 
+def _with_barrier(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that Spark won't copy it into each filter and field access."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_fields(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
     """Add the ``fields`` of each message's JSON payload, uncleaned; all are null unless it is a JSON object."""
-    parsed = payloads.parse_object(payloads.decode(F.col("payload")), fields)
-    # A generator keeps Spark from copying the parse into every later filter and field access.
-    return messages.select("*", F.inline(F.array(parsed))).select(*messages.columns, *fields.names)
+    parsed = _with_barrier(messages, "parsed", payloads.parse_fields(payloads.decode(F.col("payload")), fields))
+    content = payloads.sole_object(F.col("parsed"))
+    return parsed.select(*messages.columns, *(content[name].alias(name) for name in fields.names))
 
 
 def to_bronze(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
@@ -47,10 +52,10 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame, declared: StructType = EVENT) -> DataFrame:
     """How often and when each top-level field occurs with each JSON type, and whether ``declared`` expects it."""
-    members = payloads.tagged_members(payloads.decode(F.col("payload")))
-    member = F.col("member")
+    members, member = F.map_entries(payloads.sole_object(F.col("parsed"))), F.col("member")
     return (
-        messages.select("broker_time", F.explode(F.array(members)).alias("members"))
+        _with_barrier(messages, "parsed", payloads.parse_members(payloads.decode(F.col("payload"))))
+        .select("broker_time", members.alias("members"))
         .select("broker_time", F.explode(payloads.last_of_each_name(F.col("members"))).alias("member"))
         .groupBy(payloads.member_name(member).alias("field_name"), payloads.member_type(member).alias("json_type"))
         .agg(

@@ -47,19 +47,23 @@ def with_latest(
     This is an as-of join of the wanted rows with those that have a value. Keys must not be null, and ``segment``
     must never decrease along ``order``.
     """
-    piece = [*keys, "_segment"]
-    in_segment = Window.partitionBy(*piece).orderBy(*order)
+    in_segment, closes = Window.partitionBy(*keys, "_segment"), F.col("_closes")
+    so_far = in_segment.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     filled = rows.withColumn("_segment", segment).withColumns(
         {
-            "latest": F.last(value, ignorenulls=True).over(in_segment.rowsBetween(Window.unboundedPreceding, 0)),
-            "_closes": F.lead("_segment").over(in_segment).isNull(),
+            "latest": F.last(value, ignorenulls=True).over(so_far),
+            "_asked": F.max(wanted).over(so_far),
+            "_closes": F.lead("_segment").over(in_segment.orderBy(*order)).isNull(),
         }
     )
-    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        filled.where("_closes")
-        .select(*piece, F.last("latest", ignorenulls=True).over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+    # A key's closing rows meet and each learns what came before its segment; all other rows stay apart.
+    meeting = Window.partitionBy(*keys, F.when(~closes, F.col("_segment"))).orderBy("_segment")
+    before = F.last("latest", ignorenulls=True).over(meeting.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        filled.where(wanted | closes)
+        .withColumn("_before", F.when(closes, before))
+        .where("_asked")
+        .withColumn("latest", F.coalesce("latest", F.first("_before", ignorenulls=True).over(in_segment)))
+        .where(wanted)
+        .select(*rows.columns, "latest")
     )
-    matched = filled.where(wanted).join(carried, piece, "left")
-    return matched.select(*rows.columns, F.coalesce("latest", "_carried").alias("latest"))

@@ -9,6 +9,7 @@ from tillhouse.functions.events import has, is_cart, is_purchase, is_view, purch
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import MINUTE, shifted, time_slot, utc_date
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 
 VISIT_GAP = 30 * MINUTE
 
@@ -53,33 +54,44 @@ def funnel(events: DataFrame) -> DataFrame:
     """Sessions that viewed, then carted, then purchased, by the day and platform of their first view.
 
     A session completes the funnel exactly if it has a cart between its first view and its last purchase, so no
-    session has to be sorted.
+    session has to be sorted. Its first and last cart nearly always settle that. Only where they lie on either
+    side of the span are the carts between them looked up.
     """
     timed, moment = events.where(has("session_id", "event_timestamp")), F.col("event_timestamp")
+    viewed_at, first_cart, last_cart, bought_at = map(F.col, ("viewed_at", "first_cart", "last_cart", "bought_at"))
     sessions = (
         timed.groupBy("session_id")
         .agg(
             F.min(F.when(is_view(), F.struct(moment.alias("viewed_at"), "platform"))).alias("entry"),
+            F.min(F.when(is_cart(), moment)).alias("first_cart"),
             F.max(F.when(is_cart(), moment)).alias("last_cart"),
-            F.max(F.when(is_purchase(), moment)).alias("last_purchase"),
+            F.max(F.when(is_purchase(), moment)).alias("bought_at"),
         )
         .where(has("entry"))
-        .select("session_id", "entry.*", "last_cart", "last_purchase")
+        .select("*", "entry.*", utc_date("entry.viewed_at").alias("entry_date"))
     )
-    carts = timed.where(is_cart()).select("session_id", moment.alias("carted_at"))
-    carted = F.col("last_cart") >= F.col("viewed_at")
-    in_order = F.col("carted_at").between(F.col("viewed_at"), F.col("last_purchase"))
+    straddles = (first_cart < viewed_at) & (viewed_at <= bought_at) & (bought_at < last_cart)
+    unsettled = F.when(straddles, F.struct("session_id", viewed_at, bought_at)).alias("unsettled")
+    counts = materialize(
+        sessions.groupBy("entry_date", "platform", unsettled).agg(
+            F.count("*").alias("viewed"),
+            F.count_if(last_cart >= viewed_at).alias("carted"),
+            F.count_if(first_cart.between(viewed_at, bought_at) | last_cart.between(viewed_at, bought_at)).alias(
+                "purchased"
+            ),
+        )
+    )
+    spans = counts.where(has("unsettled")).select("entry_date", "platform", "unsettled.*")
+    carts = timed.where(is_cart()).select("session_id", moment)
     completed = (
-        lookup(carts, sessions.where(carted), ["session_id"], where=in_order)
-        .select("session_id", "viewed_at", "platform")
+        lookup(carts, spans, ["session_id"], where=moment.between(viewed_at, bought_at))
+        .select("session_id", "entry_date", "platform", F.lit(1).alias("purchased"))
         .distinct()
     )
-    steps = sessions.select("viewed_at", "platform", F.lit(True).alias("viewed"), carted.alias("carted")).unionByName(
-        completed.select("viewed_at", "platform", F.lit(True).alias("purchased")), allowMissingColumns=True
-    )
     return (
-        steps.groupBy(utc_date("viewed_at").alias("entry_date"), "platform")
-        .agg(*(F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")))
+        counts.unionByName(completed, allowMissingColumns=True)
+        .groupBy("entry_date", "platform")
+        .agg(*(F.sum(step).alias(step) for step in ("viewed", "carted", "purchased")))
         .withColumn("conversion", F.col("purchased") / F.col("viewed"))
     )
 

@@ -105,16 +105,16 @@ def late_purchases(
     the purchases processed before it. The front is found within each hour and then raised to that of the hours
     before.
     """
+    bought, hour = purchases(silver, "event_timestamp"), time_slot("processed_at", HOUR)
     arrivals = (
-        purchases(silver, "event_timestamp")
-        .groupBy("processed_at", shifted(slot_start("event_timestamp", width), width).alias("window_end"))
+        bought.groupBy("processed_at", shifted(slot_start("event_timestamp", width), width).alias("window_end"))
         .agg(F.count("*").alias("rows"), money_sum("price").alias("revenue"), F.max("event_timestamp").alias("last"))
-        .withColumn("hour", time_slot("processed_at", HOUR))
+        .withColumn("hour", hour)
     )
     earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hour_fronts = (
-        arrivals.groupBy("hour")
-        .agg(F.max("last").alias("last"))
+        bought.groupBy(hour.alias("hour"))
+        .agg(F.max("event_timestamp").alias("last"))
         .select("hour", F.max("last").over(earlier_hours).alias("front"))
     )
     in_hour = Window.partitionBy("hour").orderBy(F.unix_micros("processed_at"))

@@ -1,6 +1,7 @@
 """The CSV files that the dashboard reads: the live purchase feed and the Gold exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
@@ -34,10 +35,14 @@ class PurchaseFeed:
 
     def append_once(self, purchases: DataFrame, commit: str) -> bool:
         """Add a batch of feed rows, unless it is empty or was added before; say whether it was added."""
-        if purchases.isEmpty():
-            return False
-        writer = purchases.select(*schemas.FEED.names).write.options(**_DIALECT)
-        return write_once(Location(self.spark, self.path), commit, writer.csv)
+
+        def write_unless_empty(path: str) -> bool:
+            written = Observation()
+            rows = purchases.select(*schemas.FEED.names).observe(written, F.count("*").alias("lines"))
+            rows.write.options(**_DIALECT).csv(path)
+            return written.get["lines"] > 0
+
+        return write_once(Location(self.spark, self.path), commit, write_unless_empty)
 
     def read(self) -> DataFrame:
         """The rows as :meth:`append_once` wrote them."""

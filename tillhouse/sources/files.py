@@ -59,16 +59,20 @@ class Location:
             stream.close()
 
 
-def write_once(folder: Location, commit: str, write: Callable[[str], None]) -> bool:
+def write_once(folder: Location, commit: str, write: Callable[[str], bool | None]) -> bool:
     """Add the subfolder ``commit`` to ``folder`` unless it is there already, and say whether it was added.
 
     ``write`` fills a hidden folder that is then renamed, so readers see a commit whole or not at all, and a
-    repeated attempt leaves the files of the first one alone.
+    repeated attempt leaves the files of the first one alone. It may return False to call the commit off.
     """
     target = folder / commit
     if target.exists():
         return False
     pending = folder / f"_pending/{uuid.uuid4().hex}"
-    write(pending.path)
-    pending.move_to(target)
-    return True
+    try:
+        if write(pending.path) is False:
+            return False
+        pending.move_to(target)
+        return True
+    finally:
+        pending.remove()

@@ -74,21 +74,19 @@ def start_cart_conversions(
 ) -> StreamingQuery:
     """Append each pair of a cart and a purchase of that product that follows in the session ``within`` the time.
 
-    A time slot is part of the join key, with each cart waiting in its own slot and the next. That spreads a busy
-    session over the tasks, and a row is only compared with rows that are near it in time.
+    The cart's time slot is part of the join key, and a purchase looks in its own slot and the one before.
+    That spreads a busy session over the tasks, and a row is only compared with rows near it in time.
     """
-    item = ["session_id", "product_id"]
-    usable = silver.where(has(*item, "event_timestamp")).withColumn("slot", time_slot("event_timestamp", within))
+    item, moment = ["session_id", "product_id"], F.col("event_timestamp")
+    usable, slot = silver.where(has(*item, "event_timestamp")), time_slot(moment, within)
     carts = usable.where(is_cart()).select(
-        *item,
-        F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"),
-        F.col("event_id").alias("cart_event_id"),
-        F.col("event_timestamp").alias("carted_at"),
+        *item, slot.alias("slot"), F.col("event_id").alias("cart_event_id"), moment.alias("carted_at")
     )
     bought = usable.where(is_purchase()).select(
-        *(F.col(key).alias(f"bought_{key}") for key in (*item, "slot")),
+        *(F.col(key).alias(f"bought_{key}") for key in item),
+        F.explode(F.array(slot - 1, slot)).alias("bought_slot"),
         F.col("event_id").alias("purchase_event_id"),
-        F.col("event_timestamp").alias("purchased_at"),
+        moment.alias("purchased_at"),
     )
     matches = [F.col(key) == F.col(f"bought_{key}") for key in (*item, "slot")]
     in_time = F.col("purchased_at").between(F.col("carted_at"), F.col("carted_at") + F.lit(within))
