@@ -11,11 +11,14 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import browsing_moves
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.schemas import EVENT_TYPES
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
+_RANKS_PER_PIECE = 10_000
+
 
 def recommend(
-    events: DataFrame, cutoff: datetime, places: int = 10, own_weight: float = 0.1, related_weight: float = 0.1
+    events: DataFrame, cutoff: datetime, places: int = 10, own_weight: float = 0.1, related_weight: float = 0.5
 ) -> DataFrame:
     """For each user with history before ``cutoff``, the best products that they have not bought in it.
 
@@ -34,10 +37,12 @@ def recommend(
             F.count("*").alias("touches"), F.bool_or(is_purchase()).alias("bought")
         )
     )
-    popularity = _popularity(interests)
+    popularity, moves = run_together(
+        events.sparkSession, lambda: _popularity(interests), lambda: materialize(browsing_moves(history))
+    )
     candidates = (
         interests.select("user_id", "product_id", "bought", (own_weight * F.col("touches")).alias("signal"))
-        .unionByName(_related(interests, history, places, related_weight), allowMissingColumns=True)
+        .unionByName(_related(interests, moves, places, related_weight), allowMissingColumns=True)
         .unionByName(_most_popular(interests, popularity, places), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.coalesce(F.sum("signal"), F.lit(0.0)).alias("signal"), F.count_if("bought").alias("bought"))
@@ -58,13 +63,15 @@ def _popularity(interests: DataFrame) -> DataFrame:
 
 def _most_popular(interests: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     needs = interests.groupBy("user_id").agg((places + F.count_if("bought")).alias("depth"))
-    ranks = needs.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    # A shared account may have bought most of the range, so its ranks are listed in pieces, by many tasks.
+    pieces = needs.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PIECE))))
+    last = F.least(F.col("first") + _RANKS_PER_PIECE - 1, "depth")
+    ranks = pieces.repartition("user_id", "first").select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
     return lookup(ranks, popularity, ["rank"]).select("user_id", "product_id")
 
 
-def _related(interests: DataFrame, history: DataFrame, breadth: int, weight: float) -> DataFrame:
+def _related(interests: DataFrame, moves: DataFrame, breadth: int, weight: float) -> DataFrame:
     """From each user's ``breadth`` favourites to the ``breadth`` products that most often follow each of them."""
-    moves = materialize(browsing_moves(history))
     totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
     following = top_per_group(moves, ["source"], [F.desc("weight"), "target"], breadth).join(totals, "source")
     favourites = top_per_group(interests, ["user_id"], [F.desc("touches"), "product_id"], breadth)

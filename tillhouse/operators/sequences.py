@@ -18,11 +18,12 @@ def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segme
     ``segment`` must never decrease along ``order``.
     """
     in_segment = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    linked = rows.withColumn("_segment", segment).select(
-        *keys,
-        F.lag(F.struct(*order)).over(in_segment).alias("before"),
-        F.struct(*order).alias("after"),
-        F.lead("_segment").over(in_segment).isNull().alias("_closes"),
+    linked = (
+        rows.withColumn("_segment", segment)
+        .withColumns(
+            {"before": F.lag(F.struct(*order)).over(in_segment), "_next": F.lead("_segment").over(in_segment)}
+        )
+        .select(*keys, "before", F.struct(*order).alias("after"), F.isnull("_next").alias("_closes"))
     )
     opens = F.col("before").isNull()
     across = (

@@ -15,7 +15,7 @@ from tillhouse.operators.ranking import top_per_group
 def newest_snapshots(snapshots: DataFrame, places: int = 1) -> DataFrame:
     """Each table's latest snapshots. The one in ``place`` 1 is its current snapshot."""
     newest = top_per_group(snapshots, ["table_name"], [F.desc("committed_at"), F.desc("snapshot_id")], places)
-    return newest.select("table_name", "snapshot_id", "place")
+    return newest.select("table_name", "snapshot_id", "committed_at", "place")
 
 
 def current_files(snapshots: DataFrame, files: DataFrame) -> DataFrame:

@@ -40,15 +40,19 @@ class Policy:
 
 def retention_plan(snapshots: DataFrame, now: datetime, policy: Policy = Policy()) -> DataFrame:
     """Each snapshot's ``verdict``: ``current``, ``recent``, ``kept`` to make up the number, or ``expire``."""
-    newest = newest_snapshots(snapshots, policy.keep_snapshots).drop("table_name")
     verdict = (
         F.when(F.col("place") == 1, "current")
         .when(F.col("committed_at") >= instant(as_utc(now) - policy.retention), "recent")
         .when(has("place"), "kept")
         .otherwise("expire")
     )
-    judged = snapshots.join(newest, "snapshot_id", "left")
-    return judged.select("snapshot_id", "table_name", "committed_at", verdict.alias("verdict"))
+    # Spark takes a join to be as large as the product of its sides, and would then broadcast the files instead.
+    return (
+        snapshots.unionByName(newest_snapshots(snapshots, policy.keep_snapshots), allowMissingColumns=True)
+        .groupBy("snapshot_id", "table_name", "committed_at")
+        .agg(F.max("place").alias("place"))
+        .select("snapshot_id", "table_name", "committed_at", verdict.alias("verdict"))
+    )
 
 
 def _references(plan: DataFrame, files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import Table
@@ -28,12 +28,18 @@ class IcebergTable(Table):
     def append_once(self, rows: DataFrame, commit: str) -> bool:
         """The commit's name is kept in its snapshot's summary, so it is known for as long as the snapshot is."""
         rows = self._with_all_columns(rows)
-        snapshots = self.spark.table(f"{self.name}.snapshots")
-        if not snapshots.where(F.col("summary")[_COMMIT_PROPERTY] == commit).isEmpty():
+        if self._snapshot_of(commit):
             return False
         rows.writeTo(self.name).option(f"snapshot-property.{_COMMIT_PROPERTY}", commit).append()
         return True
 
+    def read_commit(self, commit: str) -> DataFrame:
+        added, reader = self._snapshot_of(commit), self.spark.read.format(self.format)
+        if added.parent_id is None:
+            return reader.option("versionAsOf", added.snapshot_id).load(self.name)
+        span = {"start-snapshot-id": added.parent_id, "end-snapshot-id": added.snapshot_id}
+        return reader.options(**span).load(self.name)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         if "partition" not in self.spark.table(f"{self.name}.partitions").columns:
             raise ValueError(f"{self.name} is not partitioned")
@@ -44,5 +50,9 @@ class IcebergTable(Table):
         updates = self._with_all_columns(rows).alias("updates")
         updates.mergeInto(self.name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
+    def _snapshot_of(self, commit: str) -> Row | None:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(f"{self.name}.snapshots").where(F.col("summary")[_COMMIT_PROPERTY] == commit).first()
+
     def _with_all_columns(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.read().schema)

@@ -76,6 +76,9 @@ class ParquetTable(Table):
             raise ValueError(f"{self.name} is partitioned, so a batch can't be added to it in one step")
         return write_once(Location(self.spark, live.path), commit, rows.write.parquet)
 
+    def read_commit(self, commit: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self._layout().path}/{commit}")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         live = self._partitioned_layout()
         _writer(rows, live.partition_by).option("partitionOverwriteMode", "dynamic").parquet(live.path, "overwrite")

@@ -70,6 +70,10 @@ class Table(ABC):
     def append_once(self, rows: DataFrame, commit: str) -> bool:
         """Add ``rows``, all or none, unless ``commit`` was added before; say whether they were added."""
 
+    @abstractmethod
+    def read_commit(self, commit: str) -> DataFrame:
+        """The rows that :meth:`append_once` added as ``commit``."""
+
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave the files of all others alone."""

@@ -17,8 +17,7 @@ class Replay:
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._released = folder / "waiting", folder / "released"
         self._released.make_folder()
-        periods = rows.withColumn("period", period.cast("long")).hint("rebalance", "period")
-        periods.write.partitionBy("period").parquet(self._waiting.path)
+        rows.withColumn("period", period.cast("long")).write.partitionBy("period").parquet(self._waiting.path)
         self.stream = parquet_stream(spark, self._released.path, rows.schema)
 
     def release_periods(self) -> Iterator[int]:

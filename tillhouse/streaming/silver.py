@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow as pa
@@ -19,7 +18,6 @@ from tillhouse.operators.silver import arrival_order, stamped, typed
 from tillhouse.schemas import EVENT_FIELDS, SILVER
 from tillhouse.sources.csv_files import PurchaseFeed
 from tillhouse.sources.literal import literal_rows
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_appending, start_batches
 from tillhouse.streaming.watermarks import real_time, watermarked
@@ -52,15 +50,15 @@ def start_cleaning(
         batch_log.create(StructType.fromDDL(_BATCH_LOG))
     arrivals = bronze.select("event_id", F.struct(*arrival_order(bronze)).alias("arrival"))
     totals = bronze.where(has("event_id")).groupBy("event_id").agg(F.count("*").alias("copies_so_far"))
+    counts = _batch_counts(bronze)
 
     def write(batch: MicroBatch) -> None:
         counted = Observation()
-        ids = _first_arrivals(batch.rows)
-        with cached(ids) if feed else nullcontext():
-            batch.append(silver, _new_events(ids.observe(counted, *_batch_counts(ids))))
-            if feed:
-                feed.append_once(feed_rows(_new_events(ids)), batch.commit)
+        new = _first_arrivals(batch.rows).observe(counted, *counts).where("is_new")
+        batch.append(silver, stamped(typed(new).select(*EVENT_FIELDS)))
         log.info("Silver batch %d: %s", batch.number, counted.get)
+        if feed:
+            feed.append_once(feed_rows(silver.read_commit(batch.commit)), batch.commit)
         if batch_log:
             entry = literal_rows(silver.spark, [(batch.number, *counted.get.values())], _BATCH_LOG)
             batch_log.append_once(entry, batch.commit)
@@ -78,15 +76,11 @@ def _first_arrivals(arrivals_and_totals: DataFrame) -> DataFrame:
     return ids.select("event_id", "arrival.*", "copies", "is_new")
 
 
-def _new_events(ids: DataFrame) -> DataFrame:
-    return stamped(typed(ids.where("is_new")).select(*EVENT_FIELDS))
-
-
-def _batch_counts(ids: DataFrame) -> list[Column]:
+def _batch_counts(bronze: DataFrame) -> list[Column]:
     def copies(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
 
-    arrived = F.min("ingested_at") if "ingested_at" in ids.columns else F.lit(None).cast("timestamp")
+    arrived = F.min("ingested_at") if "ingested_at" in bronze.columns else F.lit(None).cast("timestamp")
     return [
         utc_date(arrived).alias("ingest_date"),
         copies(F.lit(True)).alias("input_rows"),
