@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.functions.times import DAY, EPOCH, HOUR, MINUTE
 from tillhouse.operators.upkeep import MIB
-from tillhouse.schemas import DECLARED_RULE, EVENT_TYPES
+from tillhouse.schemas import DECLARED_RULE, EVENT_TYPES, MESSAGE, SNAPSHOT_FILE
 from tillhouse.sources.datasets import SCHEMAS, dataset_path
 
 TICK = timedelta(microseconds=1)
@@ -47,7 +47,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     random = Random(seed)
     silver = _with_repeats(random, [_silver_row(random) for _ in range(1200)] + _flash_sale(random))
     snapshots = _snapshots(random)
-    paths = [f"warehouse/{place}/data/{n} é.parquet" for place in ("a/t", "a/t/u", "A/t", "b", "gone") for n in range(14)]
+    places = ("a/t", "a/t/u", "A/t", "b", "gone")
+    paths = [f"warehouse/{place}/data/{n} é.parquet" for place in places for n in range(14)]
     write_tables(
         folder,
         silver_events=silver,
@@ -78,7 +79,7 @@ def _event(random: Random, start: datetime, days: list[int]) -> dict:
         "event_id": random.choice(["", "E1", *(f"e{random.randrange(400)}" for _ in range(20))]),
         "event_timestamp": _moment(random, start, days) if random.random() < 0.92 else unusual_time,
         "user_id": random.choice([None, "", "U00000001", "u1", "u1", "u1", "U1", " u1", f"u{random.randrange(30)}"]),
-        "session_id": random.choice([None, "", "s1", "s1", "s1", f"s{random.randrange(9)}", f"s{random.randrange(200)}"]),
+        "session_id": random.choice([None, "", *["s1"] * 3, f"s{random.randrange(9)}", f"s{random.randrange(200)}"]),
         "event_type": random.choice([*EVENT_TYPES * 4, None, "", "Purchase"]),
         "product_id": random.choice([None, "", "p1", "p1", "P1", "￮", "🎁", f"p{random.randrange(25)}"]),
         "category": random.choice([None, "", "Books", "Books", "Home", " Home", 'a,"b"', "é", "é", "#\\", '"']),
@@ -127,9 +128,10 @@ def _message(random: Random, partition: int, offset: int) -> dict:
     event |= {"quantity": random.choice([1, "2", 2.5, 2**63, None]), "coupon_code": random.choice(['A"\\', 15, None])}
     members = random.sample(list(event.items()), len(event) - random.choice([0, 0, 1]))
     body = json.dumps(dict(members), ensure_ascii=random.random() < 0.5).encode()
-    broken = [None, b"", b" \n", b"\xff" + body, body[:-1], body + b" x", body * 2, b"[%s]" % body, b"7", b"null", b"{}"]
-    payload = body if random.random() < 0.8 else random.choice(broken)
-    return {"partition_id": partition, "msg_offset": offset, "broker_time": _moment(random, start, [0, 1]), "payload": payload}
+    broken = [None, b"", b" \n", b"\xff" + body, body[:-1], body + b" x", body * 2]
+    no_event = [b"[%s]" % body, b"7", b"null", b"{}"]
+    payload = body if random.random() < 0.8 else random.choice(broken + no_event)
+    return dict(zip(MESSAGE.names, (partition, offset, _moment(random, start, [0, 1]), payload)))
 
 
 def _feed_line(random: Random, row: dict) -> str:
@@ -167,7 +169,7 @@ def _size(random: Random) -> int:
 def _references(random: Random, snapshots: list[dict], paths: list[str]) -> list[dict]:
     used = random.sample(paths, 45)
     return [
-        {"snapshot_id": snapshot_id, "file_path": path, "size_bytes": _size(random), "record_count": random.randrange(5)}
+        dict(zip(SNAPSHOT_FILE.names, (snapshot_id, path, _size(random), random.randrange(5))))
         for n, snapshot_id in enumerate([7777, *(row["snapshot_id"] for row in snapshots)])
         for path in random.choices(used[n // 4 : n // 4 + 14], k=random.choice([0, 9, 14, 14]))
     ]

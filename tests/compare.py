@@ -32,7 +32,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _sort_key(values) -> tuple:
     exact = [(value is not None, value) for value in values if not isinstance(value, float)]
-    rough = [(math.isnan(value), 0 if math.isnan(value) else round(value, 4)) for value in values if isinstance(value, float)]
+    floats = [value for value in values if isinstance(value, float)]
+    rough = [(math.isnan(value), 0 if math.isnan(value) else round(value, 4)) for value in floats]
     return [isinstance(value, float) for value in values], exact, rough
 
 

@@ -158,5 +158,6 @@ def test_quarantine_lets_gold_through_and_a_rerun_doubles_nothing(spark, warehou
     for _ in range(2):
         assert refresh(dirty, warehouse, quarantine)
     assert prices(warehouse.silver) == [("a", 10.0)]
-    assert tuples(quarantine.read().select("event_id", "failed_rules")) == [("b", ["event_type_in_set", "price_min_zero"])]
+    set_aside = quarantine.read().select("event_id", "failed_rules")
+    assert tuples(set_aside) == [("b", ["event_type_in_set", "price_min_zero"])]
     assert set(tuples(gold.measure_outputs(warehouse).select("row_count", "total_revenue"))) == {(1, 10.0)}

@@ -90,7 +90,7 @@ def test_a_failed_procedure_stops_only_its_own_table(spark, monkeypatch):
 
 @pytest.fixture
 def fragmented(spark, tmp_path):
-    rows = spark.range(3000).select(F.when(F.col("id") >= 10, "big").alias("part"), F.sha1(F.expr("string(id div 2)")).alias("v"))
+    rows = spark.range(3000).selectExpr("if(id < 10, NULL, 'big') AS part", "sha1(string(id div 2)) AS value")
     rows.repartition(8).write.partitionBy("part").parquet(str(tmp_path / "small"))
     return spark.read.parquet(str(tmp_path / "small"))
 

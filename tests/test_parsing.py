@@ -112,7 +112,10 @@ def test_dead_letter_reasons(spark):
 
 def test_drift_takes_the_last_of_a_repeated_name_and_reads_long_texts_whole(spark):
     long_text = b'\\"x' * 100_000
-    payloads = [b'{"price": 1, "deep": {"a": 1, "a": 2}, "price": "1"}', b'{"debug": "%s", "": "[", "price": -1}' % long_text]
+    payloads = [
+        b'{"price": 1, "deep": {"a": 1, "a": 2}, "price": "1"}',
+        b'{"debug": "%s", "": "[", "price": -1}' % long_text,
+    ]
     drift = messages.schema_drift(topic_of(spark, payloads))
     assert tuples(drift.select("field_name", "json_type", "messages", "expected")) == [
         ("", "string", 1, False),
@@ -130,8 +133,8 @@ def test_typed_events_can_be_published_and_cleaned_again(spark):
 
 
 def test_damaged_feed_lines(spark):
-    lines = ['1,"a,""b""",5,u,extra', '2,"cut, off', '3,"', "4, a ,1d,", "5,,Infinity", '6,"",-.5e1,\\', '7,"a,"', " ", ""]
-    feed = parse_feed(literal_rows(spark, [(line,) for line in lines], "csv_line string"))
+    lines = ['1,"a,""b""",5,u,extra', '2,"cut, off', '3,"', "4, a ,1d,", "5,,Infinity", '6,"",-.5e1,\\', '7,"a,"']
+    feed = parse_feed(literal_rows(spark, [(line,) for line in (*lines, " ", "")], "csv_line string"))
     assert sorted(tuples(feed)) == [
         ("1", 'a,"b"', 5.0, "u"),
         ("2", "cut, off", None, None),

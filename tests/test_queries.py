@@ -91,7 +91,8 @@ def test_heavy_hitters_include_all_heavy_keys_and_no_light_ones(spark, data_dir)
     counts = records(run_sql(data_dir, profiles.KEY_COUNTS_SQL))
     total = counts[0]["total_rows"]
     exact = {(row["field_name"], row["field_value"]): row["row_count"] for row in counts}
-    found = {(row["field_name"], row["field_value"]): row for row in records(profiles.heavy_hitter_keys(spark, data_dir))}
+    reported = records(profiles.heavy_hitter_keys(spark, data_dir))
+    found = {(row["field_name"], row["field_value"]): row for row in reported}
     assert {key for key, count in exact.items() if count >= 0.01 * total} <= found.keys()
     for key, row in found.items():
         assert exact[key] >= 0.005 * total and abs(row["estimated_rows"] - exact[key]) <= 0.005 * total

@@ -71,7 +71,8 @@ def test_components_merge_across_chunks(spark, as_if_large):
 
 def test_chains_are_followed_to_their_end_or_around_their_cycle(spark, as_if_large):
     chain, lasso = Random(3).sample(range(100, 900), 66), [1, 2, 3, 4, 5]
-    links = literal_rows(spark, [*pairwise(chain), *pairwise(lasso), (5, 3), (6, 2), (7, 7)], "source long, target long")
+    pairs = [*pairwise(chain), *pairwise(lasso), (5, 3), (6, 2), (7, 7)]
+    links = literal_rows(spark, pairs, "source long, target long")
     heads = literal_rows(spark, [(chain[0], 66), (1, 6), (7, 1), (8, 1)], "node long, reach long")
     expected = {node: depth for line in (chain, lasso, [7], [8]) for depth, node in enumerate(line)}
     assert dict(tuples(graphs.depths_from_heads(links, heads))) == expected
@@ -81,7 +82,8 @@ def test_page_rank_spreads_what_reaches_a_dead_end(spark, as_if_large):
     weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("b", "dead end"): 2}
     names = ["a", "b", "c", "dead end", "alone"]
     nodes = literal_rows(spark, [(name,) for name in names], "node string")
-    edges = literal_rows(spark, [(*edge, n) for edge, n in weights.items()], "source string, target string, weight long")
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = literal_rows(spark, rows, "source string, target string, weight long")
     scores = dict(tuples(graphs.page_rank(nodes, edges, iterations=7)))
     assert scores == pytest.approx(brute_force.page_rank(names, weights, iterations=7), rel=1e-12)
 
@@ -92,7 +94,7 @@ def test_baskets_paired_block_by_block_give_the_same_pairs(spark, as_if_large, a
 
 
 def test_a_giant_basket_counts_without_being_paired_up(spark):
-    giant = spark.range(200_000).select(F.lit("crawler").alias("session_id"), F.col("id").cast("string").alias("product_id"))
+    giant = spark.range(200_000).selectExpr("'crawler' AS session_id", "string(id) AS product_id")
     ordinary = literal_rows(spark, [("s", "1"), ("s", "2"), ("t", "2"), ("t", "elsewhere")], giant.schema)
     events = giant.union(ordinary).withColumn("event_type", F.lit("purchase"))
     assert tuples(baskets.bought_together(events)) == [("1", "2", 2, 2, 3, 1.0)]
@@ -101,7 +103,10 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
 @pytest.mark.parametrize("segment", [MINUTE, WEEK], ids=["minute", "week"])
 @pytest.mark.parametrize(
     ("operator", "sql"),
-    [(products.price_history, PRODUCT_PRICE_HISTORY_SQL), (journeys.last_view_attribution, sessions.PURCHASE_ATTRIBUTION_SQL)],
+    [
+        (products.price_history, PRODUCT_PRICE_HISTORY_SQL),
+        (journeys.last_view_attribution, sessions.PURCHASE_ATTRIBUTION_SQL),
+    ],
     ids=["prices", "attribution"],
 )
 def test_results_do_not_depend_on_the_segments(spark, as_if_large, awkward_dir, operator, sql, segment):

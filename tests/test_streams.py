@@ -85,8 +85,8 @@ def test_ingest_neither_loses_nor_repeats_a_message(topic, table, options, crash
     assert tuples(table.read().select("msg_offset", "event_id")) == [(0, "a"), (1, "a"), (2, None), (3, "b")]
 
 
-@pytest.mark.parametrize("crashing_output", ["silver", "feed", "log"])
-def test_cleaning_remembers_ids_and_writes_a_retried_batch_once(bronze, warehouse, options, crash_after, crashing_output):
+@pytest.mark.parametrize("crashing", ["silver", "feed", "log"])
+def test_cleaning_remembers_ids_and_writes_a_retried_batch_once(bronze, warehouse, options, crash_after, crashing):
     outputs = {"silver": warehouse.silver, "feed": warehouse.feed, "log": warehouse.table("log")}
 
     def start():
@@ -94,11 +94,12 @@ def test_cleaning_remembers_ids_and_writes_a_retried_batch_once(bronze, warehous
 
     run_per_batch(start, bronze, [raw("a", price=1.0, day=2), raw("a", price=2.0), raw(None)])
     bronze.send(raw("a", price=0.5, day=3), raw("b", price=3.0, day=3))
-    crash_after(start, outputs[crashing_output], "append_once")
+    crash_after(start, outputs[crashing], "append_once")
     run_per_batch(start, bronze, [raw("b", day=4), raw("c", day=4, event_type="view_item", price=None)])
 
     assert tuples(warehouse.silver.read().select("event_id", "price")) == [("a", 2.0), ("b", 3.0), ("c", 0.0)]
-    assert tuples(warehouse.feed.lines()) == [("2025-03-01 10:00:00,Books,2.0,u",), ("2025-03-03 10:00:00,Books,3.0,u",)]
+    lines = [line for (line,) in tuples(warehouse.feed.lines())]
+    assert lines == ["2025-03-01 10:00:00,Books,2.0,u", "2025-03-03 10:00:00,Books,3.0,u"]
     assert tuples(outputs["log"].read().drop("ingest_date")) == [(0, 3, 1, 1, 1), (1, 2, 0, 1, 1), (2, 2, 0, 1, 1)]
 
 
@@ -126,7 +127,7 @@ def test_the_chain_runs_continuously_and_resumes_by_draining(topic, warehouse, o
     topic.send(message(2, raw("a", "10:02")), message(3, raw("b", "10:30")))
     start_chain(topic.stream, warehouse, options)
     assert tuples(warehouse.table(WINDOW_SALES_TABLE).read()) == [(at("10:00"), at("10:10"), "Books", 10.0, 1, 1)]
-    assert [rows.count() for rows in (warehouse.bronze.read(), warehouse.silver.read(), warehouse.feed.read())] == [4, 2, 2]
+    assert [output.read().count() for output in (warehouse.bronze, warehouse.silver, warehouse.feed)] == [4, 2, 2]
 
 
 def test_bounded_dedup_remembers_for_the_horizon_and_then_forgets(bronze, table, options):

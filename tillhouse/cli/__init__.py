@@ -8,7 +8,7 @@ from tillhouse.cli import batch, reports, streams
 from tillhouse.cli.arguments import key_value
 from tillhouse.session import build_session, iceberg_settings, s3_settings
 from tillhouse.sources.scratch import discard_scratch, use_default_folder
-from tillhouse.sources.warehouse import TABLE_FORMATS, Warehouse
+from tillhouse.sources.warehouse import TABLE_FORMATS, Warehouse, drop_scratch_namespaces
 
 log = logging.getLogger("tillhouse")
 
@@ -53,6 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         try:
             return 1 if args.run(warehouse, args) is False else 0
         finally:
+            drop_scratch_namespaces(warehouse.spark)
             discard_scratch(warehouse.spark)
     except Exception:
         log.exception("%s failed", args.command)

@@ -24,10 +24,8 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column],
     """
     point = F.array(*(F.round(feature.cast("double"), 1) for feature in features))
     grid = examples.groupBy(point.alias("point"), F.col(label).cast("double").alias("label")).count()
-    origin = [0.0] * len(features)
-    prior = literal_rows(
-        examples.sparkSession, [(origin, 0.0, 0.5), (origin, 1.0, 0.5)], "point array<double>, label double, count double"
-    )
+    faint = [([0.0] * len(features), outcome, 0.5) for outcome in (0.0, 1.0)]
+    prior = literal_rows(examples.sparkSession, faint, "point array<double>, label double, count double")
     training = materialize(grid.unionByName(prior)).withColumn("features", array_to_vector("point"))
     model = LogisticRegression(weightCol="count", regParam=penalty).fit(training)
     log_odds = sum(

@@ -10,7 +10,8 @@ from tillhouse.functions.money import in_cents, is_finite, money_sum, whole_cent
 from tillhouse.functions.times import HOUR, time_slot, utc_date
 from tillhouse.operators.gold import by_revenue, purchases
 from tillhouse.operators.graphs import page_rank
-from tillhouse.operators.ranking import top_per_group, with_running_totals
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import first_per_group, top_per_group, with_running_totals
 from tillhouse.operators.sequences import neighbours
 from tillhouse.sources.scratch import materialize
 
@@ -41,6 +42,24 @@ def revenue_concentration(events: DataFrame) -> DataFrame:
     return ranked.select("product_id", "place", "total_revenue", share.alias("cumulative_share"))
 
 
+def _priced(events: DataFrame, *required: str) -> DataFrame:
+    """The cart and purchase events that show a product's price."""
+    usable_price = (F.col("price") > 0) & is_finite("price")
+    return events.where((is_cart() | is_purchase()) & has("product_id", *required) & usable_price)
+
+
+def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Carts and purchases at ``factor`` times their product's most frequent price or more, or that far below it.
+
+    A price given in the wrong unit passes the quality gate and can outweigh a day of a product's real sales.
+    """
+    seen = _priced(events).groupBy("product_id", F.col("price").alias("usual_price")).count()
+    usual = first_per_group(seen, ["product_id"], [F.desc("count"), "usual_price"])
+    far_off = F.greatest("price", "usual_price") >= factor * F.least("price", "usual_price")
+    outliers = lookup(_priced(events), usual, ["product_id"], where=far_off)
+    return outliers.select("event_id", "event_timestamp", "event_type", "product_id", "price", "usual_price")
+
+
 def price_history(events: DataFrame, segment: timedelta = HOUR) -> DataFrame:
     """Each product's periods of constant price, as seen in its cart and purchase events.
 
@@ -80,11 +99,10 @@ def price_history(events: DataFrame, segment: timedelta = HOUR) -> DataFrame:
 def _price_runs(events: DataFrame, segment: timedelta) -> DataFrame:
     """Runs of one price, numbered within their product and segment; the last one has no ``valid_to``."""
     price = F.col("price")
-    priced = (is_cart() | is_purchase()) & has("product_id", "event_timestamp") & (price > 0) & is_finite(price)
     in_segment = Window.partitionBy("product_id", "segment")
     in_time = in_segment.orderBy("event_timestamp", price)
     return materialize(
-        events.where(priced)
+        _priced(events, "event_timestamp")
         .groupBy("product_id", "event_timestamp", price)
         .count()
         .withColumn("segment", time_slot("event_timestamp", segment))

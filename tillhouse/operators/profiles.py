@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.events import has
-from tillhouse.functions.times import parse_iso, seconds_between, utc_date
-from tillhouse.operators.ranking import top
+from tillhouse.functions.times import MINUTE, parse_iso, seconds_between, time_slot, utc_date
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import first_per_group, top
 from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
 
 _SKETCH_SHARDS = 256
@@ -80,6 +81,50 @@ def ingest_lag(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return days.where(F.col("row_count") > 0)
 
 
+def ingest_stalls(bronze: DataFrame, longer_than: timedelta = 30 * MINUTE) -> DataFrame:
+    """The spans ``longer_than`` the limit in which nothing reached Bronze, and the size of the commit after each.
+
+    No such span fits inside a slot of that length, so only each slot's first and last commit are compared.
+    """
+    slots = (
+        bronze.groupBy("ingested_at")
+        .count()
+        .groupBy(time_slot("ingested_at", longer_than).alias("slot"))
+        .agg(
+            F.min("ingested_at").alias("resumed_at"),
+            F.max("ingested_at").alias("last"),
+            F.min_by("count", "ingested_at").alias("catch_up_rows"),
+        )
+    )
+    pause = seconds_between("stalled_at", "resumed_at")
+    return (
+        slots.withColumn("stalled_at", F.lag("last").over(Window.orderBy("slot")))
+        .where(pause > longer_than.total_seconds())
+        .select("stalled_at", "resumed_at", pause.alias("stall_seconds"), "catch_up_rows")
+    )
+
+
+def spelling_variants(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Values that differ only in case, outer spaces or Unicode form from a more frequent ``usual_value``.
+
+    Every report takes text as it is, so each of these splits a group that was meant to be one.
+    """
+    values = (
+        rows.unpivot([], list(fields), "field_name", "field_value")
+        .where(has("field_value"))
+        .groupBy("field_name", "field_value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("meaning", F.collate(F.trim("field_value"), "UNICODE_CI"))
+    )
+    alike = ["field_name", "meaning"]
+    usual = first_per_group(values, alike, [F.desc("row_count"), "field_value"])
+    return (
+        lookup(values, usual.select(*alike, F.col("field_value").alias("usual_value")), alike)
+        .where(F.col("field_value") != F.col("usual_value"))
+        .select("field_name", "field_value", "usual_value", "row_count")
+    )
+
+
 def _sketch_shards(rows: DataFrame) -> GroupedData:
     """Groups in which whole-table sketches are merged first, so that no task merges one from every input split."""
     return rows.withColumn("_shard", F.spark_partition_id() % _SKETCH_SHARDS).groupBy("_shard")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import has
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import instant, seconds_between
 from tillhouse.operators.graphs import depths_from_heads
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
@@ -41,6 +41,21 @@ def files_as_of(snapshots: DataFrame, files: DataFrame, listing: DataFrame, mome
     )
 
 
+def commit_activity(snapshots: DataFrame, now: datetime, patience: float = 10.0) -> DataFrame:
+    """Each table's pace of commits. It has ``stalled`` if it has been idle for ``patience`` times its mean gap."""
+    first, last = F.min("committed_at"), F.max("committed_at")
+    return (
+        snapshots.groupBy("table_name")
+        .agg(
+            F.count("*").alias("commits"),
+            last.alias("last_commit_at"),
+            F.try_divide(seconds_between(first, last), F.count("*") - 1).alias("mean_gap_seconds"),
+            seconds_between(last, instant(now)).alias("idle_seconds"),
+        )
+        .withColumn("stalled", F.col("idle_seconds") > patience * F.col("mean_gap_seconds"))
+    )
+
+
 def changes(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """The files and records that each commit added and removed; null where its parent has expired.
 

@@ -6,7 +6,7 @@ These are plans. Nothing here deletes or rewrites anything.
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import has
@@ -105,6 +105,27 @@ def with_owning_table(stored: DataFrame, tables: DataFrame, root: str) -> DataFr
     )
 
 
+def storage_savings(owned: DataFrame, freed: DataFrame, stray: DataFrame) -> DataFrame:
+    """Per table, the bytes in its folder and how many of them expiry and orphan removal would give back."""
+    removable = freed.select("file_path", F.lit("expired").alias("fate")).union(
+        stray.select("file_path", F.lit("orphan"))
+    )
+
+    def bytes_of(fate: str) -> Column:
+        return F.sum(F.when(F.col("fate") == fate, F.col("size_bytes")).otherwise(0))
+
+    return (
+        owned.join(removable, "file_path", "left")
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("stored_files"),
+            F.sum("size_bytes").alias("stored_bytes"),
+            bytes_of("expired").alias("expired_bytes"),
+            bytes_of("orphan").alias("orphan_bytes"),
+        )
+    )
+
+
 def damaged_files(snapshots: DataFrame, files: DataFrame, listing: DataFrame) -> DataFrame:
     """The files that snapshots refer to but that storage has lost or holds with another size."""
     recorded = (

@@ -75,7 +75,8 @@ def sweep(
 
 def _lost_files(live: DataFrame) -> DataFrame:
     error = F.format_string("%d current files are not in storage, such as %s", F.count("*"), F.min("file_path"))
-    return live.where(~has("stored_bytes")).groupBy("table_name").agg(F.lit("compact").alias("step"), error.alias("error"))
+    lost = live.where(~has("stored_bytes"))
+    return lost.groupBy("table_name").agg(F.lit("compact").alias("step"), error.alias("error"))
 
 
 def _unknown_tables(known: DataFrame, table_names: Sequence[str]) -> DataFrame:
@@ -106,15 +107,19 @@ def procedure_calls(table_name: str, now: datetime, policy: Policy = Policy()) -
     """The Iceberg procedure call for each step, for a table named ``catalog.namespace.table``."""
     catalog, _, table = table_name.partition(".")
 
-    def call(procedure: str, arguments: str) -> str:
-        return f"CALL {catalog}.system.{procedure}(table => {sql_text(table)}, {arguments})"
+    def call(procedure: str, **arguments: object) -> str:
+        listed = "".join(f", {name} => {value}" for name, value in arguments.items())
+        return f"CALL {catalog}.system.{procedure}(table => {sql_text(table)}{listed})"
 
-    expired, stray = (as_utc(now) - age for age in (policy.retention, policy.orphan_grace))
-    packing = f"'target-file-size-bytes', '{policy.target_file_bytes}', 'min-input-files', '{policy.min_small_files}'"
+    expired, stray = (f"TIMESTAMP '{as_utc(now) - age}'" for age in (policy.retention, policy.orphan_grace))
+    packing = (
+        f"map('target-file-size-bytes', '{policy.target_file_bytes}', "
+        f"'min-input-files', '{policy.min_small_files}', 'partial-progress.enabled', 'true')"
+    )
     return {
-        "expire": call("expire_snapshots", f"older_than => TIMESTAMP '{expired}', retain_last => {policy.keep_snapshots}"),
-        "orphans": call("remove_orphan_files", f"older_than => TIMESTAMP '{stray}'"),
-        "compact": call("rewrite_data_files", f"options => map({packing}, 'partial-progress.enabled', 'true')"),
+        "expire": call("expire_snapshots", older_than=expired, retain_last=policy.keep_snapshots),
+        "orphans": call("remove_orphan_files", older_than=stray),
+        "compact": call("rewrite_data_files", options=packing),
     }
 
 

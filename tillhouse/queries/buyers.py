@@ -16,7 +16,8 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUYER_COHORT_RETENTION_SQL = f"""
 WITH {TIMED_PURCHASES}, members AS (
-    SELECT *, date_trunc('week', event_timestamp)::DATE AS monday, min(monday) OVER (PARTITION BY user_id) AS cohort_week
+    SELECT *, date_trunc('week', event_timestamp)::DATE AS monday,
+           min(monday) OVER (PARTITION BY user_id) AS cohort_week
     FROM purchases WHERE user_id IS NOT NULL
 )
 SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS week_no, cohort_size, count(DISTINCT user_id) AS buyers,

@@ -113,21 +113,29 @@ SELECT {_HOURLY_COLUMNS},
 FROM purchases GROUP BY hour_start, category"""
 
 
+def gold_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 10-minute sales per category with exact buyers and late purchases, to backfill or audit the stream."""
+    return gold.window_sales(load(spark, data_dir, "silver_events"), exact=True)
+
+
+GOLD_WINDOW_SALES_SQL = f"""
+WITH {TIMED_PURCHASES}
+SELECT time_bucket(INTERVAL 10 MINUTE, event_timestamp) AS window_start,
+       window_start + INTERVAL 10 MINUTE AS window_end, category,
+       {REVENUE} AS total_revenue, count(*) AS total_transactions, count(DISTINCT user_id) AS unique_buyers
+FROM purchases GROUP BY window_start, category"""
+
+
 def gold_window_preview(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """The newest 10-minute sales windows straight from Silver, those that are still open included."""
     return gold.newest_windows(load(spark, data_dir, "silver_events"), places=places)
 
 
 GOLD_WINDOW_PREVIEW_SQL = f"""
-WITH {TIMED_PURCHASES}, windows AS (
-    SELECT time_bucket(INTERVAL 10 MINUTE, event_timestamp) AS window_start, category,
-           {REVENUE} AS total_revenue, count(*) AS total_transactions
-    FROM purchases GROUP BY ALL
-)
 SELECT row_number() OVER (
            ORDER BY window_start DESC, round(total_revenue * 100) DESC, category NULLS FIRST
-       )::INT AS place, *
-FROM windows QUALIFY place <= 20"""
+       )::INT AS place, * EXCLUDE (window_end, unique_buyers)
+FROM ({GOLD_WINDOW_SALES_SQL}) QUALIFY place <= 20"""
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every public function of this package that takes ``(spark, data_dir)`` and returns a DataFrame."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_query = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_query and function.__module__ == module.name and not name.startswith("_"):
-                found[name] = function
-    return found
+    return {
+        name: function
+        for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_") and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -21,7 +21,8 @@ plan AS (
 
 
 def load_inventory(spark: SparkSession, data_dir: str) -> Inventory:
-    return Inventory(*(load(spark, data_dir, name) for name in ("table_snapshots", "snapshot_files", "storage_listing")))
+    names = ("table_snapshots", "snapshot_files", "storage_listing")
+    return Inventory(*(load(spark, data_dir, name) for name in names))
 
 
 def snapshot_retention_plan(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -52,6 +53,23 @@ def orphan_files(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 ORPHAN_FILES_SQL = "FROM storage_listing ANTI JOIN snapshot_files USING (file_path) WHERE modified_at < '2025-04-18'"
 
 
+def maintenance_savings(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each table's stored bytes, and how many of them expiry and orphan removal would give back."""
+    commits, _, listing, root = load_inventory(spark, data_dir)
+    owned = upkeep.with_owning_table(listing, commits.select("table_name").distinct(), root)
+    return upkeep.storage_savings(owned, expired_files(spark, data_dir, now), orphan_files(spark, data_dir, now))
+
+
+MAINTENANCE_SAVINGS_SQL = f"""
+WITH expired AS ({EXPIRED_FILES_SQL}), orphans AS ({ORPHAN_FILES_SQL})
+SELECT table_name, count(*) AS stored_files, sum(size_bytes)::BIGINT AS stored_bytes,
+       sum(if(file_path IN (SELECT file_path FROM expired), size_bytes, 0))::BIGINT AS expired_bytes,
+       sum(if(file_path IN (SELECT file_path FROM orphans), size_bytes, 0))::BIGINT AS orphan_bytes
+FROM (SELECT DISTINCT table_name FROM table_snapshots)
+JOIN storage_listing ON starts_with(file_path, 'warehouse/' || replace(table_name, '.', '/') || '/')
+GROUP BY table_name"""
+
+
 def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that snapshots need but that storage has lost or holds with another size."""
     inventory = load_inventory(spark, data_dir)
@@ -108,6 +126,21 @@ SELECT table_name, 'compact', if(failed, 'failed', 'ok'), CASE WHEN NOT failed T
 FROM compactable"""
 
 
+def table_commit_activity(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each table's pace of commits, and whether its writer seems to have stopped."""
+    return snapshots.commit_activity(load(spark, data_dir, "table_snapshots"), now)
+
+
+TABLE_COMMIT_ACTIVITY_SQL = """
+SELECT table_name, count(*) AS commits, max(committed_at) AS last_commit_at, avg(gap) AS mean_gap_seconds,
+       epoch(TIMESTAMPTZ '2025-04-21' - last_commit_at) AS idle_seconds, idle_seconds > 10 * avg(gap) AS stalled
+FROM (
+    SELECT *, epoch(committed_at - lag(committed_at) OVER (PARTITION BY table_name ORDER BY committed_at)) AS gap
+    FROM table_snapshots
+)
+GROUP BY table_name"""
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each commit added and removed."""
     return snapshots.changes(load(spark, data_dir, "table_snapshots"), load(spark, data_dir, "snapshot_files"))

@@ -65,7 +65,8 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_PRICE_HISTORY_SQL = """
 WITH observed AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY event_timestamp, price) AS changed
+    SELECT *,
+           price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY event_timestamp, price) AS changed
     FROM silver_events
     WHERE event_type IN ('add_to_cart', 'purchase') AND product_id IS NOT NULL AND event_timestamp IS NOT NULL
       AND isfinite(price) AND price > 0
@@ -78,6 +79,21 @@ SELECT product_id, version_no, price, min(event_timestamp) AS valid_from,
 FROM numbered GROUP BY product_id, version_no, price"""
 
 
+def product_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts and purchases priced at ten times or a tenth of what their product usually costs."""
+    return products.price_outliers(load(spark, data_dir, "silver_events"))
+
+
+PRODUCT_PRICE_OUTLIERS_SQL = """
+WITH priced AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id, price) AS seen FROM silver_events
+    WHERE event_type IN ('add_to_cart', 'purchase') AND product_id IS NOT NULL AND isfinite(price) AND price > 0
+)
+SELECT event_id, event_timestamp, event_type, product_id, price,
+       first(price) OVER (PARTITION BY product_id ORDER BY seen DESC, price) AS usual_price
+FROM priced QUALIFY price >= 10 * usual_price OR usual_price >= 10 * price"""
+
+
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how much browsing flows to them from other products."""
     return products.navigation_rank(load(spark, data_dir, "silver_events"))

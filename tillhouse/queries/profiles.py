@@ -95,3 +95,30 @@ KEY_COUNTS_SQL = """
 SELECT field_name, field_value, count(*) AS row_count, (SELECT count(*) FROM silver_events) AS total_rows
 FROM (UNPIVOT silver_events ON user_id, session_id, product_id INTO NAME field_name VALUE field_value)
 GROUP BY field_name, field_value"""
+
+
+def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of more than half an hour in which nothing reached Bronze."""
+    return profiles.ingest_stalls(load(spark, data_dir, "bronze_events"))
+
+
+INGEST_STALLS_SQL = """
+SELECT lag(ingested_at) OVER (ORDER BY ingested_at) AS stalled_at, ingested_at AS resumed_at,
+       (epoch_us(resumed_at) - epoch_us(stalled_at)) / 1e6 AS stall_seconds, count(*) AS catch_up_rows
+FROM bronze_events GROUP BY ingested_at QUALIFY stall_seconds > 1800"""
+
+
+def silver_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt types, categories, platforms and user ids in Silver, each with the value it most likely means."""
+    fields = ["event_type", "category", "platform", "user_id"]
+    return profiles.spelling_variants(load(spark, data_dir, "silver_events"), fields)
+
+
+SILVER_SPELLING_VARIANTS_SQL = """
+SELECT field_name, field_value,
+       first(field_value) OVER (
+           PARTITION BY field_name, lower(nfc_normalize(trim(field_value))) ORDER BY count(*) DESC, field_value
+       ) AS usual_value,
+       count(*) AS row_count
+FROM (UNPIVOT silver_events ON event_type, category, platform, user_id INTO NAME field_name VALUE field_value)
+GROUP BY field_name, field_value QUALIFY field_value <> usual_value"""

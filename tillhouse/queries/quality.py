@@ -17,23 +17,23 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.quality import start_quality_monitor
 
 _CHECKS = """
-checked AS (
-    SELECT *, [
-        {rule_name: 'event_id_not_null', field_name: 'event_id', broken: event_id IS NULL},
-        {rule_name: 'event_timestamp_not_null', field_name: 'event_timestamp', broken: event_timestamp IS NULL},
-        {rule_name: 'event_type_in_set', field_name: 'event_type',
-         broken: event_type NOT IN ('view_item', 'add_to_cart', 'purchase')},
-        {rule_name: 'price_min_zero', field_name: 'price', broken: price < 0 OR isnan(price)}
-    ] AS checks
+rules(rule_name, field_name) AS (
+    VALUES ('event_id_not_null', 'event_id'), ('event_timestamp_not_null', 'event_timestamp'),
+           ('event_type_in_set', 'event_type'), ('price_min_zero', 'price')
+), checked AS (
+    SELECT *, list_filter([
+        if(event_id IS NULL, 'event_id_not_null', NULL),
+        if(event_timestamp IS NULL, 'event_timestamp_not_null', NULL),
+        if(event_type NOT IN ('view_item', 'add_to_cart', 'purchase'), 'event_type_in_set', NULL),
+        if(price < 0 OR isnan(price), 'price_min_zero', NULL)
+    ], lambda name: name IS NOT NULL) AS failed_rules
     FROM silver_events
-), outcomes AS (SELECT processed_at, unnest(checks, recursive := true) FROM checked)"""
+)"""
 
-_GOLD_GROUPS = """
-unnest([
-    {table_name: 'gold_category_sales', group_key: [date_trunc('hour', event_timestamp)::TEXT, category]},
-    {table_name: 'gold_top_products', group_key: [product_id, category]},
-    {table_name: 'gold_user_stats', group_key: [user_id]}
-], max_depth := 2)"""
+_GOLD_TABLES = "tables(table_name) AS (VALUES ('gold_category_sales'), ('gold_top_products'), ('gold_user_stats'))"
+_GROUP_KEY = """
+CASE table_name WHEN 'gold_category_sales' THEN [date_trunc('hour', event_timestamp)::TEXT, category]
+                WHEN 'gold_top_products' THEN [product_id, category] ELSE [user_id] END"""
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,10 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_QUALITY_GATE_SQL = f"""
 WITH {_CHECKS}
-SELECT rule_name, field_name, count(*) AS element_count, count(*) FILTER (broken) AS unexpected_count,
-       unexpected_count = 0 AS success, NOT EXISTS (FROM outcomes WHERE broken) AS gate_passed
-FROM outcomes GROUP BY rule_name, field_name"""
+SELECT rule_name, field_name, count(failed_rules) AS element_count,
+       count(*) FILTER (rule_name IN failed_rules) AS unexpected_count, unexpected_count = 0 AS success,
+       count(*) FILTER (len(failed_rules) > 0) = 0 AS gate_passed
+FROM rules LEFT JOIN checked ON true GROUP BY rule_name, field_name"""
 
 
 def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +54,7 @@ def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.split_by_rules(load(spark, data_dir, "silver_events"))[1]
 
 
-QUALITY_FAILED_ROWS_SQL = f"""
-WITH {_CHECKS}
-SELECT * EXCLUDE (checks), [outcome.rule_name FOR outcome IN checks IF outcome.broken] AS failed_rules
-FROM checked WHERE len(failed_rules) > 0"""
+QUALITY_FAILED_ROWS_SQL = f"WITH {_CHECKS} FROM checked WHERE len(failed_rules) > 0"
 
 
 def quality_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +96,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_QUALITY_MONITOR_SQL = f"""
 WITH {_CHECKS}
 SELECT processed_at::DATE AS processed_date, rule_name, count(*) AS element_count,
-       count(*) FILTER (broken) AS unexpected_count, unexpected_count = 0 AS success
-FROM outcomes GROUP BY processed_date, rule_name"""
+       count(*) FILTER (rule_name IN failed_rules) AS unexpected_count, unexpected_count = 0 AS success
+FROM rules, checked GROUP BY processed_date, rule_name"""
 
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +127,15 @@ silver AS (
     SELECT *, {IS_VALID} AS is_valid FROM typed, runs WHERE event_id IS NOT NULL AND (run_no = 2 OR is_valid)
     QUALIFY row_number() OVER (PARTITION BY run_no, event_id ORDER BY arrival) = 1
 ), gates AS (
-    SELECT run_no, 'silver_events' AS table_name, bool_and(is_valid) AS gate_passed, count(*) AS row_count,
+    SELECT run_no, count(*) FILTER (NOT is_valid) = 0 AS gate_passed, count(event_id) AS row_count,
            {REVENUE} AS total_revenue
-    FROM silver GROUP BY run_no
-), published AS (SELECT *, {_GOLD_GROUPS} FROM silver WHERE event_type = 'purchase')
-FROM gates
+    FROM runs LEFT JOIN silver USING (run_no) GROUP BY run_no
+), {_GOLD_TABLES}
+SELECT run_no, 'silver_events' AS table_name, * EXCLUDE (run_no) FROM gates
 UNION ALL
-SELECT gates.run_no, published.table_name, gate_passed, count(DISTINCT group_key), {REVENUE}
-FROM gates JOIN published ON published.run_no = if(gate_passed, gates.run_no, 1) GROUP BY ALL"""
+SELECT gates.run_no, table_name, gate_passed, count(DISTINCT {_GROUP_KEY}) FILTER (is_valid), {REVENUE}
+FROM (SELECT run_no, gate_passed, table_name FROM gates, tables) AS gates
+LEFT JOIN silver ON silver.run_no = if(gate_passed, gates.run_no, 1) AND event_type = 'purchase' GROUP BY ALL"""
 
 
 def hourly_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +161,15 @@ def gold_validation(spark: SparkSession, data_dir: str, published_at: datetime =
 
 
 GOLD_VALIDATION_SQL = f"""
-WITH {PURCHASES}, gold AS (
-    SELECT table_name, group_key, {REVENUE} AS revenue, count(*) AS purchases
-    FROM (SELECT *, {_GOLD_GROUPS} FROM purchases WHERE processed_at < '2025-03-30') GROUP BY ALL
+WITH {PURCHASES}, {_GOLD_TABLES}, gold AS (
+    SELECT table_name, {_GROUP_KEY} AS group_key, {REVENUE} AS revenue, count(*) AS purchases
+    FROM tables, purchases WHERE processed_at < '2025-03-30' GROUP BY ALL
 ), totals AS (
-    SELECT table_name, count(*) AS row_count, count(*) FILTER (list_count(group_key) < len(group_key)) AS null_key_rows,
+    SELECT table_name, count(group_key) AS row_count,
+           count(*) FILTER (list_count(group_key) < len(group_key)) AS null_key_rows,
            count(*) FILTER (round(revenue * 100) < 0) AS negative_rows,
-           sum(revenue) AS gold_revenue, sum(purchases)::BIGINT AS gold_purchases
-    FROM gold GROUP BY ALL
+           coalesce(sum(revenue), 0) AS gold_revenue, coalesce(sum(purchases), 0)::BIGINT AS gold_purchases
+    FROM tables LEFT JOIN gold USING (table_name) GROUP BY ALL
 )
 SELECT *, null_key_rows = 0 AND negative_rows = 0 AND gold_purchases = silver_purchases
           AND round(gold_revenue * 100) = round(silver_revenue * 100) AS passed

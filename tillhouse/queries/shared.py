@@ -66,7 +66,7 @@ FEED = r"""
 cells AS (
     SELECT list_transform(
         regexp_extract_all(',' || csv_line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
-        lambda cell: nullif(if(cell LIKE '"%', replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"'), cell), '')
+        lambda raw: nullif(if(raw LIKE '"%', replace(regexp_extract(raw, '^"((?:[^"]|"")*)', 1), '""', '"'), raw), '')
     ) AS cell
     FROM purchase_feed WHERE regexp_matches(csv_line, '\S')
 ), feed AS (

@@ -31,9 +31,9 @@ def hourly_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_SALES_ANOMALIES_SQL = f"""
-WITH {TIMED_PURCHASES},
-counts AS (SELECT category, date_trunc('hour', event_timestamp) AS hour_start, count(*) AS n FROM purchases GROUP BY ALL),
-grid AS (
+WITH {TIMED_PURCHASES}, counts AS (
+    SELECT category, date_trunc('hour', event_timestamp) AS hour_start, count(*) AS n FROM purchases GROUP BY ALL
+), grid AS (
     SELECT category, midnight + to_hours(h) AS hour_start
     FROM (SELECT DISTINCT category FROM counts), range(24) AS hours(h),
          (SELECT DISTINCT date_trunc('day', hour_start) AS midnight FROM counts)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import temporary_settings
 from tillhouse.sources.files import Location
 
 # Everything that this process puts in the shared folder goes into one subfolder of its own.
@@ -74,7 +75,9 @@ def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFram
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes read them. Lost blocks are computed again."""
-    rows.persist()
+    # Without this setting the cache, and so each write, would have one partition per shuffle partition.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -27,7 +27,9 @@ _STATE_DEFAULTS = {
 }
 _MOUNTED_DISK_DEFAULTS = {
     # On a mounted disk, the default manager starts several shell processes for every file that it commits.
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
