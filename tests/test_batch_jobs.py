@@ -5,15 +5,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_of, event, frame, message, raw, silver_of
-from tests.compare import records, tuples
+from tests.compare import assert_same_rows, records, tuples
+from tillhouse.functions.times import utc_text
 from tillhouse.operators import quality
 from tillhouse.operators.gold import category_sales
 from tillhouse.operators.silver import clean, with_price_from
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import CHECKOUT_FIELDS, DECLARED_RULE, MESSAGE
+from tillhouse.sources.datasets import load
 from tillhouse.sources.tables import TableUnreadable
 
 
@@ -32,6 +35,18 @@ def test_cleaning_needs_no_arrival_time(spark):
     assert tuples(clean(undated).select("price")) == [(7.0,)]
 
 
+def test_cleaning_is_idempotent_and_ignores_row_order_and_exact_repeats(spark, awkward_dir):
+    rows = load(spark, awkward_dir, "bronze_events")
+    cleaned = clean(rows)
+    assert_same_rows(clean(rows.union(rows).orderBy(F.rand(1)).repartition(5)), cleaned)
+    assert_same_rows(clean(cleaned.withColumn("event_timestamp", utc_text("event_timestamp"))), cleaned)
+
+
+def test_the_three_gold_tables_agree_to_the_last_digit(spark, warehouse, awkward_dir):
+    gold.publish(load(spark, awkward_dir, "silver_events"), warehouse, exports=False)
+    assert len(set(tuples(gold.measure_tables(warehouse).select("total_revenue", "purchases")))) == 1
+
+
 def test_an_empty_table_passes_the_gate(spark):
     report = quality.gate_report(silver_of(spark))
     assert tuples(report.drop("rule_name", "field_name")) == [(0, 0, True, True)] * 4

@@ -4,8 +4,10 @@ import math
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import at
 from tests.compare import tuples
@@ -96,7 +98,7 @@ def fragmented(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_sizes_files_by_partition(spark, fragmented, tmp_path):
-    report = compaction.compact(fragmented, str(tmp_path / "large"), "part", target_file_bytes=50_000)
+    report = compaction.compact(fragmented, str(tmp_path / "large"), ["part"], target_file_bytes=50_000)
     sizes = [path.stat().st_size for path in (tmp_path / "small" / "part=big").glob("*.parquet")]
     needed = math.ceil(sum(sizes) / 50_000)
     assert 1 < needed < len(sizes)
@@ -107,11 +109,30 @@ def test_compaction_keeps_the_rows_and_sizes_files_by_partition(spark, fragmente
 
 def test_compaction_writes_only_to_a_new_place(fragmented, tmp_path):
     with pytest.raises(FileExistsError):
-        compaction.compact(fragmented, str(tmp_path / "small"), "part")
+        compaction.compact(fragmented, str(tmp_path / "small"), ["part"])
     assert fragmented.count() == 3000
 
 
-def test_compaction_notices_a_copy_that_differs(fragmented, tmp_path):
-    changing = fragmented.withColumn("read_at", F.current_timestamp())
+def test_compaction_merges_the_commits_of_a_streamed_table(spark, warehouse, tmp_path):
+    table = warehouse.table("streamed")
+    table.create(spark.range(0).schema)
+    for commit in "abc":
+        table.append_once(spark.range(5, numPartitions=1), commit)
+    report = compaction.compact(table.read(), str(tmp_path / "large"))
+    assert tuples(report.drop("bytes_before")) == [(15, 3, 1)]
+
+
+def test_compaction_notices_a_copy_that_differs(fragmented, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_damage(writer, *args):
+        """Made-up storage damage: one value of one written file changes."""
+        write(writer, *args)
+        (path,) = (tmp_path / "large" / "part=big").glob("*.parquet")
+        values = pq.ParquetFile(path).read()["value"].to_pylist()
+        pq.write_table(pa.table({"value": [None, *values[1:]]}), path.with_name("damaged.parquet"))
+        path.unlink()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_damage)
     with pytest.raises(compaction.CompactionError):
-        compaction.compact(changing, str(tmp_path / "large"), "part")
+        compaction.compact(fragmented, str(tmp_path / "large"), ["part"])

@@ -1,5 +1,6 @@
 """Tables, CSV files, topics and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from tests.builders import at
 from tests.compare import tuples
 from tillhouse.schemas import CATEGORY_SALES, FEED, MESSAGE
 from tillhouse.session import iceberg_settings, temporary_settings
+from tillhouse.sources.files import list_storage
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialize, materialized, shared_folder
 from tillhouse.sources.tables import TableUnreadable, read_first
@@ -120,6 +122,14 @@ def test_publishing_to_a_folder_adds_to_it(spark, tmp_path):
     assert tuples(topic.read().select("payload")) == [(b"1",), (b"2",), (b"2",)]
 
 
+def test_storage_is_listed_to_any_depth(spark, tmp_path):
+    path = tmp_path / "shop" / "part 1.parquet"
+    path.parent.mkdir()
+    path.write_bytes(b"12345")
+    os.utime(path, (0, at("10:00").timestamp()))
+    assert tuples(list_storage(spark, str(tmp_path))) == [(f"file:{path}", 5, at("10:00"))]
+
+
 def test_kafka_records_become_messages(spark):
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     messages = from_kafka_records(literal_rows(spark, [(None, b"{}", "shop", 3, 2**40, at("10:00"))], columns))

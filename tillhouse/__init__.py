@@ -3,5 +3,3 @@
 Messages land in Bronze as they were sent, are cleaned and de-duplicated into Silver, checked against quality
 rules and summed into Gold. The same DataFrame operators serve the batch jobs and the streams.
 """
-
-__version__ = "0.1.0"

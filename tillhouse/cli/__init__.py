@@ -8,6 +8,7 @@ from tillhouse.cli import batch, reports, streams
 from tillhouse.cli.arguments import key_value
 from tillhouse.session import build_session, iceberg_settings, s3_settings
 from tillhouse.sources.scratch import discard_scratch, use_default_folder
+from tillhouse.sources.tables import TableUnreadable
 from tillhouse.sources.warehouse import TABLE_FORMATS, Warehouse, drop_scratch_namespaces
 
 log = logging.getLogger("tillhouse")
@@ -55,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         finally:
             drop_scratch_namespaces(warehouse.spark)
             discard_scratch(warehouse.spark)
+    except TableUnreadable as error:
+        log.error("%s failed: %s", args.command, error)
     except Exception:
         log.exception("%s failed", args.command)
-        return 1
+    return 1

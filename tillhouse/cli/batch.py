@@ -14,6 +14,7 @@ from tillhouse.operators.upkeep import MIB, TARGET_FILE_BYTES, Policy
 from tillhouse.plans import bronze, compaction, gold, maintenance, silver
 from tillhouse.plans.refresh import passes_gate, refresh
 from tillhouse.queries.maintenance import load_inventory
+from tillhouse.sources.files import list_storage
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -127,12 +128,15 @@ def refresh_all(warehouse: Warehouse, args: Namespace) -> bool:
     option("inventory", "folder with table_snapshots, snapshot_files and storage_listing"),
     option("tables", "tables to plan for; by default all", nargs="*"),
     option("--listing-root", "folder under which the listed paths hold the tables", default="warehouse"),
+    flag("--list-storage", "list that folder now instead of reading storage_listing"),
     *POLICY,
     ROWS,
 )
 def plan_maintenance(warehouse: Warehouse, args: Namespace) -> bool:
     """List the files to expire, remove and compact without touching them; fails if a table is damaged."""
     inventory = load_inventory(warehouse.spark, args.inventory)._replace(root=args.listing_root)
+    if args.list_storage:
+        inventory = inventory._replace(listing=list_storage(warehouse.spark, args.listing_root))
     report = materialize(maintenance.sweep(inventory, warehouse, args.now, args.tables or None, _policy(args)))
     show(report.orderBy("status", "table_name", "step"), args)
     return report.where(F.col("status") != "ok").isEmpty()
@@ -148,13 +152,13 @@ def maintain(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 @command(
-    option("source", "folder of a partitioned Parquet table"),
+    option("source", "folder of a Parquet table"),
     option("destination", "new folder for the compacted copy"),
-    option("--partition-by", "the table's partition column", required=True),
+    option("--partition-by", "the table's partition columns, in order", nargs="+", default=[]),
     TARGET_SIZE,
     ROWS,
 )
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Copy a Parquet table into few large files and verify the copy."""
-    table = warehouse.spark.read.parquet(args.source, mergeSchema=True)
+    table = warehouse.spark.read.parquet(args.source, mergeSchema=True, recursiveFileLookup=not args.partition_by)
     show(compaction.compact(table, args.destination, args.partition_by, args.target_mib * MIB), args)

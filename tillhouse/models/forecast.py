@@ -23,7 +23,8 @@ def revenue_forecast(
 
     The forecast is the category's level times the weekday's factor times the hour's share of a day. The two
     rhythms are learned from the whole shop's purchase counts, which are steadier than one category's revenue.
-    Medians and a trimmed sum keep flash sales and mistyped prices out of it.
+    Medians and a trimmed sum keep flash sales and mistyped prices out of it. All of this is worked out on a grid
+    of one row per category and hour, whose size doesn't depend on the number of events.
     """
     hour = F.col("hour")
 
@@ -34,6 +35,7 @@ def revenue_forecast(
     return (
         _hourly_grid(events, cutoff, categories, history_days, forecast_days)
         .withColumn("traffic", F.sum(F.when(hour < 0, F.col("purchases"))).over(Window.partitionBy(hour)))
+        .repartition("category")
         .withColumn("day_traffic", over(F.sum("traffic"), day))
         .withColumn("day_revenue", over(F.sum(F.when(hour < 0, F.col("actual_revenue"))), day))
         .withColumn("weekday_factor", over(F.median("day_traffic"), F.pmod(day, 7)))
@@ -61,11 +63,9 @@ def _hourly_grid(
     empty = events.sparkSession.range(-24 * days_before, 24 * days_after, numPartitions=1).select(
         F.col("id").alias("hour"), F.explode(F.lit(list(categories))).alias("category")
     )
-    grid = (
+    return (
         sold.select(hour, "category", "price", "event_type")
         .unionByName(empty, allowMissingColumns=True)
         .groupBy("category", "hour")
         .agg(F.count("event_type").alias("purchases"), money_sum("price").alias("actual_revenue"))
     )
-    # The grid's size is set by the arguments alone. In one partition, the windows over it need no more shuffles.
-    return grid.repartition(1)

@@ -1,9 +1,10 @@
-"""Rewriting a partitioned Parquet table's small files as large ones."""
+"""Rewriting a Parquet table's small files as large ones."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,50 +22,65 @@ class CompactionError(RuntimeError):
 
 
 def compact(
-    table: DataFrame, destination: str, partition_by: str, target_file_bytes: int = TARGET_FILE_BYTES
+    table: DataFrame, destination: str, partition_by: Sequence[str] = (), target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Copy a ``table`` of partitioned files to a new folder, in as few files as the target size allows.
+    """Copy a ``table`` that is read from files to a new folder, in as few files as the target size allows.
 
     Each partition's files are coalesced into as many tasks as it should have files, so no row is shuffled. The
     original is only read. Success is reported, as files and bytes per partition, only once the copy has been
-    read back with the same count and checksum in every partition.
+    read back with the same checksum and the same count in every partition.
     """
     spark, folder = table.sparkSession, Location(table.sparkSession, destination)
     if folder.exists():
         raise FileExistsError(f"{destination} exists; compaction only writes to a new place")
-    before = _measure_partitions(table, partition_by)
-    merged = [
-        table.where(F.col(partition_by).eqNullSafe(value)).coalesce(math.ceil(found.bytes / target_file_bytes))
-        for value, found in before.items()
-    ]
+    before = _measure_partitions(table, partition_by, checksum=F.lit(0))
+
+    def merged(values: tuple) -> DataFrame:
+        conditions = (F.col(name).eqNullSafe(value) for name, value in zip(partition_by, values))
+        return reduce(DataFrame.where, conditions, table).coalesce(math.ceil(before[values].bytes / target_file_bytes))
+
     folder.make_folder()
-    # Spark would otherwise fuse a union of single-task inputs into one task.
-    with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
-        for start in range(0, len(merged), _PARTITIONS_PER_JOB):
-            job = reduce(DataFrame.union, merged[start : start + _PARTITIONS_PER_JOB])
-            job.write.partitionBy(partition_by).parquet(destination, "append")
-
-    after = _measure_partitions(spark.read.schema(table.schema).parquet(destination), partition_by)
-    if _contents(before) != _contents(after):
+    checksum = F.sum(fingerprint(*table.columns).cast("decimal(38, 0)"))
+    settings = {
+        # Coalescing can only merge splits, so they must be well below the target.
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(target_file_bytes / 4)),
+        # Spark would otherwise fuse a union of single-task inputs into one task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    with temporary_settings(spark, settings):
+        written = _write_all([merged(values) for values in before], destination, partition_by, checksum)
+
+    after = _measure_partitions(spark.read.schema(table.schema).parquet(destination), partition_by, checksum)
+    if _row_counts(before) != _row_counts(after) or written != sum(found.checksum for found in after.values()):
         raise CompactionError(f"the rows in {destination} differ from those of the original")
     counts = StructType.fromDDL("row_count bigint, files_before bigint, bytes_before bigint, files_after bigint")
-    report = [(value, found.rows, found.files, found.bytes, after[value].files) for value, found in before.items()]
-    return literal_rows(spark, report, StructType([table.schema[partition_by], *counts]))
+    report = [(*values, found.rows, found.files, found.bytes, after[values].files) for values, found in before.items()]
+    return literal_rows(spark, report, StructType([*(table.schema[name] for name in partition_by), *counts]))
+
+
+def _write_all(partitions: list[DataFrame], destination: str, partition_by: Sequence[str], checksum: Column) -> int:
+    """Write many partitions per job, and return the checksum of the rows on their way to the files."""
+    total = 0
+    for start in range(0, len(partitions), _PARTITIONS_PER_JOB):
+        rows, seen = reduce(DataFrame.union, partitions[start : start + _PARTITIONS_PER_JOB]), Observation()
+        rows.observe(seen, checksum.alias("checksum")).write.partitionBy(*partition_by).parquet(destination, "append")
+        total += int(seen.get["checksum"])
+    return total
 
 
-def _measure_partitions(table: DataFrame, partition_by: str) -> dict[object, Row]:
-    """Files, bytes, rows and an order-independent checksum for each partition folder."""
-    files = table.groupBy(partition_by, "_metadata.file_path", "_metadata.file_size").agg(
-        F.count("*").alias("rows"), F.sum(fingerprint(*table.columns).cast("decimal(38, 0)")).alias("checksum")
+def _measure_partitions(table: DataFrame, partition_by: Sequence[str], checksum: Column) -> dict[tuple, Row]:
+    """Files, bytes, rows and checksum for each partition folder, by the folder's values."""
+    files = table.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").agg(
+        F.count("*").alias("rows"), checksum.alias("checksum")
     )
-    partitions = files.groupBy(partition_by).agg(
+    partitions = files.groupBy(*partition_by).agg(
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
         F.sum("rows").alias("rows"),
         F.sum("checksum").alias("checksum"),
     )
-    return {row[0]: row for row in partitions.collect()}
+    return {row[: len(partition_by)]: row for row in partitions.collect() if row.files}
 
 
-def _contents(partitions: dict[object, Row]) -> dict[object, tuple]:
-    return {value: (found.rows, found.checksum) for value, found in partitions.items()}
+def _row_counts(partitions: dict[tuple, Row]) -> dict[tuple, int]:
+    return {values: found.rows for values, found in partitions.items()}

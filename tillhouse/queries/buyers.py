@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import buyers
-from tillhouse.queries.shared import PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.schemas import CATEGORIES
 from tillhouse.sources.datasets import load
 from tillhouse.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from tillhouse.operators import dashboard
 from tillhouse.operators.silver import clean
 from tillhouse.plans.gold import CATEGORY_SALES, TOP_PRODUCTS, USER_STATS, GoldTable
 from tillhouse.queries.gold import GOLD_TOP_PRODUCTS_SQL, GOLD_TOP_USERS_SQL
-from tillhouse.queries.shared import CLEANED, FEED, PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import CLEANED, FEED, PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.session import run_together
 from tillhouse.sources.datasets import load
 from tillhouse.sources.warehouse import Warehouse

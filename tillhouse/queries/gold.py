@@ -9,7 +9,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators import gold
 from tillhouse.plans.gold import measure_outputs, publish, update_category_sales
 from tillhouse.plans.silver import DAY_COLUMN
-from tillhouse.queries.shared import PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load
 from tillhouse.sources.warehouse import Warehouse
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import baskets, products
-from tillhouse.queries.shared import PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load
 
 

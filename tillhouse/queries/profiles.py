@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import profiles
 from tillhouse.plans.bronze import report_freshness
-from tillhouse.queries.shared import BY_DETAILS, DETAILS, EVENT_TIME, FIELDS, as_table
+from tillhouse.queries.inputs import as_table
+from tillhouse.queries.sql_parts import BY_DETAILS, DETAILS, EVENT_TIME, FIELDS
 from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
 from tillhouse.sources.datasets import load
 from tillhouse.sources.tables import read_first

@@ -10,7 +10,8 @@ from tillhouse.functions.times import instant, parse_iso
 from tillhouse.operators import quality
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import refresh
-from tillhouse.queries.shared import BY_DETAILS, CLEANED, EVENT_TIME, IS_VALID, PURCHASES, REVENUE, draining
+from tillhouse.queries.inputs import draining
+from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, EVENT_TIME, IS_VALID, PURCHASES, REVENUE
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import journeys, sessions
-from tillhouse.queries.shared import REVENUE
+from tillhouse.queries.sql_parts import REVENUE
 from tillhouse.sources.datasets import load
 
 

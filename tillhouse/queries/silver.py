@@ -10,7 +10,8 @@ from tillhouse.functions.events import has
 from tillhouse.functions.times import DAY, time_slot
 from tillhouse.operators.silver import clean, with_price_from
 from tillhouse.plans import silver
-from tillhouse.queries.shared import BY_DETAILS, CLEANED, DETAILS, EVENT_TIME, FIELDS, draining
+from tillhouse.queries.inputs import draining
+from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, DETAILS, EVENT_TIME, FIELDS
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import Replay

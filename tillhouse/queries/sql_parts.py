@@ -1,29 +1,6 @@
-"""What several queries have in common: the options of a one-off stream, and pieces of their SQL."""
+"""Pieces of DuckDB SQL that several queries' statements share."""
 
 from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
-from tillhouse.sources.datasets import SCHEMAS, dataset_path
-from tillhouse.sources.files import Location
-from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamOptions
-
-_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
-
-
-def draining(warehouse: Warehouse, stream_name: str, data_dir: str, dataset: str) -> StreamOptions:
-    """Options that drain ``dataset`` once. Streams can't adapt their partitions, so they are sized from it here."""
-    spark = warehouse.spark
-    size = Location(spark, dataset_path(data_dir, dataset)).size_bytes()
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    return StreamOptions(warehouse.checkpoint(stream_name), drain=True, state_partitions=partitions)
-
-
-def as_table(warehouse: Warehouse, data_dir: str, dataset: str) -> Table:
-    """``dataset`` as a table of a scratch warehouse, for jobs that read their input by name."""
-    table = warehouse.table(dataset)
-    table.register(Location(warehouse.spark, dataset_path(data_dir, dataset)).absolute_path(), SCHEMAS[dataset])
-    return table
-
 
 FIELDS, DETAILS = ", ".join(EVENT_FIELDS), ", ".join(EVENT_DETAILS)
 BY_DETAILS = ", ".join(f"{name} NULLS FIRST" for name in EVENT_DETAILS)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date, week_start
-from tillhouse.queries.shared import EVENT_TIME, FEED, PARSED, PURCHASES, REVENUE, TIMED_PURCHASES, draining
+from tillhouse.queries.inputs import draining
+from tillhouse.queries.sql_parts import EVENT_TIME, FEED, PARSED, PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import behaviour, gold

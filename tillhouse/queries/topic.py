@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import instant
 from tillhouse.operators import messages
 from tillhouse.plans.bronze import backfill
-from tillhouse.queries.shared import FIELDS, PARSED, draining
+from tillhouse.queries.inputs import draining
+from tillhouse.queries.sql_parts import FIELDS, PARSED
 from tillhouse.schemas import CHECKOUT_FIELDS, EVENT, EVENT_FIELDS
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.literal import literal_rows

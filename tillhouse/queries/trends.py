@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import trends
-from tillhouse.queries.shared import REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load
 
 

@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.schemas import STORED_FILE
 
 
 class Location:
@@ -59,6 +61,12 @@ class Location:
             stream.close()
 
 
+def list_storage(spark: SparkSession, root: str) -> DataFrame:
+    """The full path, size and time of each file under ``root``, but for hidden and empty ones. None is opened."""
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return files.select("path", "length", "modificationTime").toDF(*STORED_FILE.names)
+
+
 def write_once(folder: Location, commit: str, write: Callable[[str], bool | None]) -> bool:
     """Add the subfolder ``commit`` to ``folder`` unless it is there already, and say whether it was added.
 

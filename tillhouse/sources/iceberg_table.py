@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 
 _COMMIT_PROPERTY = "tillhouse-commit"
@@ -47,8 +48,10 @@ class IcebergTable(Table):
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         same_key = reduce(and_, (F.col(f"{self.name}.{key}").eqNullSafe(F.col(f"updates.{key}")) for key in keys))
-        updates = self._with_all_columns(rows).alias("updates")
-        updates.mergeInto(self.name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        # A merge reads its source twice, and a stateful micro-batch should only be computed once.
+        with materialized(self._with_all_columns(rows), self.spark) as updates:
+            merge = updates.alias("updates").mergeInto(self.name, same_key)
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     def _snapshot_of(self, commit: str) -> Row | None:
         self.spark.catalog.refreshTable(self.name)

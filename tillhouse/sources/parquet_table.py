@@ -77,7 +77,7 @@ class ParquetTable(Table):
         return write_once(Location(self.spark, live.path), commit, rows.write.parquet)
 
     def read_commit(self, commit: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._layout().path}/{commit}")
+        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{self._layout().path}/{commit}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         live = self._partitioned_layout()
