@@ -42,8 +42,10 @@ def compact(
     folder.make_folder()
     checksum = F.sum(fingerprint(*table.columns).cast("decimal(38, 0)"))
     settings = {
-        # Coalescing can only merge splits, so they must be well below the target.
+        # Coalescing can only merge splits, by their number, so they must be even and well below the target.
         "spark.sql.files.maxPartitionBytes": str(math.ceil(target_file_bytes / 4)),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
         # Spark would otherwise fuse a union of single-task inputs into one task.
         "spark.sql.unionOutputPartitioning": "false",
     }
