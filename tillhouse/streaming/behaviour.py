@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from tillhouse.functions.times import HOUR, MINUTE, duration_text, time_slot
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sessions import VISIT_GAP
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.combine import bundle_copies
 from tillhouse.streaming.runner import StreamOptions, start_appending, start_batches
 from tillhouse.streaming.watermarks import ALLOWED_LATENESS, real_time, watermarked, window_bounds
 
@@ -77,23 +78,22 @@ def start_cart_conversions(
     The cart's time slot is part of the join key, and a purchase looks in its own slot and the one before.
     That spreads a busy session over the tasks, and a row is only compared with rows near it in time.
     """
-    item, moment = ["session_id", "product_id"], F.col("event_timestamp")
-    usable, slot = silver.where(has(*item, "event_timestamp")), time_slot(moment, within)
-    carts = usable.where(is_cart()).select(
-        *item, slot.alias("slot"), F.col("event_id").alias("cart_event_id"), moment.alias("carted_at")
-    )
-    bought = usable.where(is_purchase()).select(
-        *(F.col(key).alias(f"bought_{key}") for key in item),
-        F.explode(F.array(slot - 1, slot)).alias("bought_slot"),
-        F.col("event_id").alias("purchase_event_id"),
-        moment.alias("purchased_at"),
-    )
-    matches = [F.col(key) == F.col(f"bought_{key}") for key in (*item, "slot")]
-    in_time = F.col("purchased_at").between(F.col("carted_at"), F.col("carted_at") + F.lit(within))
+    item = ["session_id", "product_id"]
+
+    def side(chosen: Column, id_name: str, time_name: str) -> DataFrame:
+        events = silver.where(chosen & has(*item, "event_timestamp")).select(*item, "event_id", "event_timestamp")
+        bundled = bundle_copies(events.toDF(*item, id_name, time_name), id_name)
+        return watermarked(bundled.withColumn("slot", time_slot(time_name, within)), time_name, lateness)
+
+    carts = side(is_cart(), "cart_event_id", "carted_at")
+    bought = side(is_purchase(), "purchase_event_id", "purchased_at")
+    looking_back = bought.withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
     pairs = (
-        watermarked(carts, "carted_at", lateness)
-        .join(watermarked(bought, "purchased_at", lateness), [*matches, in_time])
+        carts.join(looking_back, [*item, "slot"])
+        .where(F.col("purchased_at").between(F.col("carted_at"), F.col("carted_at") + F.lit(within)))
         .withColumns({name: real_time(name) for name in ("carted_at", "purchased_at")})
+        .withColumn("cart_event_id", F.explode("cart_event_id"))
+        .withColumn("purchase_event_id", F.explode("purchase_event_id"))
         .select("cart_event_id", "purchase_event_id", *item, "carted_at", "purchased_at")
     )
     return start_appending(pairs, table, options)

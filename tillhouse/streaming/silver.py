@@ -1,11 +1,8 @@
 """From Bronze into Silver and the live purchase feed."""
 
 import logging
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +16,7 @@ from tillhouse.schemas import EVENT_FIELDS, SILVER
 from tillhouse.sources.csv_files import PurchaseFeed
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.combine import thin_out_copies
 from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_appending, start_batches
 from tillhouse.streaming.watermarks import real_time, watermarked
 
@@ -97,16 +95,6 @@ def start_bounded_dedup(
 
     The horizon runs on arrival time. On the senders' clocks, events that are late or undated would be lost.
     """
-    recent = watermarked(_thin_out_copies(bronze.where(has("event_id"))), "ingested_at", horizon)
+    recent = watermarked(thin_out_copies(bronze.where(has("event_id")), "event_id"), "ingested_at", horizon)
     kept = recent.dropDuplicatesWithinWatermark(["event_id"]).withColumn("ingested_at", real_time("ingested_at"))
     return start_appending(kept, table, options, CLEANING_INTERVAL)
-
-
-def _thin_out_copies(events: DataFrame) -> DataFrame:
-    """Keep one row per id and Arrow batch. Spark's own operator would shuffle a flood of copies to one task."""
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
-
-    return events.mapInArrow(first_copies, events.schema)
