@@ -16,7 +16,7 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             if Path(dataset_path(data_dir, name)).exists():
-                connection.execute(f"CREATE TABLE {name} AS FROM '{dataset_path(data_dir, name)}'")
+                connection.execute(f"CREATE VIEW {name} AS FROM '{dataset_path(data_dir, name)}'")
         return pa.table(connection.sql(sql))
 
 

@@ -1,5 +1,6 @@
 """Reading times, payloads and feed lines. All corrupted input here is made up for the tests."""
 
+import json
 import math
 from datetime import UTC, date, datetime
 
@@ -91,6 +92,28 @@ def test_payload_fields(spark):
     assert {row["payload"]: (row["event_id"], row["price"], row["quantity"]) for row in records(parsed)} == expected
 
 
+def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
+    whole = b'{"user_id": "u\\"\\u00e9", "category": [1, {"a": null}], "price": -1.5e1, "x": ["y"], "event_id": "e"}'
+    places = range(len(whole) + 1)
+    damaged = {whole[:i] for i in places} | {whole[i:] for i in places} | {whole[:i] + whole[i + 1 :] for i in places}
+    for stray in b'"\\,:]}\n':
+        damaged |= {whole[:i] + bytes([stray]) + whole[i + replaced :] for i in places for replaced in (0, 1)}
+
+    def is_object(payload: bytes) -> bool:
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    topic, objects = topic_of(spark, damaged), set(filter(is_object, damaged))
+    parsed = messages.with_fields(topic).where("coalesce(event_id, user_id) IS NOT NULL")
+    assert {row["payload"] for row in records(parsed)} == objects
+    rejected = messages.dead_letters(topic).where("reason <> 'missing_id'")
+    assert {row["payload"] for row in records(rejected)} == damaged - objects
+    members = sum(row["messages"] for row in records(messages.schema_drift(topic)))
+    assert members == sum(len(json.loads(payload)) for payload in objects)
+
+
 def test_dead_letter_reasons(spark):
     expected = {
         None: "empty",

@@ -67,12 +67,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert untouched and untouched < set(table.read().inputFiles())
 
 
-def test_a_managed_table_is_never_dropped_to_replace_it(spark, warehouse):
+def test_a_table_made_elsewhere_is_neither_dropped_nor_given_rows_it_would_not_read(spark, warehouse):
     warehouse.table("other").replace(pairs(spark))
     table = warehouse.table("managed")
     pairs(spark, (1, "a")).write.saveAsTable(table.name)
     with pytest.raises(ValueError, match="not an external table"):
         table.replace(pairs(spark))
+    with pytest.raises(ValueError, match="recursiveFileLookup"):
+        table.append_once(pairs(spark, (2, "b")), "commit")
     assert tuples(table.read()) == [(1, "a")]
 
 

@@ -3,6 +3,9 @@
 ``from_json`` stops after the first value and would accept ``{"a": 1} junk``. So each payload is parsed as the
 first element of an array whose second element is an end marker: the parser only arrives at the marker if the
 payload was exactly one well-formed value. That validates and extracts in a single pass.
+
+The exception is a fault inside a field, after which Spark carries on with the next one. That is wanted for a
+mistyped value but not for broken syntax, so the few payloads with such a fault are parsed once more, as a whole.
 """
 
 from pyspark.sql import Column
@@ -11,13 +14,21 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringT
 
 _END = "__end_of_payload__"
 _END_JSON = f'{{"{_END}":true}}'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _parse_with_marker(text: Column, element: DataType) -> Column:
-    marked = F.concat(F.lit("["), text, F.lit(f",{_END_JSON}]"))
-    return F.from_json(marked, ArrayType(element), _STANDARD_JSON)
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit('{"elements":['), text, F.lit(f",{_END_JSON}]}}"))
+
+
+def _parse(marked: Column, element: DataType) -> Column:
+    """The ``elements``, and the text itself in ``faulty`` if anything in it could not be read."""
+    return F.from_json(marked, StructType().add("elements", ArrayType(element)).add("faulty", "string"), _OPTIONS)
+
+
+def _is_well_formed(marked: Column) -> Column:
+    return F.get(_parse(marked, StringType())["elements"], 1).eqNullSafe(_END_JSON)
 
 
 def decode(payload: Column) -> Column:
@@ -27,7 +38,7 @@ def decode(payload: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value of any type."""
-    return F.get(_parse_with_marker(text, StringType()), 1).eqNullSafe(_END_JSON)
+    return _is_well_formed(_marked(text))
 
 
 def parse_fields(text: Column, fields: StructType) -> Column:
@@ -35,7 +46,7 @@ def parse_fields(text: Column, fields: StructType) -> Column:
 
     A mistyped number is null and leaves the other fields alone; a text field takes any value as compact JSON.
     """
-    return _parse_with_marker(text, StructType([*fields, StructField(_END, BooleanType())]))
+    return _parse(_marked(text), StructType([*fields, StructField(_END, BooleanType())]))
 
 
 def parse_members(text: Column) -> Column:
@@ -44,12 +55,14 @@ def parse_members(text: Column) -> Column:
     Every string gets a leading ``s`` before parsing, so that ``"7"`` can still be told from ``7`` afterwards.
     Read the map's entries with :func:`member_name` and :func:`member_type`.
     """
-    return _parse_with_marker(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), MapType(StringType(), StringType()))
+    return _parse(_marked(F.regexp_replace(text, _STRING_LITERAL, '"s$1"')), MapType(StringType(), StringType()))
 
 
 def sole_object(parsed: Column) -> Column:
     """The parsed object, or null if the text was anything but one well-formed JSON object."""
-    return F.when(F.get(parsed, 1)[_END].isNotNull(), F.get(parsed, 0))
+    elements, faulty = parsed["elements"], parsed["faulty"]
+    intact = F.get(elements, 1)[_END].isNotNull() & (faulty.isNull() | _is_well_formed(faulty))
+    return F.when(intact, F.get(elements, 0))
 
 
 def last_of_each_name(members: Column) -> Column:

@@ -8,6 +8,7 @@ from tillhouse.functions import payloads
 from tillhouse.functions.money import finite
 from tillhouse.operators.sequences import neighbours
 from tillhouse.schemas import EVENT, EVENT_FIELDS
+from tillhouse.sources.scratch import materialize
 
 POSITION = ("partition_id", "msg_offset")
 
@@ -20,8 +21,8 @@ def _with_barrier(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def with_fields(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
     """Add the ``fields`` of each message's JSON payload, uncleaned; all are null unless it is a JSON object."""
     parsed = _with_barrier(messages, "parsed", payloads.parse_fields(payloads.decode(F.col("payload")), fields))
-    content = payloads.sole_object(F.col("parsed"))
-    return parsed.select(*messages.columns, *(content[name].alias(name) for name in fields.names))
+    checked = _with_barrier(parsed, "content", payloads.sole_object(F.col("parsed")))
+    return checked.select(*messages.columns, *(F.col("content")[name].alias(name) for name in fields.names))
 
 
 def to_bronze(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
@@ -74,16 +75,32 @@ def _is_declared(declared: StructType) -> Column:
     return name.isin(declared.names) & ((json_type == "null") | (json_type == declared_type))
 
 
-def offset_gaps(messages: DataFrame, block_size: int = 4096) -> DataFrame:
-    """The ranges of offsets that are missing between the messages of each partition."""
-    block = F.expr(f"msg_offset div {block_size}")
-    pairs = neighbours(messages, ["partition_id"], ["msg_offset", "broker_time"], block)
-    low, high = F.col("before.msg_offset"), F.col("after.msg_offset")
+def offset_gaps(messages: DataFrame, block_size: int = 1024) -> DataFrame:
+    """The ranges of offsets that are missing between the messages of each partition.
+
+    Offsets are first counted per block. A block without a hole stands in for its messages as a single run, so
+    only the messages of the other blocks have to be sorted. As in a topic, no offset may occur twice.
+    """
+    block, offset, time = ["partition_id", "block"], F.col("msg_offset"), F.col("broker_time")
+    run = ["first", "last", "first_time", "last_time"]
+    placed = messages.select("partition_id", F.expr(f"msg_offset div {block_size}").alias("block"), offset, time)
+    blocks = materialize(
+        placed.groupBy(*block)
+        .agg(F.min(offset), F.max(offset), F.min_by(time, offset), F.max_by(time, offset), F.count("*"))
+        .toDF(*block, *run, "messages")
+    )
+    is_whole = F.col("messages") == F.col("last") - F.col("first") + 1
+    holed = materialize(blocks.where(~is_whole).select(*block))
+    singles = placed.join(holed, block, "left_semi").select(*block, offset, offset, time, time)
+    runs = blocks.where(is_whole).drop("messages").union(singles)
+
+    low, high = F.col("before.last"), F.col("after.first")
+    pairs = neighbours(runs, ["partition_id"], run, segment=F.expr(f"block div {block_size}"))
     return pairs.where(high - 1 > low).select(
         "partition_id",
         (low + 1).alias("first_missing"),
         (high - 1).alias("last_missing"),
         (high - 1 - low).alias("missing_count"),
-        F.col("before.broker_time").alias("time_before"),
-        F.col("after.broker_time").alias("time_after"),
+        F.col("before.last_time").alias("time_before"),
+        F.col("after.first_time").alias("time_after"),
     )

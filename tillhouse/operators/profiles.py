@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.events import has
-from tillhouse.functions.times import MINUTE, parse_iso, seconds_between, time_slot, utc_date
+from tillhouse.functions.times import DAY, MINUTE, parse_iso, seconds_between, time_slot, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_group, top
 from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
@@ -37,7 +37,9 @@ def freshness(bronze: DataFrame) -> DataFrame:
 
 def type_distribution(bronze: DataFrame, day: date) -> DataFrame:
     """Rows per event type on one UTC event day."""
-    on_day = bronze.where(utc_date(parse_iso("event_timestamp")) == F.lit(day))
+    # No offset moves a time by more than a day, and a range on the raw text lets the scan skip row groups.
+    written_nearby = F.col("event_timestamp").between(str(day - DAY), str(day + 2 * DAY))
+    on_day = bronze.where(written_nearby & (utc_date(parse_iso("event_timestamp")) == F.lit(day)))
     return on_day.groupBy("event_type").agg(F.count("*").alias("row_count"))
 
 

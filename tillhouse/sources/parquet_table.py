@@ -21,13 +21,15 @@ class _Layout(NamedTuple):
     path: str
     partition_by: str | None
     external: bool
+    reads_subfolders: bool
 
 
 class ParquetTable(Table):
     """An external table that alternates between two subfolders of ``folder``.
 
     A replacement is written to the folder that is not in use and the catalog is pointed at it afterwards, so
-    readers never meet a half-written table and storage stays bounded at two copies.
+    readers never meet half-written files and storage stays bounded at two copies. A table that is partitioned or
+    changes its columns has to be entered into the catalog anew, and is briefly missing from it.
     """
 
     format = "parquet"
@@ -72,8 +74,8 @@ class ParquetTable(Table):
 
     def append_once(self, rows: DataFrame, commit: str) -> bool:
         live = self._layout()
-        if live.partition_by:
-            raise ValueError(f"{self.name} is partitioned, so a batch can't be added to it in one step")
+        if not live.reads_subfolders:
+            raise ValueError(f"{self.name} must be unpartitioned, with recursiveFileLookup, to take whole batches")
         return write_once(Location(self.spark, live.path), commit, rows.write.parquet)
 
     def read_commit(self, commit: str) -> DataFrame:
@@ -97,9 +99,11 @@ class ParquetTable(Table):
         self._require()
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
         partition_by, *further = entry.get("partition_columns") or [None]
-        if further:
-            raise ValueError(f"{self.name} has several partition columns; only one is supported for writing")
-        return _Layout(entry.get("location", ""), partition_by, entry["type"] == "EXTERNAL")
+        if further or entry.get("provider", "").lower() != self.format:
+            raise ValueError(f"{self.name} must be a Parquet table with at most one partition column to be written")
+        options = {key.lower(): value for key, value in entry.get("storage_properties", {}).items()}
+        reads_subfolders = options.get("recursivefilelookup") == "true"
+        return _Layout(entry["location"], partition_by, entry["type"] == "EXTERNAL", reads_subfolders)
 
     def _partitioned_layout(self) -> _Layout:
         live = self._layout()
