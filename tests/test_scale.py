@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql, tuples
 from tillhouse.functions.times import MINUTE, WEEK
-from tillhouse.operators import baskets, graphs, journeys, products
+from tillhouse.operators import baskets, graphs, journeys, messages, products
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.queries import gold, sessions, silver
@@ -120,6 +120,11 @@ def test_gold_filters_and_prunes_at_the_scan_and_never_sorts_everything(spark, a
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_filter_on_a_payload_field_does_not_parse_again(spark, awkward_dir, plan_of):
+    events = messages.to_bronze(load(spark, awkward_dir, "topic_messages")).where("event_id IS NOT NULL")
+    assert plan_of(events).count('{"elements":[') == 1
+
+
 def test_copies_of_an_event_are_dropped_before_the_only_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(silver.silver_valid_prices(spark, awkward_dir))
     assert "row_number(), 1, Partial" in plan

@@ -13,16 +13,15 @@ from tillhouse.sources.scratch import materialize
 POSITION = ("partition_id", "msg_offset")
 
 
-def _with_barrier(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that Spark won't copy it into each filter and field access."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_fields(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
     """Add the ``fields`` of each message's JSON payload, uncleaned; all are null unless it is a JSON object."""
-    parsed = _with_barrier(messages, "parsed", payloads.parse_fields(payloads.decode(F.col("payload")), fields))
-    checked = _with_barrier(parsed, "content", payloads.sole_object(F.col("parsed")))
-    return checked.select(*messages.columns, *(F.col("content")[name].alias(name) for name in fields.names))
+    # The fields are unpacked by a generator, which keeps Spark from copying the parse into later filters.
+    return (
+        messages.withColumn("_parsed", payloads.parse_fields(payloads.decode(F.col("payload")), fields))
+        .select(*messages.columns, payloads.sole_object(F.col("_parsed")).alias("_content"))
+        .select("*", F.inline(F.array("_content")))
+        .select(*messages.columns, *fields.names)
+    )
 
 
 def to_bronze(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
@@ -55,7 +54,7 @@ def schema_drift(messages: DataFrame, declared: StructType = EVENT) -> DataFrame
     """How often and when each top-level field occurs with each JSON type, and whether ``declared`` expects it."""
     members, member = F.map_entries(payloads.sole_object(F.col("parsed"))), F.col("member")
     return (
-        _with_barrier(messages, "parsed", payloads.parse_members(payloads.decode(F.col("payload"))))
+        messages.withColumn("parsed", payloads.parse_members(payloads.decode(F.col("payload"))))
         .select("broker_time", members.alias("members"))
         .select("broker_time", F.explode(payloads.last_of_each_name(F.col("members"))).alias("member"))
         .groupBy(payloads.member_name(member).alias("field_name"), payloads.member_type(member).alias("json_type"))
