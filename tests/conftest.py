@@ -12,8 +12,6 @@ from tillhouse.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         # A zone with a half-hour offset and a clock change in March: no result may depend on it.

@@ -6,7 +6,7 @@ from tillhouse.operators import dashboard
 from tillhouse.operators.silver import clean
 from tillhouse.plans.gold import CATEGORY_SALES, TOP_PRODUCTS, USER_STATS, GoldTable
 from tillhouse.queries.gold import GOLD_TOP_PRODUCTS_SQL, GOLD_TOP_USERS_SQL
-from tillhouse.queries.sql_parts import CLEANED, FEED, PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.queries.sql_parts import CLEANED, FEED, PRICE_IS_NAN, PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.session import run_together
 from tillhouse.sources.datasets import load
 from tillhouse.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def purchase_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_FEED_EXPORT_SQL = f"""
 WITH {CLEANED}
 SELECT event_timestamp::TIMESTAMP::TEXT AS event_timestamp, nullif(category, '') AS category,
-       CASE WHEN NOT isnan(price) THEN price END AS price, nullif(user_id, '') AS user_id
+       CASE WHEN NOT {PRICE_IS_NAN} THEN price END AS price, nullif(user_id, '') AS user_id
 FROM cleaned WHERE event_type = 'purchase'"""
 
 

@@ -11,13 +11,13 @@ from tillhouse.operators import quality
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import refresh
 from tillhouse.queries.inputs import draining
-from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, EVENT_TIME, IS_VALID, PURCHASES, REVENUE
+from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, EVENT_TIME, IS_VALID, PRICE_IS_NAN, PURCHASES, REVENUE
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.quality import start_quality_monitor
 
-_CHECKS = """
+_CHECKS = f"""
 rules(rule_name, field_name) AS (
     VALUES ('event_id_not_null', 'event_id'), ('event_timestamp_not_null', 'event_timestamp'),
            ('event_type_in_set', 'event_type'), ('price_min_zero', 'price')
@@ -26,7 +26,7 @@ rules(rule_name, field_name) AS (
         if(event_id IS NULL, 'event_id_not_null', NULL),
         if(event_timestamp IS NULL, 'event_timestamp_not_null', NULL),
         if(event_type NOT IN ('view_item', 'add_to_cart', 'purchase'), 'event_type_in_set', NULL),
-        if(price < 0 OR isnan(price), 'price_min_zero', NULL)
+        if(price < 0 OR {PRICE_IS_NAN}, 'price_min_zero', NULL)
     ], lambda name: name IS NOT NULL) AS failed_rules
     FROM silver_events
 )"""

@@ -11,7 +11,7 @@ from tillhouse.functions.times import DAY, time_slot
 from tillhouse.operators.silver import clean, with_price_from
 from tillhouse.plans import silver
 from tillhouse.queries.inputs import draining
-from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, DETAILS, EVENT_TIME, FIELDS
+from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, DETAILS, EVENT_TIME, FIELDS, PRICE_IS_NAN
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.replay import Replay
@@ -41,7 +41,7 @@ def silver_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_price_from(clean(load(spark, data_dir, "bronze_events")))
 
 
-SILVER_VALID_PRICES_SQL = f"WITH {CLEANED} FROM cleaned WHERE price >= 0 AND NOT isnan(price)"
+SILVER_VALID_PRICES_SQL = f"WITH {CLEANED} FROM cleaned WHERE price >= 0 AND NOT {PRICE_IS_NAN}"
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 4, 14)) -> DataFrame:

@@ -22,8 +22,11 @@ first_arrivals AS (
     SELECT * REPLACE ({EVENT_TIME} AS event_timestamp, coalesce(price, 0) AS price) FROM first_arrivals
 )"""
 
-IS_VALID = """
-event_id IS NOT NULL AND event_timestamp IS NOT NULL AND price >= 0 AND NOT isnan(price)
+# DuckDB decides isnan from Parquet statistics, which leave NaN out, so the value's text is tested instead.
+PRICE_IS_NAN = "(price::TEXT LIKE '%nan')"
+
+IS_VALID = f"""
+event_id IS NOT NULL AND event_timestamp IS NOT NULL AND price >= 0 AND NOT {PRICE_IS_NAN}
 AND coalesce(event_type IN ('view_item', 'add_to_cart', 'purchase'), true)"""
 
 PARSED = """
