@@ -6,7 +6,10 @@ import pytest
 
 from tests.builders import message, raw
 from tillhouse.cli import main
+from tillhouse.schemas import DECLARED_RULE
 from tillhouse.session import temporary_settings
+from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -59,7 +62,7 @@ def test_the_stream_commands_feed_the_dashboard(run, send, capsys):
     assert run("stream-bronze", "--drain", *send(raw("a"), raw("b", price=1224.5))) == 0
     for name in ("silver", "gold", "dedup", "quality", "totals", "users", "trending", "sessions", "conversions"):
         assert run(f"stream-{name}", "--drain", "--state-partitions", 1) == 0
-    assert run("show-dashboard") == 0
+    assert run("audit-sales") == run("show-dashboard") == 0
     assert "$1,234.50" in capsys.readouterr().out
 
 
@@ -69,6 +72,22 @@ def test_maintenance_commands_fail_for_damaged_tables_and_catalogs_without_proce
     assert "skipped" in capsys.readouterr().out
 
 
+def test_a_partitioned_folder_is_compacted(run, spark, tmp_path):
+    spark.range(40, numPartitions=4).selectExpr("id", "id % 2 AS a", "id div 20 AS b").write.parquet(
+        str(tmp_path / "small"), partitionBy=["a", "b"]
+    )
+    assert run("compact", tmp_path / "small", tmp_path / "large", "--partition-by", "a", "b") == 0
+    assert len(list((tmp_path / "large").glob("a=*/b=*/*.parquet"))) == 4
+
+
+def test_declared_rules_can_stand_in_for_the_standard_ones(run, send, spark, tmp_path):
+    rules = Warehouse(spark, tmp_path / "rules", "declared").table("rules")
+    assert run("stream-bronze", "--drain", *send(raw(price=-1.0))) == run("rebuild-silver") == 0
+    for minimum, exit_code in [(-5.0, 0), (0.0, 1)]:
+        rules.replace(literal_rows(spark, [(1, "refunds", "price", "between", None, minimum, None)], DECLARED_RULE))
+        assert run("check-silver", "--rules", rules.name) == exit_code
+
+
 def test_a_query_can_be_written_to_a_folder(run, spark, awkward_dir, tmp_path):
     assert run("query", "gold_top_users", awkward_dir, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20

@@ -115,6 +115,12 @@ def test_a_window_is_published_once_and_later_purchases_for_it_are_dropped(silve
     assert rows_in_state(query) == 2
 
 
+def test_a_new_checkpoint_is_refused_for_a_table_with_published_windows(silver, table, options, tmp_path):
+    run_per_batch(lambda: gold.start_window_sales(silver.stream, table, options), silver, [event(), event(day=2)])
+    with pytest.raises(ValueError, match="new table"):
+        gold.start_window_sales(silver.stream, table, replace(options, checkpoint=str(tmp_path / "new")))
+
+
 def test_the_chain_runs_continuously_and_resumes_by_draining(topic, warehouse, options):
     queries = start_chain(topic.stream, warehouse, replace(options, drain=False, interval=timedelta(seconds=0.2)))
     try:

@@ -13,6 +13,7 @@ from tillhouse.queries.index import all_queries
 from tillhouse.sources.csv_files import PurchaseFeed
 from tillhouse.sources.tables import read_first
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.chain import WINDOW_SALES_TABLE
 
 command = Commands()
 
@@ -47,6 +48,13 @@ def preview_sales(warehouse: Warehouse, args: Namespace) -> None:
     show(gold.newest_windows(warehouse.silver.read()), args)
 
 
+@command(ROWS)
+def audit_sales(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the windows of gold_window_sales that lack purchases which came too late, the costliest first."""
+    missed = gold.window_shortfall(warehouse.table(WINDOW_SALES_TABLE).read(), warehouse.silver.read())
+    show(missed.orderBy("missed_revenue", ascending=False), args)
+
+
 @command(option("--feed", "CSV file or folder to read instead of the warehouse's feed"), ROWS)
 def show_dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show the dashboard's live and batch panels."""

@@ -87,6 +87,25 @@ def window_sales(events: DataFrame, width: timedelta = SALES_WINDOW, exact: bool
     )
 
 
+def window_shortfall(published: DataFrame, events: DataFrame, width: timedelta = SALES_WINDOW) -> DataFrame:
+    """The windows in which the sales stream ``published`` fewer purchases than ``events`` hold, and by how much.
+
+    Windows after the last published one may still be open and are left out.
+    """
+    keys = ["window_start", "window_end", "category"]
+    due = window_sales(events, width).where(F.col("window_end") <= published.select(F.max("window_end")).scalar())
+    return (
+        due.select(*keys, "total_transactions", "total_revenue")
+        .union(published.select(*keys, -F.col("total_transactions"), -F.col("total_revenue")))
+        .groupBy(*keys)
+        .agg(
+            F.sum("total_transactions").alias("missed_transactions"),
+            money_sum("total_revenue").alias("missed_revenue"),
+        )
+        .where(F.col("missed_transactions") != 0)
+    )
+
+
 def newest_windows(events: DataFrame, width: timedelta = SALES_WINDOW, places: int = 20) -> DataFrame:
     """The latest windows' sales, the best category of each window first."""
     sales = window_sales(events, width).drop("window_end", "unique_buyers")

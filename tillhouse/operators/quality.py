@@ -57,9 +57,7 @@ def rule_report(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES, by: Seque
     def outcome(rule: Rule) -> Column:
         broken = rule.broken(rows.schema)
         unexpected = F.lit(None).cast("long") if broken is None else F.count_if(broken)
-        return F.struct(
-            F.lit(rule.name).alias("rule_name"), F.lit(rule.field).alias("field_name"), unexpected.alias("broken")
-        )
+        return F.struct(F.lit(rule.name), F.lit(rule.field), unexpected)
 
     outcomes = F.array(*map(outcome, rules)).cast(
         "array<struct<rule_name: string, field_name: string, unexpected_count: bigint>>"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date, week_start
+from tillhouse.operators.gold import window_shortfall
 from tillhouse.queries.inputs import draining
 from tillhouse.queries.sql_parts import EVENT_TIME, FEED, PARSED, PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load, load_stream
@@ -78,6 +79,21 @@ WITH arrivals AS (
 SELECT * EXCLUDE (unique_buyers) FROM ({_CLOSED_WINDOWS})"""
 
 
+def gold_stream_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases and revenue that each window of the weekly replay lacks because they came too late."""
+    return window_shortfall(gold_stream_late_restart(spark, data_dir), load(spark, data_dir, "silver_events"))
+
+
+GOLD_STREAM_SHORTFALL_SQL = f"""
+WITH published AS ({GOLD_STREAM_LATE_RESTART_SQL}), due AS ({EXACT_WINDOW_SALES_SQL})
+SELECT due.window_start, due.window_end, due.category,
+       due.total_transactions - coalesce(published.total_transactions, 0) AS missed_transactions,
+       due.total_revenue - coalesce(published.total_revenue, 0) AS missed_revenue
+FROM due LEFT JOIN published
+  ON published.window_start = due.window_start AND published.category IS NOT DISTINCT FROM due.category
+WHERE missed_transactions <> 0 AND due.window_end <= (SELECT max(window_end) FROM published)"""
+
+
 def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals, overall and per category, kept current from the feed as a stream."""
     return _drain(spark, data_dir, "purchase_feed", gold.start_live_totals, "live_totals")

@@ -69,7 +69,14 @@ class MicroBatch:
 def start_appending(
     rows: DataFrame, table: Table, options: StreamOptions, interval: timedelta = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append ``rows`` to ``table`` through the format's own exactly-once sink, creating the table if needed."""
+    """Append ``rows`` to ``table`` through the format's own exactly-once sink, creating the table if needed.
+
+    A new checkpoint is refused for a table that has rows. The sink would either skip the new batches, whose
+    numbers it has seen before, or publish everything a second time.
+    """
+    resumes = Location(rows.sparkSession, options.checkpoint).names("*")
+    if not resumes and table.exists() and not table.read().isEmpty():
+        raise ValueError(f"{table.name} has rows but {options.checkpoint} is new; give the stream a new table too")
     table.create(rows.schema)
     with temporary_settings(rows.sparkSession, _settings(rows.sparkSession, options)):
         return _writer(rows, options, interval).format(table.format).outputMode("append").toTable(table.name)
