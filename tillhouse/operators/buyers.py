@@ -22,7 +22,8 @@ _SKETCH_BITS = 14
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For the first-time buyers of each week, how many buy in each later week, and for how much."""
-    cohort = Window.partitionBy("cohort_week")
+    # Every member buys in the cohort's own week, so no later week has more buyers.
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_week"))
     return (
         purchases(events, "user_id", "event_timestamp")
         .groupBy("user_id", week_start(utc_date("event_timestamp")).alias("week"))
@@ -30,7 +31,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
         .agg(F.count("*").alias("buyers"), money_sum("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("buyers").over(cohort))
+        .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("buyers") / F.col("cohort_size"))
         .select("cohort_week", "week_no", "cohort_size", "buyers", "retention", "revenue")
     )

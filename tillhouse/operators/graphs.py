@@ -108,9 +108,11 @@ def _extend_chains(state: DataFrame, stride: int) -> DataFrame:
         last_stop = F.coalesce(*reversed(stops[:hop]))
         walked = walked.join(links.toDF("_from", stops[hop]), last_stop == F.col("_from"), "left").drop("_from")
     depth = F.col("depth") + F.col("hops").cast("long") * stride
+    # From a reached node every stop within reach counts; a link keeps only its farthest stop.
+    kept = F.when(has("source"), F.col("hops") == _HOPS_PER_ITERATION).otherwise(depth < F.col("reach"))
     return (
         walked.select("source", "depth", "reach", F.posexplode(F.array(*stops)).alias("hops", "target"))
-        .where(has("target") & F.coalesce(depth < F.col("reach"), F.col("hops") == _HOPS_PER_ITERATION))
+        .where(has("target") & kept)
         .select("target", depth.alias("depth"), "reach", "source")
     )
 
