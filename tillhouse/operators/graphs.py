@@ -1,5 +1,6 @@
 """Graph algorithms as repeated joins. Iterations are stored in the shared folder, so lineage stays short."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -22,17 +23,19 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
 
     Every iteration contracts the graph: tasks find the components within chunks of edges, each node takes the
     best representative that any chunk offers it, and the edges between different representatives remain. The
-    priorities are hashed afresh each time, so even a long chain shrinks by a constant factor per iteration.
+    priorities are hashed afresh each time, so even a long chain shrinks by a constant factor per iteration, until
+    what remains fits in one chunk.
     """
     labels = None
     edges = materialize(_undirected(edges))
     for seed in count():
-        offers = _representatives_by_chunk(edges, seed, chunk_edges)
+        chunks = max(math.ceil(edges.count() / chunk_edges), 1)
+        offers = _representatives_by_chunk(edges.coalesce(chunks), seed, chunk_edges)
         step = materialize(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component")))
         labels = step if labels is None else materialize(_relabel(labels, "component", step))
-        edges = materialize(_undirected(_relabel(_relabel(edges, "source", step), "target", step)))
-        if edges.isEmpty():
+        if chunks == 1:
             return labels
+        edges = materialize(_undirected(_relabel(_relabel(edges, "source", step), "target", step)))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -21,3 +21,11 @@ def lookup(
     if where is not None:
         conditions.append(where)
     return rows.join(summary.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def broadcast_if_small(side: DataFrame, entries: int, max_entries: int = 2_000_000) -> DataFrame:
+    """``side`` marked for broadcast if its counted ``entries`` allow, and else left to a shuffled join.
+
+    An entry is a row or array element of a few numbers or a short key, so the count bounds the broadcast's size.
+    """
+    return F.broadcast(side) if entries <= max_entries else side

@@ -53,6 +53,13 @@ class Location:
     def remove(self) -> None:
         self._system.delete(self._handle, True)
 
+    def read_text(self) -> str:
+        stream = self._system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._handle, True)
         try:

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import temporary_settings
 from tillhouse.sources.files import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Everything that this process puts in the shared folder goes into one subfolder of its own.
 _OWN_FOLDER = f"tillhouse-{uuid.uuid4().hex}"
 
@@ -67,6 +69,20 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         Location(spark, path).remove()
 
 
+@contextmanager
+def stored_steps(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` for the steps of one computation, which are removed at the block's end.
+
+    A stored step no longer needs its shuffle files, so within the block they are given back as each write ends.
+    """
+    folder = Location(spark, new_folder(spark, "steps"))
+    try:
+        with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield lambda rows: _write_and_read(rows, (folder / uuid.uuid4().hex).path, spark)
+    finally:
+        folder.remove()
+
+
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
