@@ -53,6 +53,23 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered.take(positions, mode="clip") == wanted, positions, -1)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in ascending order, and the position among them of each given one.
+
+    Sorting is far faster than ranking, so each hash lends its last bits to its own index and the two are sorted as
+    one. The few hashes that this leaves out of order are put right afterwards.
+    """
+    index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64)) & index_mask).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[ordered.argsort(kind="stable")]
+        ordered = hashes.take(order)
+    bounds, positions = runs(ordered), np.empty_like(order)
+    positions[order] = Ragged(ordered, bounds).owners()
+    return ordered[bounds[:-1]], positions
+
+
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence of items into slices. Without its last item, a slice's ``sizes`` add up to under ``limit``."""
     for start, end in pairwise(runs(offsets_of(sizes)[:-1] // limit).tolist()):

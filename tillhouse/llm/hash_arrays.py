@@ -2,10 +2,12 @@
 
 A hash's first bits choose its shard. The shard's array has one 64-bit entry for it: the hash's other bits, of which
 the last few give way to the position of its counts among the shard's distinct rows of counts. So a hash takes eight
-bytes however many counts it has, and all tasks of a machine share one copy in the page cache.
+bytes however many counts it has, and all tasks of a machine share one copy in the page cache. As hashes are
+spread evenly, a small directory leads a lookup straight to the few entries that it has to search.
 """
 
 import hashlib
+import math
 import os
 import uuid
 from collections.abc import Callable
@@ -19,10 +21,11 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import runs, salts
+from tillhouse.llm.arrays import distinct_hashes, offsets_of, runs, salts
 from tillhouse.llm.documents import Columns, map_texts
 
-_PIECE_BYTES = 1 << 22
+_PIECE_BYTES = 1 << 21
+_ENTRIES_PER_SLOT = 8
 
 
 @dataclass(frozen=True)
@@ -44,20 +47,21 @@ class Reader:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """One row of counts per hash; zeros for one that was never counted."""
-        distinct, positions = np.unique(hashes, return_inverse=True)
+        distinct, positions = distinct_hashes(hashes)
         counts = np.zeros((len(distinct), self.arrays.width))
         for shard, piece in _by_shard(distinct, self.arrays.shard_bits):
             if shard in self.shards:
-                entries, rows = self._shard(shard)
+                entries, directory, rows = self._shard(shard)
                 wanted = _without_row(distinct[piece], self.arrays.shard_bits, len(rows))
-                row = entries.take(entries.searchsorted(wanted), mode="clip") - wanted
+                row = _first_from(entries, directory, wanted) - wanted
                 counts[piece] = rows.take(np.minimum(row, len(rows) - 1).view(np.int64), axis=0)
         return counts.take(positions, axis=0)
 
     def _shard(self, shard: int) -> list[np.ndarray]:
         if self.shards[shard] is None:
-            entries, rows = (mappable(uri) for uri in _files(self.arrays.folder, shard))
-            self.shards[shard] = [np.asarray(np.load(entries, mmap_mode="r")), np.load(rows)]
+            mapped = np.asarray(np.memmap(mappable(_file(self.arrays.folder, shard)), np.uint64, "r"))
+            _, entries, rows, directory = np.split(mapped, np.cumsum([2, *mapped[:2].tolist()]))
+            self.shards[shard] = [entries, directory.view(np.int32), rows.view(float).reshape(-1, self.arrays.width)]
         return self.shards[shard]
 
 
@@ -117,12 +121,13 @@ def mappable(uri: str) -> str:
     return copy
 
 
-def _files(folder: str, shard: int) -> list[str]:
-    return [f"{folder}/{shard:05d}-{part}.npy" for part in ("entries", "counts")]
+def _file(folder: str, shard: int) -> str:
+    """A shard's file: the lengths of its entries and its counts, then the entries, the counts and the directory."""
+    return f"{folder}/{shard:05d}.bin"
 
 
 def _sum_by_hash(hashes: np.ndarray, amounts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, positions = np.unique(hashes, return_inverse=True)
+    distinct, positions = distinct_hashes(hashes)
     return distinct, np.column_stack([np.bincount(positions, amount, len(distinct)) for amount in amounts])
 
 
@@ -135,19 +140,36 @@ def _without_row(hashes: np.ndarray, shard_bits: int, rows: int) -> np.ndarray:
     return hashes << shard_bits >> rows.bit_length() << rows.bit_length()
 
 
+def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
+    return ((keys >> 32) * slots >> 32).view(np.int64)
+
+
+def _first_from(entries: np.ndarray, directory: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first entry that is not below each of ``wanted``, or else the last one."""
+    positions = directory.take(_slot(wanted, len(directory))).astype(np.int64)
+    for step in (8, 4, 2, 1):
+        positions += step * (entries.take(positions + (step - 1), mode="clip") < wanted)
+    found = entries.take(positions, mode="clip")
+    farther = np.flatnonzero(found < wanted)
+    found[farther] = entries.take(entries.searchsorted(wanted[farther]), mode="clip")
+    return found
+
+
 def _write_shard(folder: str, shard: int, shard_bits: int, hashes: np.ndarray, counts: np.ndarray) -> None:
     """Write under a pending name and rename. A retried task writes the same content, so either attempt may win."""
     signatures = counts.astype(np.uint64) @ salts(counts.shape[1], seed=4)
-    distinct = np.unique(signatures)
-    positions = distinct.searchsorted(signatures)
+    distinct, positions = distinct_hashes(signatures)
     # The last row stays zero and answers for absent hashes.
     rows = np.zeros((len(distinct) + 1, counts.shape[1]))
     rows[positions] = counts
     entries = np.sort(_without_row(hashes, shard_bits, len(rows)) | positions.view(np.uint64))
-    for uri, array in zip(_files(folder, shard), (entries, rows)):
-        system, path = file_system(uri)
-        pending = f"{path}.{uuid.uuid4().hex}"
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(pending) as stream:
-            np.save(stream, array)
-        system.move(pending, path)
+    slots = 2 * math.ceil(len(entries) / _ENTRIES_PER_SLOT / 2)
+    directory = np.int32(offsets_of(np.bincount(_slot(entries, slots), minlength=slots))[:-1])
+
+    system, path = file_system(_file(folder, shard))
+    pending = f"{path}.{uuid.uuid4().hex}"
+    system.create_dir(path.rpartition("/")[0])
+    with system.open_output_stream(pending) as stream:
+        for array in (np.uint64([len(entries), rows.size]), entries, rows.ravel(), directory):
+            stream.write(array)
+    system.move(pending, path)

@@ -113,7 +113,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
         return lengths, tokens.sums(seen > 0), base_scores, scores, 10 ** (-scores / lengths)
 
     columns = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return with_measures(docs, score, columns, piece_bytes=1 << 21)
+    return with_measures(docs, score, columns, piece_bytes=1 << 20)
 
 
 def _tokens(texts: list[bytes]) -> Ragged:
