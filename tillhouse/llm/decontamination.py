@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import simhash
 from tillhouse.llm.arrays import Ragged, find, pieces, salts
 from tillhouse.llm.documents import Columns, map_texts, once_per_task
-from tillhouse.llm.words import shingles, terms
+from tillhouse.llm.words import shingles
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import materialize, stored_steps
 
@@ -65,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 def _tokenised_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     def tokenise(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
-        words = terms(texts)
+        words = simhash.weighted_terms(texts)
         return rows["item_id"], words.to_arrow(), shingles(words, shingle_words).distinct().to_arrow()
 
     columns = f"item_id {dict(benchmark.dtypes)['item_id']}, words array<long>, shingles array<long>"
@@ -87,7 +87,7 @@ def _searcher(items: pa.Table, rules: MatchRules):
 
     def search(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for text, item, similarity, start in index().matches(terms(texts)) if len(items) else ():
+        for text, item, similarity, start in index().matches(simhash.weighted_terms(texts)) if len(items) else ():
             best[text, item] = max(best.get((text, item), (0.0, 0)), (similarity, -start))
         pairs, facts = np.array(list(best), np.int64).reshape(-1, 2), np.array(list(best.values())).reshape(-1, 2)
         return rows["doc_id"].take(pairs[:, 0]), items["item_id"].take(pairs[:, 1]), facts[:, 0], -np.int32(facts[:, 1])
@@ -117,14 +117,15 @@ class _ItemIndex:
     def matches(self, words: Ragged) -> Iterator[tuple[int, int, float, int]]:
         """The text, item, similarity and first word of the verified candidates."""
         text_shingles = shingles(words, self.rules.shingle_words)
-        for _, owners, firsts, prints in simhash.fingerprints(words, self.sizes, strided=True):
-            for asked, found in self.hamming.neighbours(prints):
-                places = np.unique([owners[asked], self.items[found], firsts[asked] - self.firsts[found]], axis=1)
-                for piece in pieces(self.lengths[places[1]], 1 << 20):
-                    texts, items, starts = places[:, piece]
-                    similarities = self._similarities(text_shingles, texts, items, starts)
-                    columns = texts, items, similarities, np.maximum(starts, 0)
-                    yield from zip(*(column[similarities >= self.rules.threshold].tolist() for column in columns))
+        windows = (columns for _, *columns in simhash.fingerprints(words, self.sizes, strided=True))
+        owners, firsts, prints = map(np.concatenate, zip(*windows))
+        for asked, found in self.hamming.neighbours(prints):
+            places = np.unique([owners[asked], self.items[found], firsts[asked] - self.firsts[found]], axis=1)
+            for piece in pieces(self.lengths[places[1]], 1 << 20):
+                texts, items, starts = places[:, piece]
+                similarities = self._similarities(text_shingles, texts, items, starts)
+                columns = texts, items, similarities, np.maximum(starts, 0)
+                yield from zip(*(column[similarities >= self.rules.threshold].tolist() for column in columns))
 
     def _similarities(self, held: Ragged, texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The share of each item's weight that lies where it would be, give or take a quarter for inserted words."""

@@ -6,12 +6,21 @@ from itertools import combinations
 import numpy as np
 
 from tillhouse.llm.arrays import Ragged, offsets_of, pieces, spans
+from tillhouse.llm.words import fold, split_words
 
-# The window sizes in words. Votes are counted in bytes, which rules out larger ones.
+# The window sizes in words. Longer passages are found by their windows of the largest size.
 WINDOW_SIZES = (1, 2, 4, 8, 16, 32, 64, 128)
 
 _BLOCKS = 3
 _BLOCK_BITS = 21
+_SHORT_WORD_BYTES = 3
+
+
+def weighted_terms(texts: list[bytes]) -> Ragged:
+    """Each text's word hashes, regardless of case and punctuation, with the top bit set for all but short words."""
+    words = split_words([fold(text) for text in texts])
+    is_long = np.uint64(words.ends - words.starts > _SHORT_WORD_BYTES)
+    return Ragged(words.hashes.values >> 1 | is_long << 63, words.hashes.offsets)
 
 
 def stride(size: int) -> int:
@@ -30,21 +39,24 @@ def fingerprints(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each of ``sizes``: the size, and the row, first word and fingerprint of each window of that size.
 
-    A fingerprint's bit is the majority of that bit among the window's word hashes; the first word breaks ties.
+    A fingerprint's bit is the majority of that bit among the window's :func:`weighted_terms`; the first word breaks
+    ties. Long words have three votes and short ones one, or all windows that are full of articles would look alike.
     Each size's votes are the sums of two windows of the size before.
     """
     # Rows are padded to whole strides, so a text's windows don't depend on the texts before it.
     unit = stride(max(sizes))
     padded = np.insert(words.values, np.repeat(words.offsets[1:], -words.counts() % unit), 0)
     origins = offsets_of(words.counts() + -words.counts() % unit)[:-1]
-    votes = bits = np.unpackbits(padded.view(np.uint8)).reshape(-1, 64)
-    step = 1
+    bits = np.unpackbits(padded.view(np.uint8)).view(np.int8).reshape(-1, 64)
+    votes, step = bits * 2 - 1, 1
+    votes *= (padded >> 63).astype(np.int8)[:, None] * 2 + 1
     for size in WINDOW_SIZES[: WINDOW_SIZES.index(max(sizes)) + 1]:
         if size > 1:
             gap, thinning = size // 2 // step, stride(size) // step if strided else 1
-            votes, step = votes[:-gap:thinning] + votes[gap::thinning], step * thinning
+            votes = np.add(votes[:-gap:thinning], votes[gap::thinning], dtype=np.min_scalar_type(-3 * size - 2))
+            step *= thinning
         if size in sizes:
-            packed = np.packbits(votes + bits[::step][: len(votes)] > size // 2).view(np.uint64)
+            packed = np.packbits(votes + bits[::step][: len(votes)] > 0).view(np.uint64)
             counts = np.maximum((words.counts() - size) // step + 1, 0)
             whole, rows = spans(origins // step, counts), np.repeat(np.arange(len(words)), counts)
             yield size, rows, whole * step - origins[rows], packed[whole]
