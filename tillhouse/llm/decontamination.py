@@ -123,14 +123,20 @@ class _ItemIndex:
             places = np.unique([owners[asked], self.items[found], firsts[asked] - self.firsts[found]], axis=1)
             for piece in pieces(self.lengths[places[1]], 1 << 20):
                 texts, items, starts = places[:, piece]
-                similarities = self._similarities(text_shingles, texts, items, starts)
-                columns = texts, items, similarities, np.maximum(starts, 0)
+                similarities, first_words = self._verify(text_shingles, texts, items, starts)
+                columns = texts, items, similarities, first_words
                 yield from zip(*(column[similarities >= self.rules.threshold].tolist() for column in columns))
 
-    def _similarities(self, held: Ragged, texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The share of each item's weight that lies where it would be, give or take a quarter for inserted words."""
+    def _verify(self, held: Ragged, texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """The share of each item's weight that lies around its supposed start, and where its first shingle lies.
+
+        The passage is widened by a quarter on either side, for inserted words.
+        """
         lengths, limits = self.lengths[items], held.counts()[texts]
         begins, ends = np.clip(starts - lengths // 4, 0, limits), np.clip(starts + lengths + lengths // 4, 0, limits)
-        passages = held.cut(held.offsets[texts] + begins, ends - begins).distinct()
+        passages = held.cut(held.offsets[texts] + begins, ends - begins)
         positions = find(self.keys, passages.values ^ self.salts[items][passages.owners()])
-        return passages.sums(np.where(positions >= 0, self.shares[positions], 0)).round(9)
+        shared = Ragged(positions, passages.offsets).keep(positions >= 0)
+        first_hits = np.append(np.flatnonzero(positions >= 0), 0)[shared.offsets[:-1]]
+        shared = shared.distinct()
+        return [shared.sums(self.shares[shared.values]).round(9), begins + first_hits - passages.offsets[:-1]]
