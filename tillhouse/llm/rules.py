@@ -77,7 +77,7 @@ def _boosted_paths(features: Features, labels: np.ndarray, trees: int, depth: in
     random, residuals = np.random.default_rng(0), labels - labels.mean()
     for _ in range(trees):
         rows = random.integers(len(labels), size=min(len(labels), _ROWS_PER_TREE))
-        names = random.choice(list(features), max(len(features) // 2, 1), replace=False).tolist()
+        names = random.choice(list(features), (len(features) + 1) // 2, replace=False).tolist()
         paths = list(_grow({name: features[name][rows] for name in names}, residuals[rows], (), depth))
         for leaf in set(paths) - {path[:-1] for path in paths}:
             inside = _holds(leaf, features)
