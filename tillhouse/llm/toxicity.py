@@ -63,11 +63,12 @@ def fit_toxicity(
         counts = store(_term_counts(sample).withColumn("evidence", _evidence(rows, positives)))
         telling = counts.where(F.col("evidence") > _TELLING_EVIDENCE).orderBy(F.desc("evidence"), "term")
         common = counts.orderBy(F.desc("documents"), "term")
-        chosen = telling.limit(telling_terms).union(common.limit(common_terms))
-        vocabulary = np.unique(chosen.toArrow()["term"].to_numpy().view(np.uint64))
+        chosen = telling.limit(telling_terms).union(common.limit(common_terms)).toArrow()
+        vocabulary, firsts = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
         examples = _presence_bits(sample, vocabulary).toArrow().sort_by("doc_id")
     bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8).reshape(rows, (len(vocabulary) + 7) // 8)
-    return _descend(vocabulary, bits, examples["label"].to_numpy(), rank, steps)
+    fitted = _descend(bits, examples["label"].to_numpy(), chosen.take(firsts), rank, steps)
+    return FactorizationMachine(vocabulary, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
@@ -122,18 +123,25 @@ def _presence_bits(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return map_texts(sample, encode, "doc_id long, label int, bits binary")
 
 
-def _descend(vocabulary: np.ndarray, bits: np.ndarray, labels: np.ndarray, rank: int, steps: int):
-    """Proximal AdaGrad on the logistic loss. A lasso penalty keeps unhelpful weights and vectors at zero."""
-    random = np.random.default_rng(0)
-    bias = np.float32([np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))])
-    weights = np.zeros((len(vocabulary), 1), np.float32)
-    factors = random.normal(0, 0.1, (len(vocabulary), rank)).astype(np.float32)
-    # Each group of parameters has its step size, its penalty, and the squared gradients that it has seen.
-    groups = [(bias[:, None], 1.0, 0.0), (weights, 1.0, 0.1 / len(labels)), (factors, 0.3, 1.0 / len(labels))]
+def _descend(
+    bits: np.ndarray, labels: np.ndarray, counts: pa.Table, rank: int, steps: int
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The bias, weights and factors, by proximal AdaGrad on the logistic loss.
+
+    Weights start from each term's own log-odds, so that a rare insult counts even if it was only seen beside common
+    ones. A lasso penalty, which grows with a term's spread, keeps unhelpful weights and vectors at zero.
+    """
+    random, prior = np.random.default_rng(0), (labels.sum() + 0.5) / (len(labels) + 1)
+    holders, hits = (counts[name].to_numpy()[:, None] for name in ("documents", "positives"))
+    bias = np.float32([[np.log(prior / (1 - prior))]])
+    weights = np.float32(np.log((hits + 2 * prior) / (holders - hits + 2 * (1 - prior))) - bias)
+    factors = random.normal(0, 0.1, (len(counts), rank)).astype(np.float32)
+    # Each group of parameters has its step size and its penalty, and below the squared gradients that it has seen.
+    groups = [(bias, 1.0, 0.0), (weights, 1.0, 0.04 * np.sqrt(holders) / len(labels)), (factors, 0.3, 1 / len(labels))]
     history = [np.full((len(values), 1), 1e-8, np.float32) for values, _, _ in groups]
     for _ in range(steps):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
-        present = np.unpackbits(bits[batch], axis=1, count=len(vocabulary)).astype(np.float32)
+        present = np.unpackbits(bits[batch], axis=1, count=len(counts)).astype(np.float32)
         scale, summed = _pair_scale(present.sum(axis=1, keepdims=True)), present @ factors
         pairs = ((summed**2).sum(axis=1, keepdims=True) - present @ (factors**2).sum(axis=1, keepdims=True)) / 2
         errors = (sigmoid(bias + present @ weights + scale * pairs) - np.float32(labels[batch, None])) / _BATCH_ROWS
@@ -144,4 +152,4 @@ def _descend(vocabulary: np.ndarray, bits: np.ndarray, labels: np.ndarray, rank:
             step = rate / np.sqrt(seen)
             values -= step * gradient
             values *= np.maximum(1 - step * penalty / (np.linalg.norm(values, axis=1, keepdims=True) + 1e-12), 0)
-    return FactorizationMachine(vocabulary, float(bias[0]), weights[:, 0].astype(float), factors.astype(float))
+    return bias.item(), weights[:, 0].astype(float), factors.astype(float)
