@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import simhash
 from tillhouse.llm.arrays import Ragged, find, pieces, salts
-from tillhouse.llm.documents import Columns, map_texts, once_per_task
+from tillhouse.llm.documents import Columns, Derive, map_texts, once_per_task
 from tillhouse.llm.words import shingles
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import materialize, stored_steps
@@ -82,7 +82,7 @@ def _weighted_items(items: DataFrame) -> DataFrame:
     return items.select("serial", "item_id", "words", "weighted.shingle", "weighted.weight")
 
 
-def _searcher(items: pa.Table, rules: MatchRules):
+def _searcher(items: pa.Table, rules: MatchRules) -> Derive:
     index = once_per_task(lambda: _ItemIndex(items, rules))
 
     def search(texts: list[bytes], rows: pa.RecordBatch) -> Columns:

@@ -15,6 +15,8 @@ from tillhouse.llm.arrays import pieces
 from tillhouse.operators.ranking import first_per_group
 
 Columns = Sequence[np.ndarray | pa.Array | list]
+Measure = Callable[[list[bytes]], Columns]
+Derive = Callable[[list[bytes], pa.RecordBatch], Columns]
 T = TypeVar("T")
 
 # Array code gets texts in pieces of about this size, which bounds its memory whatever the size of Spark's batches.
@@ -40,7 +42,7 @@ def _text_pieces(texts: pa.Array, piece_bytes: int) -> Iterator[slice]:
     return pieces(pc.binary_length(texts).to_numpy() + _ROW_BYTES, piece_bytes)
 
 
-def with_measures(docs: DataFrame, measure: Callable[[list[bytes]], Columns], ddl: str, piece_bytes: int = PIECE_BYTES):
+def with_measures(docs: DataFrame, measure: Measure, ddl: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with the columns ``ddl``, which ``measure`` computes from whole texts. Namesakes are replaced."""
     schema = arrow_schema(ddl)
 
@@ -57,9 +59,7 @@ def _columns_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 
 
-def map_texts(
-    rows: DataFrame, derive: Callable[[list[bytes], pa.RecordBatch], Columns], ddl: str, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, derive: Derive, ddl: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The rows, any number of them, that ``derive`` makes from each piece of whole texts and its other columns."""
     schema = arrow_schema(ddl)
 

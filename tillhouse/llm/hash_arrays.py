@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import distinct_hashes, offsets_of, runs, salts
 from tillhouse.llm.documents import Columns, map_texts
 
+# Finds hashes in texts, and for each count an array with the amount that each of those hashes adds to it.
+Observe = Callable[[list[bytes]], tuple[np.ndarray, list[np.ndarray]]]
+
 _PIECE_BYTES = 1 << 21
 _ENTRIES_PER_SLOT = 8
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files in ``folder`` of those of ``2 ** shard_bits`` shards that are ``filled``, with ``width`` counts a hash."""
+    """``folder`` has a file for each ``filled`` one of ``2 ** shard_bits`` shards, with ``width`` counts per hash."""
 
     folder: str
     shard_bits: int
@@ -67,7 +70,7 @@ class Reader:
 
 def count_hashes(
     texts: DataFrame,
-    observe: Callable[[list[bytes]], tuple[np.ndarray, list[np.ndarray]]],
+    observe: Observe,
     summarise: Callable[[np.ndarray], list[int]],
     folder: str,
     shard_bits: int,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, mix, salts
 from tillhouse.llm.documents import Columns, once_per_task, utf8, with_measures
-from tillhouse.llm.hash_arrays import HashArrays, Reader, count_hashes
+from tillhouse.llm.hash_arrays import HashArrays, Observe, Reader, count_hashes
 from tillhouse.llm.words import split_words
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import new_folder, stored_steps
@@ -53,7 +53,9 @@ def load_model(spark: SparkSession, folder: str) -> KneserNeyModel:
     return KneserNeyModel(**{**stored, "tables": tables})
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 6 << 20):
+def fit_kneser_ney(
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 6 << 20
+) -> KneserNeyModel:
     """Count all n-grams up to ``order`` in every row's text, and store the model in the new ``folder``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Null texts are
@@ -138,7 +140,7 @@ def _grams(tokens: Ragged, order: int) -> list[np.ndarray]:
     return grams
 
 
-def _observer(length: int, longer: HashArrays | None = None, discounts: list[float] | None = None):
+def _observer(length: int, longer: HashArrays | None = None, discounts: list[float] | None = None) -> Observe:
     """What each occurrence adds to the counts of its n-gram of ``length``, given the table of the next order."""
     reader = once_per_task(lambda: Reader(longer))
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, sigmoid
@@ -96,7 +96,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     return identified.withColumns({name: F.when(answered, F.col(name)).otherwise(v) for name, v in otherwise.items()})
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 

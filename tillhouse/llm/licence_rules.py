@@ -7,7 +7,15 @@ punctuation but the dots in version numbers.
 from typing import NamedTuple
 
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial", "reserved")
+CATEGORIES = (
+    "public_domain",
+    "permissive",
+    "weak_copyleft",
+    "copyleft",
+    "no_derivatives",
+    "non_commercial",
+    "reserved",
+)
 
 # The sentence that says that a licence named after it applies, as opposed to being talked about.
 GRANT = "grant"

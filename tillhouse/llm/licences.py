@@ -65,8 +65,10 @@ def _sequence(text: Column, sentences: Mapping[str, str], cues: Sequence[str]) -
     """The identifiers in a lower-case ``text`` as one string, each between spaces, with an end after each sentence."""
 
     def normalised(sentence: Column) -> Column:
-        padded = F.concat(F.lit(" "), sentence, F.lit(" "))
-        return F.when(_has_any(sentence, cues), reduce(lambda s, step: F.regexp_replace(s, *step), _NORMALISATION, padded))
+        plain = F.concat(F.lit(" "), sentence, F.lit(" "))
+        for pattern, replacement in _NORMALISATION:
+            plain = F.regexp_replace(plain, pattern, replacement)
+        return F.when(_has_any(sentence, cues), plain)
 
     def identifiers(sentence: Column) -> Column:
         places = (

@@ -71,8 +71,8 @@ class Similarity:
     def fraction(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
-    def holds(self, shared, union):
-        """Works alike on columns and on arrays, in whole numbers."""
+    def holds(self, shared: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
+        """Decided in whole numbers, so a pair right at the threshold is never lost to rounding."""
         numerator, denominator = self.fraction()
         return shared * denominator >= union * numerator
 
@@ -174,7 +174,8 @@ def _against_pivots(crowded: DataFrame, similarity: Similarity) -> DataFrame:
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each home into blocks and pair them up, but for two core blocks, whose members are connected already."""
     core, outer, inner = F.col("core"), F.col("outer"), F.col("inner")
-    layouts = members.groupBy("home").agg(similarity.blocks(~core).alias("outer"), similarity.blocks(core).alias("inner"))
+    block_counts = similarity.blocks(~core).alias("outer"), similarity.blocks(core).alias("inner")
+    layouts = members.groupBy("home").agg(*block_counts)
     block = F.when(core, outer + F.pmod(F.xxhash64("id"), inner)).otherwise(F.pmod(F.xxhash64("id"), outer))
     partners = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
     paired = lookup(members, layouts.where(outer > 0), ["home"]).withColumn("partner", F.explode(partners))

@@ -87,7 +87,7 @@ def calibrate(docs: DataFrame, targets: Targets, keep_share: float, sweeps: int
         if None in shares or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
             raise ValueError(f"the targets of {dimension} must name values, with shares that add up to at most 1")
     positions = [_position(name, shares).alias(f"at_{at}") for at, (name, shares) in enumerate(targets.items())]
-    cells = docs.groupBy(*positions).agg(F.coalesce(F.sum(_tokens()), F.lit(0)).cast("double").alias("tokens")).toArrow()
+    cells = docs.groupBy(*positions).agg(F.coalesce(F.sum(_tokens()), F.lit(0.0)).alias("tokens")).toArrow()
     *values, tokens = (c.to_numpy() for c in cells.sort_by([(name, "ascending") for name in cells.column_names]))
     budget = keep_share * tokens.sum()
     wanted = [budget * np.array([*s.values(), max(1 - sum(s.values()), 0)]) for s in targets.values()]

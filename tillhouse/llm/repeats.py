@@ -49,7 +49,8 @@ def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         found = []
         for finder in (_similar_paragraphs, _copied_passages):
             with stored_steps(docs.sparkSession) as store_briefly:
-                found.append(store(finder(texts, rules, store_briefly).select("doc_id", "start", "end", "first_doc_id")))
+                spans_found = finder(texts, rules, store_briefly)
+                found.append(store(spans_found.select("doc_id", "start", "end", "first_doc_id")))
         return materialize(_merge_overlaps(found[0].union(found[1])))
 
 
@@ -128,7 +129,7 @@ def _copied_passages(texts: DataFrame, rules: RepeatRules, store: Store) -> Data
 
 
 class _WindowRuns:
-    """The hashes of all ``windows`` of ``width`` words, with one row for each run that shares one of the ``anchors``."""
+    """The hashes of all ``windows`` of ``width`` words, in one row per run that shares one of the ``anchors``."""
 
     def __init__(self, words: Words, width: int):
         self.words, self.width = words, width

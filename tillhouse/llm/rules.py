@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import sigmoid
 
+Features = dict[str, np.ndarray]
+
 _LEARNING_RATE = 0.1
 _ROWS_PER_TREE = 4000
 _LASSO_STEPS = 1500
@@ -22,7 +24,7 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, features):
+    def holds(self, features: Column | Features) -> Column | np.ndarray:
         """Works alike on a struct column and on a mapping of arrays."""
         value = features[self.feature]
         return value > self.threshold if self.above else value <= self.threshold
@@ -32,7 +34,6 @@ class Condition(NamedTuple):
 
 
 Rule = tuple[Condition, ...]
-Features = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def fit_rules(features: Features, labels: np.ndarray, trees: int, depth: int, pe
     return RuleEnsemble(intercept, tuple((rule, weight) for rule, weight in weighted if weight))
 
 
-def _holds(rule: Rule, features):
+def _holds(rule: Rule, features: Column | Features) -> Column | np.ndarray:
     return reduce(operator.and_, (condition.holds(features) for condition in rule))
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, find, offsets_of, runs
@@ -24,7 +24,9 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import Store, materialize, new_folder, stored_steps
 
-_SHARD = "doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, docs binary, frequencies binary"
+_SHARD = (
+    "doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, docs binary, frequencies binary"
+)
 _HIT = "query_id long, doc_id long, score double"
 # Each wave of shards is about this many times as large as the one before.
 _WAVE_GROWTH = 4.0
@@ -41,7 +43,7 @@ class SearchIndex:
     mean_length: float
 
     @classmethod
-    def load(cls, spark, folder: str) -> "SearchIndex":
+    def load(cls, spark: SparkSession, folder: str) -> "SearchIndex":
         """The index that :func:`build_index` stored in ``folder``."""
         shards = spark.read.schema(f"{_SHARD}, wave int").parquet(f"{folder}/shards")
         frequencies = spark.read.schema("term long, documents long").parquet(f"{folder}/terms")
@@ -146,6 +148,7 @@ def _search_shards(
 
 
 def _stored_shard(batch: pa.RecordBatch, row: int) -> Shard:
-    ids, lengths, hashes, sizes = (batch[name][row].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "sizes"))
+    lists = (batch[name][row].values for name in ("doc_ids", "lengths", "terms", "sizes"))
+    ids, lengths, hashes, sizes = (values.to_numpy() for values in lists)
     docs, frequencies = (np.frombuffer(batch[name][row].as_buffer(), np.int32) for name in ("docs", "frequencies"))
     return Shard(ids, lengths, hashes.view(np.uint64), Ragged(docs, offsets_of(sizes)), frequencies)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillhouse.llm.arrays import Ragged, find, pieces, runs, spans
+from tillhouse.llm.arrays import Ragged, distinct_hashes, find, offsets_of, pieces, spans
 
 _BLOCK_DOCS = 8
 _STRETCH_DOCS = 16 * _BLOCK_DOCS
@@ -40,12 +40,11 @@ class Shard:
         counted = Ragged(frequencies, held.offsets)
         commonest = [held[row][counted[row].argmax()] if len(held[row]) else 0 for row in range(len(held))]
         order = np.lexsort([-words.counts(), np.array(commonest, np.uint64)])
-        by_term = held.values.argsort()
-        bounds = runs(held.values[by_term])
-        lists = Ragged(order.argsort()[held.owners()[by_term]] << 32 | frequencies[by_term], bounds)
-        ordered = lists.values[(lists.owners() * len(held) + (lists.values >> 32)).argsort()]
-        postings = Ragged((ordered >> 32).astype(np.int32), bounds)
-        return cls(doc_ids[order], words.counts()[order], held.values[by_term[bounds[:-1]]], postings, np.int32(ordered))
+        terms, lists = distinct_hashes(held.values)
+        positions = order.argsort()[held.owners()]
+        inverted = (lists * len(held) + positions).argsort()
+        postings = Ragged(np.int32(positions[inverted]), offsets_of(np.bincount(lists)))
+        return cls(doc_ids[order], words.counts()[order], terms, postings, np.int32(frequencies[inverted]))
 
 
 class Searcher:
@@ -102,7 +101,8 @@ class Searcher:
             if not len(live):
                 continue
             self.scored += len(live) * len(docs)
-            scores = np.float32(from_short[live, stretch][:, docs - start] + long_weights[live] @ self.long_impacts[docs].T)
+            from_long = long_weights[live] @ self.long_impacts[docs].T
+            scores = np.float32(from_short[live, stretch][:, docs - start] + from_long)
             better = scores.max(axis=1) >= leaders[live, 0]
             live, scores = live[better], scores[better]
             leaders[live] = np.sort(np.hstack([leaders[live], scores]), axis=1)[:, -k:]

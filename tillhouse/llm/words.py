@@ -61,7 +61,8 @@ def _hash_words(joined: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nd
         hashes[longer] = mix(hashes[longer] ^ (eight_bytes[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")))
         longer = longer[left > 8]
     long_words = (joined[start : start + length] for start, length in zip(starts[longer], lengths[longer]))
-    hashes[longer] = np.frombuffer(b"".join(hashlib.blake2b(word, digest_size=8).digest() for word in long_words), "<u8")
+    digests = b"".join(hashlib.blake2b(word, digest_size=8).digest() for word in long_words)
+    hashes[longer] = np.frombuffer(digests, "<u8")
     return hashes
 
 
