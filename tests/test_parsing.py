@@ -84,6 +84,7 @@ def test_payload_fields(spark):
         b'{"event_id": "a", "price": NaN}': nothing,
         b'{"event_id": "a"}, {"event_id": "b"}': nothing,
         b'{"event_id": "a"}]': nothing,
+        b'{"event_id":"a"},{"__end_of_payload__":true}]} junk': nothing,
         b'{"event_id": "\xff"}': nothing,
         b"{'event_id': 'a'}": nothing,
         b'[{"event_id": "a"}]': nothing,
@@ -92,6 +93,15 @@ def test_payload_fields(spark):
     assert {row["payload"]: (row["event_id"], row["price"], row["quantity"]) for row in records(parsed)} == expected
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    numbers = ["1743437502.25", "12345678.5", "0.12345678901234567890123", "1.50", "1e3", "-0", "1E+999", "-2.5e-07"]
+    expected = {f'{{"user_id": "1.0 \\"2", "price": 1.50, "event_id": {text}}}'.encode(): text for text in numbers}
+    expected[b'{"event_id": [1.10, {"3.0": "4.0"}], "price": 15e-1, "user_id": "1.0 \\"2"}'] = '[1.10,{"3.0":"4.0"}]'
+    parsed = messages.with_fields(topic_of(spark, expected))
+    assert dict(tuples(parsed.select("payload", "event_id"))) == expected
+    assert set(tuples(parsed.select("user_id", "price"))) == {('1.0 "2', 1.5)}
+
+
 def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
     whole = b'{"user_id": "u\\"\\u00e9", "category": [1, {"a": null}], "price": -1.5e1, "x": ["y"], "event_id": "e"}'
     places = range(len(whole) + 1)

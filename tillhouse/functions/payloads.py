@@ -2,20 +2,31 @@
 
 ``from_json`` stops after the first value and would accept ``{"a": 1} junk``. So each payload is parsed as the
 first element of an array whose second element is an end marker: the parser only arrives at the marker if the
-payload was exactly one well-formed value. That validates and extracts in a single pass.
+payload was exactly one well-formed value. That validates and extracts in a single pass. The marker is drawn at
+random for each run, so a sender can't forge it.
 
 The exception is a fault inside a field, after which Spark carries on with the next one. That is wanted for a
 mistyped value but not for broken syntax, so the few payloads with such a fault are parsed once more, as a whole.
 """
 
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
-_END = "__end_of_payload__"
+_END = f"end_{uuid.uuid4().hex}"
+_NUMBER_MARK = uuid.uuid4().hex
 _END_JSON = f'{{"{_END}":true}}'
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# The next number outside of any string, and all that precedes it since the number before.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# What the parser may have made of a number, or of a value with numbers in it, in a text field.
+_RESPELLED = r"^(?:[\[{]|(?:-?\d+\.\d+(?:E-?\d+)?|\"?-?Infinity\"?|0)$)"
 
 
 def _marked(text: Column) -> Column:
@@ -49,6 +60,26 @@ def parse_fields(text: Column, fields: StructType) -> Column:
     return _parse(_marked(text), StructType([*fields, StructField(_END, BooleanType())]))
 
 
+def may_be_respelled(values: Sequence[Column]) -> Column:
+    """Whether any of these text fields may have held a decimal, which the parser rounds and spells its own way."""
+    return reduce(or_, (value.rlike(_RESPELLED) for value in values))
+
+
+def quote_numbers(text: Column) -> Column:
+    """Well-formed JSON with each number as a marked string. :func:`unquote_numbers` undoes that on parsed fields."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"<{_NUMBER_MARK}$2>"')
+
+
+def unquote_numbers(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?<{_NUMBER_MARK}([^>]+)>"?', "$1")
+
+
+def member_texts(text: Column) -> Column:
+    """The ``key`` and ``value`` of each member of a well-formed JSON object, with values as a text field takes them."""
+    members = F.from_json(quote_numbers(text), MapType(StringType(), StringType()))
+    return F.transform(F.map_entries(members), lambda member: member.withField("value", unquote_numbers(member.value)))
+
+
 def parse_members(text: Column) -> Column:
     """Parse ``text`` so that :func:`sole_object` gives a map of all top-level members.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillhouse.functions import payloads
 from tillhouse.functions.money import finite
@@ -15,13 +15,20 @@ POSITION = ("partition_id", "msg_offset")
 
 def with_fields(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
     """Add the ``fields`` of each message's JSON payload, uncleaned; all are null unless it is a JSON object."""
+    text = payloads.decode(F.col("payload"))
     # The fields are unpacked by a generator, which keeps Spark from copying the parse into later filters.
-    return (
-        messages.withColumn("_parsed", payloads.parse_fields(payloads.decode(F.col("payload")), fields))
+    parsed = (
+        messages.withColumn("_parsed", payloads.parse_fields(text, fields))
         .select(*messages.columns, payloads.sole_object(F.col("_parsed")).alias("_content"))
         .select("*", F.inline(F.array("_content")))
-        .select(*messages.columns, *fields.names)
     )
+    if texts := StructType([field for field in fields if isinstance(field.dataType, StringType)]):
+        # The few payloads with a decimal in a text field are read again, to keep that number as it was written.
+        doubtful = payloads.may_be_respelled([F.col(name) for name in texts.names])
+        parsed = parsed.withColumn("_exact", F.when(doubtful, F.from_json(payloads.quote_numbers(text), texts)))
+        exact = {name: F.coalesce(payloads.unquote_numbers(F.col("_exact")[name]), name) for name in texts.names}
+        parsed = parsed.withColumns(exact)
+    return parsed.select(*messages.columns, *fields.names)
 
 
 def to_bronze(messages: DataFrame, fields: StructType = EVENT) -> DataFrame:
