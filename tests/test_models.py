@@ -126,3 +126,19 @@ def test_a_user_who_owns_nearly_everything_is_offered_the_rest(spark):
     history = silver_of(spark, *owned, by_other(product_id="rare", session_id="alone"))
     offered = recommendations.recommend(history, at("00:00", day=2)).where("user_id = 'u'")
     assert tuples(offered.select("place", "product_id")) == [(1, "rare")]
+
+
+def test_a_shorter_list_of_recommendations_is_the_start_of_a_longer_one(spark, data_root):
+    history = load(spark, str(data_root / "sf0.01"), "silver_events")
+    longer = recommendations.recommend(history, CUTOFF, places=10)
+    assert_same_rows(recommendations.recommend(history, CUTOFF, places=3), longer.where("place <= 3"))
+
+
+def test_an_old_purchase_moves_the_forecast_and_one_from_1970_does_no_harm(spark):
+    def hourly(*ages) -> list[float]:
+        history = silver_of(spark, *(event(event_timestamp=CUTOFF - age) for age in ages))
+        hours = forecast.revenue_forecast(history, CUTOFF, ["Books"]).select("hour_start", "forecast_revenue")
+        return [revenue for _, revenue in tuples(hours)]
+
+    recent, with_old = hourly(2 * DAY), hourly(2 * DAY, 60 * DAY + HOUR, 20_000 * DAY)
+    assert recent != with_old and len(with_old) == 168 and sum(recent) == pytest.approx(10)

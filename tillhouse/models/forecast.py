@@ -6,43 +6,54 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import DAY, HOUR, as_utc, instant, micros, seconds_between
 from tillhouse.operators.gold import purchases
 from tillhouse.schemas import CATEGORIES
+from tillhouse.sources.scratch import materialize
+
+# The weight of the newest day. Medians take whole weights, and no day's falls below 1.
+_FULL_WEIGHT = 1000
 
 
 def revenue_forecast(
     events: DataFrame,
     cutoff: datetime,
     categories: Sequence[str] = CATEGORIES,
-    history_days: int = 21,
+    half_life_days: float = 28,
     forecast_days: int = 7,
 ) -> DataFrame:
-    """Each category's revenue for every hour from ``cutoff``, forecast from the days before, and the actual one.
+    """Each category's revenue for every hour from ``cutoff``, forecast from all earlier purchases, and the actual one.
 
     The forecast is the category's level times the weekday's factor times the hour's share of a day. The two
     rhythms are learned from the whole shop's purchase counts, which are steadier than one category's revenue.
-    Medians and a trimmed sum keep flash sales and mistyped prices out of it. All of this is worked out on a grid
-    of one row per category and hour, whose size doesn't depend on the number of events.
+    A day's weight halves every ``half_life_days``, and a day without any sale counts as closed. Medians and clipped
+    counts keep flash sales and mistyped prices out. All of this is worked out on a grid of one row per category and
+    hour of a trading day, whose size doesn't depend on the number of events.
     """
-    hour = F.col("hour")
+    hour, past = F.col("hour"), F.col("hour") < 0
+    day, hour_of_day = F.floor(hour / 24), F.pmod(hour, 24)
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(2, F.least(day + 1, F.lit(0)) / half_life_days)), F.lit(1))
 
     def over(aggregate: Column, *keys: Column) -> Column:
         return aggregate.over(Window.partitionBy("category", *keys))
 
-    day, hour_of_day = F.floor(hour / 24), F.pmod(hour, 24)
+    def usual(value: ColumnOrName, *keys: Column) -> Column:
+        return over(F.percentile(value, 0.5, weight), *keys)
+
     return (
-        _hourly_grid(events, cutoff, categories, history_days, forecast_days)
-        .withColumn("traffic", F.sum(F.when(hour < 0, F.col("purchases"))).over(Window.partitionBy(hour)))
+        _hourly_grid(events, cutoff, categories, forecast_days)
+        .withColumn("traffic", F.sum(F.when(past, F.col("purchases"))).over(Window.partitionBy(hour)))
         .repartition("category")
         .withColumn("day_traffic", over(F.sum("traffic"), day))
-        .withColumn("day_revenue", over(F.sum(F.when(hour < 0, F.col("actual_revenue"))), day))
-        .withColumn("weekday_factor", over(F.median("day_traffic"), F.pmod(day, 7)))
-        .withColumn("hour_weight", over(F.sum("traffic"), hour_of_day) - over(F.max("traffic"), hour_of_day))
+        .withColumn("day_revenue", over(F.sum(F.when(past, F.col("actual_revenue"))), day))
+        .withColumn("weekday_factor", usual("day_traffic", F.pmod(day, 7)))
+        .withColumn("calm_traffic", F.when(past, F.least("traffic", 2 * usual("traffic", hour_of_day) + 2)))
+        .withColumn("hour_weight", over(F.sum(weight * F.col("calm_traffic")), hour_of_day))
         .withColumn("hour_share", F.try_divide("hour_weight", 24 * over(F.avg("hour_weight"))))
-        .withColumn("level", over(F.median(F.try_divide("day_revenue", "weekday_factor"))))
-        .where(hour >= 0)
+        .withColumn("level", usual(F.try_divide("day_revenue", "weekday_factor")))
+        .where(~past)
         .select(
             "category",
             F.timestamp_micros(F.unix_micros(instant(cutoff)) + hour * micros(HOUR)).alias("hour_start"),
@@ -52,20 +63,14 @@ def revenue_forecast(
     )
 
 
-def _hourly_grid(
-    events: DataFrame, cutoff: datetime, categories: Sequence[str], days_before: int, days_after: int
-) -> DataFrame:
-    """Purchases and revenue for every category and ``hour`` counted from the cutoff, empty hours included."""
-    moment, cutoff = F.col("event_timestamp"), as_utc(cutoff)
-    in_span = (moment >= instant(cutoff - days_before * DAY)) & (moment < instant(cutoff + days_after * DAY))
+def _hourly_grid(events: DataFrame, cutoff: datetime, categories: Sequence[str], days_after: int) -> DataFrame:
+    """Purchases and revenue per category and ``hour``, counted from the cutoff, of all trading and coming days."""
+    moment = F.col("event_timestamp")
     hour = F.floor(seconds_between(instant(cutoff), moment) / HOUR.total_seconds()).alias("hour")
-    sold = purchases(events).where(in_span & F.col("category").isin(*categories))
-    empty = events.sparkSession.range(-24 * days_before, 24 * days_after, numPartitions=1).select(
-        F.col("id").alias("hour"), F.explode(F.lit(list(categories))).alias("category")
-    )
-    return (
-        sold.select(hour, "category", "price", "event_type")
-        .unionByName(empty, allowMissingColumns=True)
-        .groupBy("category", "hour")
-        .agg(F.count("event_type").alias("purchases"), money_sum("price").alias("actual_revenue"))
-    )
+    wanted = (moment < instant(as_utc(cutoff) + days_after * DAY)) & F.col("category").isin(*categories)
+    measures = F.count("*").alias("purchases"), money_sum("price").alias("actual_revenue")
+    sold = materialize(purchases(events).where(wanted).groupBy("category", hour).agg(*measures))
+    days = events.sparkSession.range(days_after, numPartitions=1).union(sold.select(F.floor(F.col("hour") / 24)))
+    hours = days.distinct().select(F.explode(F.sequence(F.col("id") * 24, F.col("id") * 24 + 23)).alias("hour"))
+    grid = hours.withColumn("category", F.explode(F.lit(list(categories))))
+    return grid.join(sold, ["category", "hour"], "left").fillna(0)

@@ -1,5 +1,6 @@
 """Product recommendations."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import browsing_moves
 from tillhouse.operators.ranking import top_per_group, with_running_totals
-from tillhouse.schemas import EVENT_TYPES
+from tillhouse.schemas import CATEGORIES, EVENT_TYPES
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
@@ -18,63 +19,78 @@ _RANKS_PER_PIECE = 10_000
 
 
 def recommend(
-    events: DataFrame, cutoff: datetime, places: int = 10, own_weight: float = 0.1, related_weight: float = 0.5
+    events: DataFrame,
+    cutoff: datetime,
+    places: int = 10,
+    own_weight: float = 0.1,
+    related_weight: float = 0.25,
+    audience_weight: float = 0.5,
+    categories: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
     """For each user with history before ``cutoff``, the best products that they have not bought in it.
 
-    A product's score adds three signals: the share of all users who showed interest in it, the user's own views
-    and carts of it, and how often other shoppers went on to it from the user's favourites. Users are never
-    paired with the whole range: a product without a personal signal can only place by popularity, so each user
-    is offered just enough of the most popular ones to fill the list whatever they have bought.
+    Users form one audience for each of the ``categories`` that they browse most, and one for the rest. A product's
+    appeal to an audience blends the share of it that showed interest with the share of all users, and adds what
+    flows to the product when those interests follow the shoppers' moves for one step. A user's score adds their
+    own views and carts. Every interest and move counts, and no score depends on ``places``.
+
+    Users are never paired with the whole range: a product that a user has not touched can only place by its appeal,
+    so each is offered just enough of their audience's best to fill the list whatever they have bought.
     """
     history = events.where(
         has("user_id", "product_id")
         & F.col("event_type").isin(*EVENT_TYPES)
         & (F.col("event_timestamp") < instant(cutoff))
     )
-    interests = materialize(
-        history.groupBy("user_id", "product_id").agg(
-            F.count("*").alias("touches"), F.bool_or(is_purchase()).alias("bought")
-        )
-    )
-    popularity, moves = run_together(
-        events.sparkSession, lambda: _popularity(interests), lambda: materialize(browsing_moves(history))
+    engagement = F.count("*").alias("touches"), F.bool_or(is_purchase()).alias("bought")
+    favourite = F.mode(F.coalesce(F.array_position(F.lit(list(categories)), F.col("category")), F.lit(0)), True)
+    interests, members, moves = run_together(
+        events.sparkSession,
+        lambda: materialize(history.groupBy("user_id", "product_id").agg(*engagement)),
+        lambda: materialize(history.groupBy("user_id").agg(favourite.alias("audience"))),
+        lambda: materialize(browsing_moves(history)),
     )
+    appeal = _appeal(materialize(_reach(interests, members, audience_weight)), moves, related_weight)
     candidates = (
-        interests.select("user_id", "product_id", "bought", (own_weight * F.col("touches")).alias("signal"))
-        .unionByName(_related(interests, moves, places, related_weight), allowMissingColumns=True)
-        .unionByName(_most_popular(interests, popularity, places), allowMissingColumns=True)
+        interests.unionByName(_most_appealing(interests, members, appeal, places), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.coalesce(F.sum("signal"), F.lit(0.0)).alias("signal"), F.count_if("bought").alias("bought"))
+        .agg(F.coalesce(F.sum("touches"), F.lit(0)).alias("touches"), F.count_if("bought").alias("bought"))
         .where(F.col("bought") == 0)
     )
-    scored = lookup(candidates, popularity, ["product_id"]).withColumn("score", F.col("reach") + F.col("signal"))
+    offers = lookup(lookup(candidates, members, ["user_id"]), appeal, ["audience", "product_id"])
+    scored = offers.withColumn("score", F.col("appeal") + own_weight * F.col("touches"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], places)
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _popularity(interests: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by interested users, and their share of all users as ``reach``."""
-    users = interests.groupBy("product_id").count()
-    ranked = with_running_totals(users, [], [F.desc("count"), "product_id"], {"rank": F.lit(1)})
-    reach = F.col("count") / interests.select(F.count_distinct("user_id")).scalar()
-    return materialize(ranked.select("product_id", "rank", reach.alias("reach")))
+def _reach(interests: DataFrame, members: DataFrame, audience_weight: float) -> DataFrame:
+    """For each audience and each product, the blend of its own and of all users' share who are interested."""
+    sizes = dict(members.groupBy("audience").count().collect()) or {0: 1}
+    size = F.lit([sizes.get(audience, 1) for audience in range(max(sizes) + 1)])[F.col("audience")]
+    counts = lookup(interests, members, ["user_id"]).groupBy("audience", "product_id").count()
+    own = F.when(F.col("audience") == F.col("viewer"), audience_weight / size).otherwise(0)
+    return (
+        counts.withColumn("viewer", F.explode(F.lit(list(sizes))))
+        .withColumn("share", F.col("count") * (own + (1 - audience_weight) / sum(sizes.values())))
+        .groupBy(F.col("viewer").alias("audience"), "product_id")
+        .agg(F.sum("share").alias("reach"))
+    )
+
+
+def _appeal(reach: DataFrame, moves: DataFrame, related_weight: float) -> DataFrame:
+    """Each product's ``appeal`` to each audience, and its ``rank`` there. It is rounded so that sums tie reliably."""
+    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
+    steps = lookup(lookup(moves, totals, ["source"]), reach.withColumnRenamed("product_id", "source"), ["source"])
+    flows = steps.select("audience", "target", related_weight * F.col("reach") * F.col("weight") / F.col("total"))
+    summed = reach.union(flows).groupBy("audience", "product_id").agg(F.sum("reach").cast("float").alias("appeal"))
+    best_first = [F.desc("appeal"), "product_id"]
+    return materialize(with_running_totals(materialize(summed), ["audience"], best_first, {"rank": F.lit(1)}))
 
 
-def _most_popular(interests: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    needs = interests.groupBy("user_id").agg((places + F.count_if("bought")).alias("depth"))
+def _most_appealing(interests: DataFrame, members: DataFrame, appeal: DataFrame, places: int) -> DataFrame:
+    needs = interests.groupBy("user_id").agg((places + F.count_if("bought")).alias("depth")).join(members, "user_id")
     # A shared account may have bought most of the range, so its ranks are listed in pieces, by many tasks.
     pieces = needs.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_PIECE))))
     last = F.least(F.col("first") + _RANKS_PER_PIECE - 1, "depth")
-    ranks = pieces.repartition("user_id", "first").select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
-    return lookup(ranks, popularity, ["rank"]).select("user_id", "product_id")
-
-
-def _related(interests: DataFrame, moves: DataFrame, breadth: int, weight: float) -> DataFrame:
-    """From each user's ``breadth`` favourites to the ``breadth`` products that most often follow each of them."""
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    following = top_per_group(moves, ["source"], [F.desc("weight"), "target"], breadth).join(totals, "source")
-    favourites = top_per_group(interests, ["user_id"], [F.desc("touches"), "product_id"], breadth)
-    return favourites.join(following, F.col("product_id").eqNullSafe(F.col("source"))).select(
-        "user_id", F.col("target").alias("product_id"), (weight * F.col("weight") / F.col("total")).alias("signal")
-    )
+    ranks = pieces.repartition("user_id", "first").withColumn("rank", F.explode(F.sequence("first", last)))
+    return lookup(ranks, appeal, ["audience", "rank"]).select("user_id", "product_id")
