@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from tillhouse.schemas import EVENT_TYPES
 
-MAX_DECLARED_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -23,11 +21,14 @@ class Rule:
     minimum: float | None = None
     maximum: float | None = None
 
+    def value(self) -> Column:
+        return F.col("`" + self.field.replace("`", "``") + "`")
+
     def broken(self, schema: StructType) -> Column | None:
         """True for rows that break the rule; ``None`` if the rule makes no sense for ``schema``."""
         if self.field not in schema.names:
             return None
-        value, data_type = F.col("`" + self.field.replace("`", "``") + "`"), schema[self.field].dataType
+        value, data_type = self.value(), schema[self.field].dataType
         if self.kind == "not_null":
             return value.isNull()
         if self.kind == "in_set" and isinstance(data_type, StringType):
@@ -75,25 +76,6 @@ def gate_report(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFr
     return rule_report(rows, rules).withColumn("gate_passed", F.expr("bool_and(success) OVER ()"))
 
 
-def suite_report(rows: DataFrame, declared: DataFrame) -> DataFrame:
-    """Run the rules of a rule table: one row per rule, with its suite's verdict in ``suite_passed``."""
-    entries = declared.limit(MAX_DECLARED_RULES + 1).collect()
-    if len(entries) > MAX_DECLARED_RULES:
-        raise ValueError(f"more than {MAX_DECLARED_RULES} rules don't fit in one plan; run the suites separately")
-    rules = [
-        Rule(str(e.rule_id), e.field_name, e.rule_kind, e.value_set or (), e.min_value, e.max_value)
-        for e in entries
-    ]
-    outcomes = rule_report(rows, rules).select(
-        F.col("rule_name").cast("long").alias("rule_id"), "element_count", "unexpected_count", "success"
-    )
-    return (
-        declared.select("rule_id", "suite_name", "field_name", "rule_kind")
-        .join(outcomes, "rule_id")
-        .withColumn("suite_passed", F.bool_and("success").over(Window.partitionBy("suite_name")))
-    )
-
-
 def split_by_rules(rows: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> tuple[DataFrame, DataFrame]:
     """The rows that pass every rule, and the others with the names of their ``failed_rules`` in order."""
     checks = {rule.name: rule.broken(rows.schema) for rule in rules}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.events import purchase_revenue
 from tillhouse.functions.times import instant, parse_iso
 from tillhouse.operators import quality
+from tillhouse.operators.suites import suite_report
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import refresh
 from tillhouse.queries.inputs import draining
@@ -60,7 +61,7 @@ QUALITY_FAILED_ROWS_SQL = f"WITH {_CHECKS} FROM checked WHERE len(failed_rules)
 
 def quality_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared rule suites run over Silver: each rule's count and each suite's verdict."""
-    return quality.suite_report(load(spark, data_dir, "silver_events"), load(spark, data_dir, "quality_rules"))
+    return suite_report(load(spark, data_dir, "silver_events"), load(spark, data_dir, "quality_rules"))
 
 
 QUALITY_RULE_SUITES_SQL = """
