@@ -1,6 +1,10 @@
 """Time arithmetic on the UTC clock. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,3 +96,17 @@ def utc_date(moment: ColumnOrName) -> Column:
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")
+
+
+def around_days(moment: ColumnOrName, days: Collection[date | None], max_ranges: int = 32) -> Column:
+    """True at least for all times on these UTC ``days``, and for null if ``None`` is among them.
+
+    It is a few plain ranges, which a scan can check against file statistics. The narrowest gaps are bridged.
+    """
+    moment, ordered = as_column(moment), sorted((day - EPOCH.date()).days for day in days if day)
+    gaps = [(before + 1, after) for before, after in pairwise(ordered) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    edges = sorted([ordered[0], ordered[-1] + 1, *chain(*widest)]) if ordered else []
+    bounds = [F.timestamp_micros(F.lit(edge * micros(DAY))) for edge in edges]
+    ranges = ((moment >= start) & (moment < end) for start, end in zip(bounds[::2], bounds[1::2]))
+    return reduce(or_, ranges, moment.isNull() if None in days else F.lit(False))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import fingerprint, has
 from tillhouse.functions.times import instant, parse_iso
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.schemas import EVENT_DETAILS, EVENT_FIELDS
 
@@ -41,9 +42,16 @@ def with_price_from(events: DataFrame, minimum: float = 0.0) -> DataFrame:
     return events.where((F.col("price") >= minimum) & ~F.isnan("price"))
 
 
-def not_yet_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``events`` whose id ``stored`` lacks. Only the stored ids are read, and each is shuffled once."""
-    return events.join(stored.select("event_id").distinct(), "event_id", "left_anti")
+def id_filter(events: DataFrame) -> DataFrame:
+    """The ids of ``events``, for a semi or anti join. If their measured size allows, the other side isn't shuffled."""
+    ids = events.select("event_id").where(has("event_id"))
+    entries = ids.agg(F.sum(F.ceil(F.octet_length("event_id") / 64) + 1)).first()[0] or 0
+    return broadcast_if_small(ids.distinct(), entries)
+
+
+def stored_ids(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The ids of ``events`` that ``stored`` has, each once. Only its id column is read."""
+    return stored.select("event_id").join(id_filter(events), "event_id", "left_semi").distinct()
 
 
 def latest_versions(stored: DataFrame, bronze: DataFrame) -> DataFrame:

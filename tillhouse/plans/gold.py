@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.functions.events import has, is_among
 from tillhouse.functions.money import money_sum, whole_cents
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import around_days, instant
 from tillhouse.operators import gold
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import DAY_COLUMN, with_event_date
@@ -148,5 +148,6 @@ def update_category_sales(silver: DataFrame, sales: Table, since: datetime | Non
     touched = materialize(bought.where(is_new).select(*keys).distinct())
     days = [day for (day,) in touched.select(DAY_COLUMN).distinct().collect()]
     outcome = F.when(F.bool_and(is_new), "inserted").otherwise("updated").alias("outcome")
-    affected = lookup(bought.where(is_among(DAY_COLUMN, days)), touched, keys, "left_semi")
+    on_those_days = is_among(DAY_COLUMN, days) & around_days("event_timestamp", days)
+    affected = lookup(bought.where(on_those_days), touched, keys, "left_semi")
     sales.upsert(affected.groupBy(*keys).agg(*gold.sales_measures(exact=True), outcome), keys)

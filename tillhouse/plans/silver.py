@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.events import is_among
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.operators.silver import clean, latest_versions, not_yet_stored, stamped
+from tillhouse.operators.silver import clean, id_filter, latest_versions, stamped, stored_ids, typed
 from tillhouse.schemas import EVENT_DETAILS, SILVER
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -49,8 +50,8 @@ def merge_backlog(bronze: DataFrame, silver: Table, progress: Table, now: dateti
     if end is None:
         return
 
-    stored = silver.read()
-    added = stamped(not_yet_stored(clean(backlog.where(arrived <= F.timestamp_micros(F.lit(end)))), stored), now)
+    stored, backlog = silver.read(), backlog.where(arrived <= F.timestamp_micros(F.lit(end)))
+    added = stamped(clean(backlog).join(stored_ids(stored, backlog), "event_id", "left_anti"), now)
     silver.append(with_event_date(added) if DAY_COLUMN in stored.columns else added)
     mark = literal_rows(silver.spark, [(end,)], "micros bigint")
     progress.replace(mark.select(F.timestamp_micros("micros").alias("read_until")))
@@ -60,12 +61,36 @@ def _latest_micros(rows: DataFrame, column: str) -> int | None:
     return rows.agg(F.unix_micros(F.max(column))).first()[0]
 
 
-def apply_corrections(bronze: DataFrame, silver: Table) -> None:
-    """Leave each event once in Silver, in its latest version, with the ``outcome`` of this run.
+def apply_corrections(bronze: DataFrame, silver: Table) -> DataFrame:
+    """Leave each event once in Silver, in its latest version. Returns the ``outcome`` of each resent or repeated id.
 
-    A Bronze row only displaces a stored one if it was ingested after that one was processed.
+    A Bronze row only displaces a stored one if it was ingested after that one was processed. Only the rows of those
+    ids are compared, and of a table that is partitioned by day only their days are written.
     """
-    store(latest_versions(silver.read(), bronze), silver)
+    stored = silver.read()
+    repeated = stored.groupBy("event_id").count().where(F.col("count") > 1).drop("count")
+    affected = id_filter(materialize(repeated.union(bronze.select("event_id"))))
+    contested = materialize(stored.join(affected, "event_id", "left_semi"))
+    settled = materialize(latest_versions(contested, bronze))
+    untouched, winners = stored.join(affected, "event_id", "left_anti"), settled.drop("outcome")
+    if DAY_COLUMN in stored.columns:
+        winners = with_event_date(winners)
+        changed_days = contested.select(DAY_COLUMN).union(winners.select(DAY_COLUMN))
+        _store_days(untouched.unionByName(winners, allowMissingColumns=True), silver, changed_days)
+    else:
+        silver.replace(untouched.unionByName(winners, allowMissingColumns=True))
+    return settled.select("event_id", "outcome")
+
+
+def _store_days(events: DataFrame, silver: Table, changed_days: DataFrame) -> None:
+    """Make ``events`` the whole of Silver, given that they differ from it only on the ``changed_days``."""
+    days = [day for (day,) in changed_days.distinct().collect()]
+    changed = events.where(is_among(DAY_COLUMN, days))
+    # Overwriting partitions can't empty one, so a day that loses its last event takes a full replacement.
+    if changed.select(DAY_COLUMN).distinct().count() < len(days):
+        store(events, silver)
+    elif days:
+        silver.replace_partitions(changed)
 
 
 def backfill_days(bronze: DataFrame, silver: Table, first: date, last: date, now: datetime | None = None) -> DataFrame:
@@ -80,7 +105,10 @@ def backfill_days(bronze: DataFrame, silver: Table, first: date, last: date, now
     before = materialize(stored.groupBy(DAY_COLUMN).agg(F.count("*").alias("rows_before")))
 
     kept = first_per_group(stored.where(chosen), [DAY_COLUMN, "event_id"], ["processed_at", *EVENT_DETAILS])
-    late = not_yet_stored(with_event_date(stamped(clean(bronze), now)).where(chosen), stored)
+    # Only ids with some copy on those days can end up there, so only their copies are compared.
+    candidates = materialize(with_event_date(typed(bronze)).where(chosen).select("event_id"))
+    firsts = with_event_date(stamped(clean(bronze.join(id_filter(candidates), "event_id", "left_semi")), now))
+    late = firsts.where(chosen).join(stored_ids(stored, candidates), "event_id", "left_anti")
     silver.replace_partitions(kept.unionByName(late, allowMissingColumns=True))
 
     after = silver.read().groupBy(DAY_COLUMN).agg(F.count("*").alias("rows_after"))
