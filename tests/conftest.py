@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_tables
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import StreamOptions
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,3 +52,26 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def options(tmp_path) -> StreamOptions:
+    return StreamOptions(str(tmp_path / "checkpoint"), drain=True, state_partitions=2)
+
+
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Run a stream so that it dies right after a write, before Spark has recorded the batch as done."""
+
+    def run(start, target, method: str) -> None:
+        write = getattr(target, method)
+
+        def write_and_die(*args):
+            write(*args)
+            raise OSError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(target, method, write_and_die)
+            start().awaitTermination()
+
+    return run

@@ -3,19 +3,23 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.compare import tuples
+from tillhouse.operators.dashboard import parse_feed
+from tillhouse.queries.dashboard import live_kpis
 from tillhouse.schemas import CATEGORY_SALES, FEED, MESSAGE
-from tillhouse.session import iceberg_settings, temporary_settings
-from tillhouse.sources.files import list_storage
+from tillhouse.session import iceberg_settings, s3_settings, temporary_settings
+from tillhouse.sources.files import Location
+from tillhouse.sources.listing import list_storage
 from tillhouse.sources.literal import literal_rows
-from tillhouse.sources.scratch import materialize, materialized, shared_folder
+from tillhouse.sources.scratch import materialize, materialized, shared_folder, stored_steps, use_default_folder
 from tillhouse.sources.tables import TableUnreadable, read_first
-from tillhouse.sources.topics import FolderTopic, from_kafka_records
+from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -58,6 +62,17 @@ def test_a_commit_is_appended_whole_and_once(spark, warehouse):
     assert table.read().count() == 4
 
 
+def test_a_commit_that_stopped_half_in_view_is_completed_and_needs_no_folder(spark, warehouse, monkeypatch):
+    table, rows, move = warehouse.table("t"), spark.range(30, numPartitions=3), Location.move_to
+    table.create(rows.schema)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "move_to", lambda self, to: 1 / 0 if to.path.endswith(".1.parquet") else move(self, to))
+        table.append_once(rows, "first")
+    assert not table.append_once(rows.limit(1), "first")
+    assert tuples(table.read()) == tuples(table.read_commit("first")) == tuples(rows)
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     table, schema = warehouse.table("t"), "key string, value int, part string"
     table.replace(literal_rows(spark, [("a", 1, "x"), ("b", 1, None), (None, 1, None)], schema), "part")
@@ -96,13 +111,18 @@ def test_a_warehouse_takes_its_own_table_names_and_any_root(spark, tmp_path):
 
 
 def test_the_feed_keeps_any_text_and_takes_a_batch_once(spark, warehouse):
-    texts = [" padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", "#", "null", "家電 🎁"]
+    texts = [" padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\", "#", "null", "\r", "␛n", "家電 🎁"]
     rows = literal_rows(spark, [("2025-03-01 10:00:00", text, 1e7, text) for text in texts], FEED)
     feed = warehouse.feed
     assert feed.read().isEmpty() and feed.lines().isEmpty()
     assert not feed.append_once(rows.limit(0), "empty")
     assert [feed.append_once(rows, "batch"), feed.append_once(rows, "batch")] == [True, False]
-    assert tuples(feed.read()) == tuples(rows)
+    assert tuples(feed.read()) == tuples(parse_feed(feed.lines())) == tuples(rows)
+    assert spark.read.text(feed.path).count() == len(texts)
+
+
+def test_a_missing_feed_shows_as_zeros(spark, tmp_path):
+    assert tuples(live_kpis(spark, str(tmp_path))) == [(0.0, 0, 0, "$0.00", "0", "0")]
 
 
 def test_an_export_has_a_header_and_plain_utc_times(spark, tmp_path):
@@ -124,12 +144,33 @@ def test_publishing_to_a_folder_adds_to_it(spark, tmp_path):
     assert tuples(topic.read().select("payload")) == [(b"1",), (b"2",), (b"2",)]
 
 
-def test_storage_is_listed_to_any_depth(spark, tmp_path):
-    path = tmp_path / "shop" / "part 1.parquet"
-    path.parent.mkdir()
-    path.write_bytes(b"12345")
-    os.utime(path, (0, at("10:00").timestamp()))
-    assert tuples(list_storage(spark, str(tmp_path))) == [(f"file:{path}", 5, at("10:00"))]
+def test_storage_is_listed_to_any_depth_with_empty_and_hidden_files(spark, tmp_path):
+    sizes = {"shop/a=1/part 1%.parquet": 5, "shop/empty": 0, "_temporary/.é": 2}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (0, at("10:00").timestamp()))
+    expected = sorted((f"file:{tmp_path}/{name}", size, at("10:00")) for name, size in sizes.items())
+    assert tuples(list_storage(spark, str(tmp_path))) == expected
+
+
+def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
+    session, messages, servers = MagicMock(), MagicMock(), {"kafka.bootstrap.servers": "broker.example:9092"}
+    topic = KafkaTopic(session, "broker.example:9092", "shop", {"maxOffsetsPerTrigger": "9"})
+    topic.stream(), topic.read(), topic.publish(messages)
+    for reader in (session.readStream, session.read):
+        reader.format.assert_called_once_with("kafka")
+        subscription = {"subscribe": "shop", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
+        assert reader.format().options.call_args.kwargs == servers | subscription
+    sent = messages.select().write.format().options.call_args.kwargs
+    assert (servers | {"topic": "shop", "kafka.acks": "all"}).items() <= sent.items()
+
+
+def test_s3_settings_name_the_endpoint_and_hold_no_credentials():
+    assert s3_settings("https://storage.example") == {
+        "spark.hadoop.fs.s3a.endpoint": "https://storage.example",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
 
 
 def test_kafka_records_become_messages(spark):
@@ -150,10 +191,21 @@ def test_intermediate_results_go_to_the_shared_folder_and_can_be_scoped(spark):
     assert not path.exists()
 
 
-def test_a_cluster_never_gets_a_local_scratch_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_stored_steps_are_removed_at_the_end_of_their_block(spark):
+    with stored_steps(spark) as store:
+        (path,) = (Path(name.removeprefix("file://")) for name in store(pairs(spark, (1, "a"))).inputFiles())
+        assert path.exists()
+    assert not path.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_local_scratch_folder(spark, tmp_path, master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        use_default_folder(cluster, str(tmp_path))
 
 
 def test_temporary_settings_are_undone(spark):

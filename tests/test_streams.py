@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.builders import Inbox, at, event, message, raw
 from tests.compare import tuples
@@ -14,15 +13,9 @@ from tillhouse.streaming import behaviour, gold
 from tillhouse.streaming.bronze import start_ingest
 from tillhouse.streaming.chain import WINDOW_SALES_TABLE, start_chain
 from tillhouse.streaming.quality import start_quality_monitor
-from tillhouse.streaming.runner import StreamOptions
 from tillhouse.streaming.silver import start_bounded_dedup, start_cleaning
 
 
-@pytest.fixture
-def options(tmp_path) -> StreamOptions:
-    return StreamOptions(str(tmp_path / "checkpoint"), drain=True, state_partitions=2)
-
-
 @pytest.fixture
 def table(warehouse):
     return warehouse.table("output")
@@ -43,24 +36,6 @@ def silver(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "silver", SILVER)
 
 
-@pytest.fixture
-def crash_after(monkeypatch):
-    """Run a stream so that it dies right after a write, before Spark has recorded the batch as done."""
-
-    def run(start, target, method: str) -> None:
-        write = getattr(target, method)
-
-        def write_and_die(*args):
-            write(*args)
-            raise OSError("made-up crash")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(target, method, write_and_die)
-            start().awaitTermination()
-
-    return run
-
-
 def run_per_batch(start, inbox: Inbox, *batches: list[dict]):
     """Send each batch and start the stream anew for it; returns the last query."""
     for batch in batches:
@@ -115,10 +90,13 @@ def test_a_window_is_published_once_and_later_purchases_for_it_are_dropped(silve
     assert rows_in_state(query) == 2
 
 
-def test_a_new_checkpoint_is_refused_for_a_table_with_published_windows(silver, table, options, tmp_path):
+def test_a_new_checkpoint_is_refused_for_a_table_with_published_rows(silver, table, options):
     run_per_batch(lambda: gold.start_window_sales(silver.stream, table, options), silver, [event(), event(day=2)])
+    for start in (gold.start_window_sales, behaviour.start_trending_products):
+        with pytest.raises(ValueError, match="new table"):
+            start(silver.stream, table, options.within("new"))
     with pytest.raises(ValueError, match="new table"):
-        gold.start_window_sales(silver.stream, table, replace(options, checkpoint=str(tmp_path / "new")))
+        start_quality_monitor(silver.stream, table, table, table, options.within("new"))
 
 
 def test_the_chain_runs_continuously_and_resumes_by_draining(topic, warehouse, options):
@@ -168,15 +146,16 @@ def test_the_quality_monitor_counts_a_retried_batch_once(silver, warehouse, opti
     assert tuples(quarantine.read().select("failed_rules")) == [(["price_min_zero"],)] * 2
 
 
-def test_user_spend_applies_a_retried_batch_once(silver, table, options, crash_after):
+@pytest.mark.parametrize(("fold_every", "crashing"), [(100, "append_once"), (1, "append_once"), (1, "replace")])
+def test_user_spend_applies_a_retried_batch_once(silver, table, options, crash_after, fold_every, crashing):
     def start():
-        return gold.start_user_spend(silver.stream, table, options, buckets=2)
+        return gold.start_user_spend(silver.stream, table, options, fold_every)
 
     run_per_batch(start, silver, [event(user_id=user) for user in ("u", "v", "w", None)])
     silver.send(event(clock="09:00"), event(user_id=None, clock=None))
-    crash_after(start, table, "upsert")
+    crash_after(start, table, crashing)
     run_per_batch(start, silver, [event(clock="11:00")])
-    assert tuples(table.read().drop("bucket")) == [
+    assert tuples(gold.current_spend(table)) == [
         (None, 20.0, 2, at("10:00"), at("10:00")),
         ("u", 30.0, 3, at("09:00"), at("11:00")),
         ("v", 10.0, 1, at("10:00"), at("10:00")),
@@ -184,10 +163,19 @@ def test_user_spend_applies_a_retried_batch_once(silver, table, options, crash_a
     ]
 
 
+def test_user_spend_writes_only_the_users_of_a_batch(silver, table, options):
+    everyone = [event(user_id=str(number)) for number in range(500)]
+    run_per_batch(lambda: gold.start_user_spend(silver.stream, table, options), silver, everyone)
+    first_files = set(table.read().inputFiles())
+    run_per_batch(lambda: gold.start_user_spend(silver.stream, table, options), silver, everyone[:7])
+    assert table.read().count() == 507 and first_files < set(table.read().inputFiles())
+    assert tuples(gold.current_spend(table).groupBy("purchase_count").count()) == [(1, 493), (2, 7)]
+
+
 def test_live_totals_follow_the_feed_files(spark, warehouse, table, options):
     for number, category in enumerate(["Books", None]):
         warehouse.feed.append_once(literal_rows(spark, [(None, category, 2.5, "u")], FEED), str(number))
-        gold.start_live_totals(warehouse.feed.stream_lines(), table, options).awaitTermination()
+        gold.start_live_totals(warehouse.feed.stream_lines(options.checkpoint), table, options).awaitTermination()
     assert tuples(table.read()) == [("all", None, 5.0, 2, 1), ("category", "Books", 2.5, 1, 1)]
 
 
@@ -231,4 +219,17 @@ def test_a_cart_and_its_purchase_meet_in_either_order_and_are_then_forgotten(sil
         ("early cart", "first purchase"),
         ("early cart", "second purchase"),
     ]
-    assert rows_in_state(query) == 3
+    # What remains is the last cart, and the last purchase under two slots and four salts.
+    assert rows_in_state(query) == 1 + 2 * 4
+
+
+def test_a_flood_of_carts_for_one_product_is_matched_in_several_tasks(silver, table, options):
+    carts = [event(f"cart {n}", f"10:{n // 60:02d}:{n % 60:02d}", event_type="add_to_cart") for n in range(600)]
+    spread = replace(options, state_partitions=4)
+    run_per_batch(
+        lambda: behaviour.start_cart_conversions(silver.stream, table, spread, salts=16),
+        silver,
+        [*carts, event("purchase", "10:20")],
+    )
+    assert tuples(table.read().select("cart_event_id")) == sorted((cart["event_id"],) for cart in carts)
+    assert max(count for _, count in tuples(table.read().groupBy("_metadata.file_name").count())) < 400

@@ -1,20 +1,28 @@
 """Rewriting a Parquet table's small files as large ones."""
 
+import logging
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.functions.events import fingerprint
 from tillhouse.operators.upkeep import TARGET_FILE_BYTES
 from tillhouse.session import temporary_settings
 from tillhouse.sources.files import Location
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.parquet_table import ParquetTable
+from tillhouse.sources.tables import Table, column_definitions
+
+log = logging.getLogger(__name__)
 
 _PARTITIONS_PER_JOB = 256
+_COUNTS = StructType(
+    [StructField(name, LongType()) for name in ("row_count", "files_before", "bytes_before", "files_after")]
+)
 
 
 class CompactionError(RuntimeError):
@@ -55,9 +63,28 @@ def compact(
     after = _measure_partitions(spark.read.schema(table.schema).parquet(destination), partition_by, checksum)
     if _row_counts(before) != _row_counts(after) or written != sum(found.checksum for found in after.values()):
         raise CompactionError(f"the rows in {destination} differ from those of the original")
-    counts = StructType.fromDDL("row_count bigint, files_before bigint, bytes_before bigint, files_after bigint")
     report = [(*values, found.rows, found.files, found.bytes, after[values].files) for values, found in before.items()]
-    return literal_rows(spark, report, StructType([*(table.schema[name] for name in partition_by), *counts]))
+    return literal_rows(spark, report, StructType([*(table.schema[name] for name in partition_by), *_COUNTS]))
+
+
+def compact_tables(
+    spark: SparkSession, tables: Sequence[Table], target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact each Parquet table under its own name, between two runs of the streams that write and follow it.
+
+    Returns each table's rows, files and bytes. One that fails stays as it was, and its row has the ``error``.
+    """
+    outcomes = []
+    for table in tables:
+        try:
+            if not isinstance(table, ParquetTable):
+                raise ValueError(f"the catalog of {table.name} compacts it; use the maintenance procedures")
+            partitions = table.rewrite_files(partial(compact, target_file_bytes=target_file_bytes)).collect()
+            outcomes.append((table.name, *(sum(each[name] for each in partitions) for name in _COUNTS.names), None))
+        except Exception as error:
+            log.warning("compacting %s failed: %s", table.name, error)
+            outcomes.append((table.name, *[None] * len(_COUNTS), str(error)))
+    return literal_rows(spark, outcomes, f"table_name string, {column_definitions(_COUNTS)}, error string")
 
 
 def _write_all(partitions: list[DataFrame], destination: str, partition_by: Sequence[str], checksum: Column) -> int:

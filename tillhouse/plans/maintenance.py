@@ -16,6 +16,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.snapshots import current_files, with_stored_bytes
 from tillhouse.operators.upkeep import Policy
 from tillhouse.session import run_together
+from tillhouse.sources.files import Location
+from tillhouse.sources.listing import is_bookkeeping, list_storage, qualified
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import sql_text
@@ -34,6 +36,14 @@ class Inventory(NamedTuple):
     listing: DataFrame
     root: str = "warehouse"
 
+    def listed_now(self) -> "Inventory":
+        """The inventory with the data files that ``root`` holds right now. All its paths are spelled alike."""
+        spark = self.files.sparkSession
+        root = Location(spark, self.root).absolute_path()
+        files = self.files.withColumn("file_path", qualified(spark, "file_path", root))
+        listing = list_storage(spark, root).where(~is_bookkeeping("file_path", root))
+        return Inventory(self.snapshots, files, listing, root)
+
 
 def sweep(
     inventory: Inventory,

@@ -7,12 +7,18 @@ from tillhouse.operators.silver import clean
 from tillhouse.plans.gold import CATEGORY_SALES, TOP_PRODUCTS, USER_STATS, GoldTable
 from tillhouse.queries.gold import GOLD_TOP_PRODUCTS_SQL, GOLD_TOP_USERS_SQL
 from tillhouse.queries.sql_parts import CLEANED, FEED, PRICE_IS_NAN, PURCHASES, REVENUE, TIMED_PURCHASES
+from tillhouse.schemas import FEED_LINE
 from tillhouse.session import run_together
-from tillhouse.sources.datasets import load
+from tillhouse.sources.datasets import dataset_path, load
+from tillhouse.sources.files import Location
+from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's purchases. It is only written once something was bought, so a missing one has none."""
+    if not Location(spark, dataset_path(data_dir, "purchase_feed")).exists():
+        return dashboard.parse_feed(literal_rows(spark, [], FEED_LINE))
     return dashboard.parse_feed(load(spark, data_dir, "purchase_feed"))
 
 

@@ -64,8 +64,9 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Bronze into a copy of Silver so that each event's latest version wins; returns the copy."""
     table = Warehouse.scratch(spark).silver
     silver.store(load(spark, data_dir, "silver_events"), table)
-    silver.apply_corrections(load(spark, data_dir, "bronze_events"), table)
-    return table.read().withColumnRenamed("processed_at", "version_at")
+    outcomes = silver.apply_corrections(load(spark, data_dir, "bronze_events"), table)
+    versions = table.read().withColumnRenamed("processed_at", "version_at")
+    return versions.join(outcomes, "event_id", "left").fillna({"outcome": "unchanged"})
 
 
 SILVER_UPSERT_CORRECTIONS_SQL = f"""
@@ -109,12 +110,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_log = warehouse.table("silver_batch_log")
     days = Replay(load(spark, data_dir, "bronze_events"), time_slot("ingested_at", DAY))
     options = replace(draining(warehouse, "silver", data_dir, "bronze_events"), drain=False, interval=timedelta(0))
-    query = start_cleaning(days.stream, warehouse.silver, options, batch_log=batch_log)
-    try:
-        for _ in days.release_periods():
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    days.play(start_cleaning(days.stream, warehouse.silver, options, batch_log=batch_log), days.periods())
     return batch_log.read()
 
 

@@ -8,6 +8,7 @@ from tillhouse.operators.gold import window_shortfall
 from tillhouse.queries.inputs import draining
 from tillhouse.queries.sql_parts import EVENT_TIME, FEED, PARSED, PURCHASES, REVENUE, TIMED_PURCHASES
 from tillhouse.sources.datasets import load, load_stream
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import behaviour, gold
 from tillhouse.streaming.chain import WINDOW_SALES_TABLE, start_chain
@@ -15,11 +16,11 @@ from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.runner import StreamJob
 
 
-def _drain(spark: SparkSession, data_dir: str, dataset: str, start: StreamJob, table_name: str) -> DataFrame:
+def _drain(spark: SparkSession, data_dir: str, dataset: str, start: StreamJob, table_name: str) -> Table:
     warehouse = Warehouse.scratch(spark)
     table, options = warehouse.table(table_name), draining(warehouse, table_name, data_dir, dataset)
     start(load_stream(spark, data_dir, dataset), table, options).awaitTermination()
-    return table.read()
+    return table
 
 
 _CLOSED_WINDOWS = f"""
@@ -32,7 +33,7 @@ HAVING window_end <= (SELECT max(event_timestamp) FROM purchases) - INTERVAL 10
 
 def gold_stream_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final 10-minute sales per category that the Silver stream publishes."""
-    return _drain(spark, data_dir, "silver_events", gold.start_window_sales, WINDOW_SALES_TABLE)
+    return _drain(spark, data_dir, "silver_events", gold.start_window_sales, WINDOW_SALES_TABLE).read()
 
 
 EXACT_WINDOW_SALES_SQL = f"WITH {TIMED_PURCHASES} {_CLOSED_WINDOWS}"
@@ -61,7 +62,8 @@ def gold_stream_late_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = load(spark, data_dir, "silver_events").drop("event_id", "session_id", "product_id", "platform")
     weeks = Replay(silver, F.unix_date(week_start(utc_date("processed_at"))))
     table.create(gold.closed_window_sales(weeks.stream).schema)
-    for _ in weeks.release_periods():
+    for week in weeks.periods():
+        weeks.release(week)
         gold.start_window_sales(weeks.stream, table, options).awaitTermination()
     return table.read().drop("unique_buyers")
 
@@ -96,7 +98,7 @@ WHERE missed_transactions <> 0 AND due.window_end <= (SELECT max(window_end) FRO
 
 def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals, overall and per category, kept current from the feed as a stream."""
-    return _drain(spark, data_dir, "purchase_feed", gold.start_live_totals, "live_totals")
+    return _drain(spark, data_dir, "purchase_feed", gold.start_live_totals, "live_totals").read()
 
 
 EXACT_LIVE_TOTALS_SQL = f"""
@@ -108,7 +110,7 @@ FROM feed GROUP BY ROLLUP (category) HAVING transactions > 0 AND (scope = 'all'
 
 def stream_user_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime spend, upserted from the Silver stream."""
-    return _drain(spark, data_dir, "silver_events", gold.start_user_spend, "user_spend").drop("bucket")
+    return gold.current_spend(_drain(spark, data_dir, "silver_events", gold.start_user_spend, "user_spend"))
 
 
 STREAM_USER_STATS_UPSERT_SQL = f"""
@@ -120,7 +122,7 @@ FROM purchases GROUP BY ALL"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed products of the past hour, every ten minutes."""
-    return _drain(spark, data_dir, "silver_events", behaviour.start_trending_products, "trending_products")
+    return _drain(spark, data_dir, "silver_events", behaviour.start_trending_products, "trending_products").read()
 
 
 STREAM_TRENDING_PRODUCTS_SQL = """
@@ -138,7 +140,7 @@ FROM counts WHERE window_end <= (SELECT max(event_timestamp) FROM viewed) - INTE
 
 def stream_session_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each stretch of a session that has been followed by 30 minutes of silence."""
-    return _drain(spark, data_dir, "silver_events", behaviour.start_closed_sessions, "closed_sessions")
+    return _drain(spark, data_dir, "silver_events", behaviour.start_closed_sessions, "closed_sessions").read()
 
 
 STREAM_SESSION_CLOSE_SQL = f"""
@@ -158,7 +160,7 @@ HAVING ended_at + INTERVAL 40 MINUTE <= (SELECT date_trunc('millisecond', max(ev
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart events matched with the purchases that follow within 30 minutes, as both stream in."""
-    return _drain(spark, data_dir, "silver_events", behaviour.start_cart_conversions, "cart_conversions")
+    return _drain(spark, data_dir, "silver_events", behaviour.start_cart_conversions, "cart_conversions").read()
 
 
 STREAM_CART_CONVERSION_SQL = """

@@ -1,12 +1,17 @@
 """The CSV files that the dashboard reads: the live purchase feed and the Gold exports."""
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.files import Location, write_once
+from tillhouse.sources.batches import BatchFolder
+from tillhouse.sources.checkpoints import Checkpoint
+from tillhouse.sources.files import Location
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.tables import column_definitions
 
 # RFC 4180 quoting, with nothing trimmed. Null and empty text are both written as an empty field.
 _DIALECT = {
@@ -18,46 +23,73 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
-
-
-def _read_csv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
-    if not Location(spark, path).exists():
-        return literal_rows(spark, [], schema)
-    return spark.read.options(**_DIALECT).csv(path, schema, header=header, multiLine=True, recursiveFileLookup=True)
+# The feed stores a line break within a value as a rare mark and a letter, and likewise the mark itself.
+_MARK = "\N{SYMBOL FOR ESCAPE}"
+_STAND_INS = {_MARK: f"{_MARK}e", "\n": f"{_MARK}n", "\r": f"{_MARK}r"}
 
 
 class PurchaseFeed:
-    """Headerless, append-only CSV with one subfolder per batch. A missing feed reads as an empty one."""
+    """Headerless CSV with exactly one line per purchase. A missing feed reads as an empty one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def append_once(self, purchases: DataFrame, commit: str) -> bool:
         """Add a batch of feed rows, unless it is empty or was added before; say whether it was added."""
 
         def write_unless_empty(path: str) -> bool:
             written = Observation()
-            rows = purchases.select(*schemas.FEED.names).observe(written, F.count("*").alias("lines"))
-            rows.write.options(**_DIALECT).csv(path)
+            _as_lines(purchases).observe(written, F.count("*").alias("lines")).write.text(path)
             return written.get["lines"] > 0
 
-        return write_once(Location(self.spark, self.path), commit, write_unless_empty)
+        return BatchFolder(Location(self.spark, self.path), ".csv").add_once(commit, write_unless_empty)
+
+    def replace(self, purchases: DataFrame) -> None:
+        """Make these rows the whole feed."""
+        _as_lines(purchases).write.mode("overwrite").text(self.path)
+        self._history().write_note({"replaced": uuid.uuid4().hex})
+
+    def last_replacement(self) -> str:
+        """A token that changes whenever the feed is replaced."""
+        return self._history().read_note().get("replaced", "")
 
     def read(self) -> DataFrame:
-        """The rows as :meth:`append_once` wrote them."""
-        return _read_csv(self.spark, self.path, schemas.FEED, header=False)
+        """The rows as they were written."""
+        columns = F.lit(column_definitions(schemas.FEED))
+        return self.lines().select(F.inline(F.array(F.from_csv("csv_line", columns, {"escape": '"'}))))
 
     def lines(self) -> DataFrame:
-        """Raw ``csv_line`` rows, for feeds whose writer may have torn a line: damage stays within that line."""
-        if not Location(self.spark, self.path).exists():
+        """One ``csv_line`` record per stored line, so that the damage of a torn line stays within it."""
+        if not self.exists():
             return literal_rows(self.spark, [], "csv_line string")
-        return self.spark.read.text(self.path, recursiveFileLookup=True).toDF("csv_line")
+        return _as_records(self.spark.read.text(self.path, recursiveFileLookup=True))
 
-    def stream_lines(self, **options: str) -> DataFrame:
-        """Raw ``csv_line`` rows as batches are added."""
+    def stream_lines(self, checkpoint: str, **options: str) -> DataFrame:
+        """The same records as batches are added, for the stream that keeps its place in ``checkpoint``."""
         Location(self.spark, self.path).make_folder()
-        return self.spark.readStream.options(**options).text(self.path, recursiveFileLookup=True).toDF("csv_line")
+        Checkpoint(self.spark, checkpoint).bind(self.path, self._history().read_note())
+        return _as_records(self.spark.readStream.options(**options).text(self.path, recursiveFileLookup=True))
+
+    def _history(self) -> Location:
+        return Location(self.spark, self.path) / "_history.json"
+
+
+def _as_lines(purchases: DataFrame) -> DataFrame:
+    line = F.to_csv(F.struct(*schemas.FEED.names), _DIALECT)
+    for character, stand_in in _STAND_INS.items():
+        line = F.replace(line, F.lit(character), F.lit(stand_in))
+    return purchases.select(line.alias("value"))
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    record = F.col("value")
+    for character, stand_in in reversed(_STAND_INS.items()):
+        record = F.replace(record, F.lit(stand_in), F.lit(character))
+    return lines.select(record.alias("csv_line"))
 
 
 class Export:
@@ -72,4 +104,7 @@ class Export:
         rows.select(*self.schema.names).write.options(**_DIALECT).csv(self.path, "overwrite", header=True)
 
     def read(self) -> DataFrame:
-        return _read_csv(self.spark, self.path, self.schema, header=True)
+        if not Location(self.spark, self.path).exists():
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.options(**_DIALECT)
+        return reader.csv(self.path, self.schema, header=True, multiLine=True, recursiveFileLookup=True)

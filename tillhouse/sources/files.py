@@ -1,11 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
+import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.schemas import STORED_FILE
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -14,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -67,11 +66,12 @@ class Location:
         finally:
             stream.close()
 
+    def read_note(self) -> dict:
+        """The small JSON object in this file, or an empty one if the file is missing or was left blank."""
+        return json.loads(self.exists() and self.read_text() or "{}")
 
-def list_storage(spark: SparkSession, root: str) -> DataFrame:
-    """The full path, size and time of each file under ``root``, but for hidden and empty ones. None is opened."""
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return files.select("path", "length", "modificationTime").toDF(*STORED_FILE.names)
+    def write_note(self, note: dict) -> None:
+        self.write_text(json.dumps(note))
 
 
 def write_once(folder: Location, commit: str, write: Callable[[str], bool | None]) -> bool:

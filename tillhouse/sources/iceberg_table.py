@@ -1,14 +1,15 @@
 """Tables in an Iceberg catalog, where every write is one atomic commit."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, sql_text
 
 _COMMIT_PROPERTY = "tillhouse-commit"
 
@@ -18,6 +19,12 @@ class IcebergTable(Table):
 
     format = "iceberg"
 
+    def last_replacement(self) -> str:
+        return self._last_snapshot(F.col("operation").isin("overwrite", "delete") | F.col("parent_id").isNull())
+
+    def last_load(self) -> str:
+        return self._last_snapshot((F.col("operation") != "replace") & F.col("summary")[_COMMIT_PROPERTY].isNull())
+
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}")
         writer = rows.writeTo(self.name).using(self.format)
@@ -41,6 +48,11 @@ class IcebergTable(Table):
         span = {"start-snapshot-id": added.parent_id, "end-snapshot-id": added.snapshot_id}
         return reader.options(**span).load(self.name)
 
+    def forget_replaced_rows(self) -> None:
+        catalog, _, table = self.name.partition(".")
+        arguments = f"table => {sql_text(table)}, older_than => TIMESTAMP '{datetime.now(UTC)}', retain_last => 1"
+        self.spark.sql(f"CALL {catalog}.system.expire_snapshots({arguments})")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         if "partition" not in self.spark.table(f"{self.name}.partitions").columns:
             raise ValueError(f"{self.name} is not partitioned")
@@ -54,8 +66,14 @@ class IcebergTable(Table):
             merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     def _snapshot_of(self, commit: str) -> Row | None:
+        return self._snapshots().where(F.col("summary")[_COMMIT_PROPERTY] == commit).first()
+
+    def _last_snapshot(self, condition: Column) -> str:
+        return str(self._snapshots().where(condition).agg(F.max_by("snapshot_id", "committed_at")).first()[0] or "")
+
+    def _snapshots(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(f"{self.name}.snapshots").where(F.col("summary")[_COMMIT_PROPERTY] == commit).first()
+        return self.spark.table(f"{self.name}.snapshots")
 
     def _with_all_columns(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.read().schema)

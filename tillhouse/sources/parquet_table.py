@@ -1,7 +1,9 @@
 """Tables of plain Parquet files in the session catalog."""
 
 import json
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -10,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.events import is_among
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.files import Location, write_once
+from tillhouse.sources.batches import BatchFolder
+from tillhouse.sources.checkpoints import Checkpoint
+from tillhouse.sources.files import Location
+from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table, column_definitions, sql_text
 
@@ -30,6 +35,9 @@ class ParquetTable(Table):
     A replacement is written to the folder that is not in use and the catalog is pointed at it afterwards, so
     readers never meet half-written files and storage stays bounded at two copies. A table that is partitioned or
     changes its columns has to be entered into the catalog anew, and is briefly missing from it.
+
+    One small file beside the data holds its history: a token each for the last replacement, load and compaction,
+    and each stream's last batch number that compaction has merged.
     """
 
     format = "parquet"
@@ -52,22 +60,31 @@ class ParquetTable(Table):
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def stream(self, checkpoint: str, **options: str) -> DataFrame:
+        follower, history = Checkpoint(self.spark, checkpoint), self._history(self._layout().path).read_note()
+        first, place = follower.bind(self.name, history), follower.folder.absolute_path()
+        (self.folder / f"_followers/{uuid.uuid5(uuid.NAMESPACE_URL, place)}").write_text(place)
+        if history.get("merged"):
+            # Files that were merged after the stream began hold only rows that it has read.
+            options["pathGlobFilter"] = f"{{batch-*,part-*,merged-{first['merged']}-*}}"
+        return super().stream(checkpoint, **options)
+
+    def last_replacement(self) -> str:
+        return self._history(self._layout().path).read_note().get("replaced", "")
+
+    def last_load(self) -> str:
+        return self._history(self._layout().path).read_note().get("loaded", "")
+
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         live = self._layout() if self.exists() else None
-        if live and not live.external:
-            raise ValueError(f"{self.name} is not an external table; its files are not ours to replace")
-        spare = self.folder / (_GREEN if live and live.path.endswith(f"/{_BLUE}") else _BLUE)
+        spare = self._spare(live)
         _writer(rows, partition_by).option("partitionOverwriteMode", "static").parquet(spare.path, "overwrite")
-
-        if live and not (live.partition_by or partition_by) and self.read().dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(spare.path)}")
-            return
-        if live:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.register(spare.path, rows.schema, partition_by)
+        self._record(spare.path, "replaced", "loaded")
+        self._switch(live, spare, rows, partition_by)
 
     def append(self, rows: DataFrame) -> None:
         live = self._layout()
+        self._record(live.path, "loaded")
         _writer(rows, live.partition_by).parquet(live.path, "append")
         if live.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
@@ -76,16 +93,57 @@ class ParquetTable(Table):
         live = self._layout()
         if not live.reads_subfolders:
             raise ValueError(f"{self.name} must be unpartitioned, with recursiveFileLookup, to take whole batches")
-        return write_once(Location(self.spark, live.path), commit, rows.write.parquet)
+        stream, number = _stream_and_number(commit)
+        if number <= self._history(live.path).read_note().get("batches", {}).get(stream, -1):
+            return False
+        return self._batches(live).add_once(commit, rows.write.parquet)
 
-    def read_commit(self, commit: str) -> DataFrame:
-        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{self._layout().path}/{commit}")
+    def read_commit(self, commit: str) -> DataFrame | None:
+        paths = self._batches(self._layout()).paths(commit)
+        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(*paths) if paths else None
 
     def replace_partitions(self, rows: DataFrame) -> None:
         live = self._partitioned_layout()
+        self._record(live.path, "replaced", "loaded")
         _writer(rows, live.partition_by).option("partitionOverwriteMode", "dynamic").parquet(live.path, "overwrite")
         self.spark.catalog.recoverPartitions(self.name)
 
+    def forget_replaced_rows(self) -> None:
+        """Overwrites the spare folder with no rows, which leaves no files, and doesn't mark it as finished."""
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        writer = literal_rows(self.spark, [], "part int, value int").write.partitionBy("part").options(**options)
+        writer.parquet(self._spare(self._layout()).path, "overwrite")
+
+    def rewrite_files(self, copy: Callable[[DataFrame, str, Sequence[str]], DataFrame]) -> DataFrame:
+        """Switch to the files that ``copy`` writes and verifies, given the rows, a new path and the partition columns.
+
+        The rows stay the same, so this is no replacement: the streams that write and follow the table, which must
+        be paused, go on afterwards. It is refused if one of the followers has not caught up. Returns ``copy``'s report.
+        """
+        live, token = self._layout(), uuid.uuid4().hex
+        batches, history, spare = self._batches(live), self._history(live.path).read_note(), self._spare(live)
+        batches.finish_interrupted()
+        rows = self.read()
+        paths = sorted(rows.inputFiles())
+        self._require_followers_caught_up(paths, history)
+
+        self.forget_replaced_rows()
+        copied = spare / f"_{token}"
+        try:
+            report = copy(rows, copied.path, [live.partition_by] if live.partition_by else [])
+            moved = _move_files(copied, spare, f"merged-{token}-")
+        finally:
+            copied.remove()
+        if sorted(self.read().inputFiles()) != paths:
+            raise RuntimeError(f"{self.name} was written to while it was being compacted")
+        if moved:
+            commits = filter(None, map(batches.commit_of, paths))
+            merged = [*history.get("batches", {}).items(), *map(_stream_and_number, commits)]
+            self._history(spare.path).write_note(history | {"merged": token, "batches": dict(sorted(merged))})
+            (spare / "_SUCCESS").write_text("")
+            self._switch(live, spare, rows, live.partition_by)
+        return report
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrites the partitions that ``rows`` touch. The partition column must follow from the keys."""
         partition = self._partitioned_layout().partition_by
@@ -95,6 +153,42 @@ class ParquetTable(Table):
                 kept = lookup(self.read().where(is_among(partition, touched)), updates.select(*keys), keys, "left_anti")
                 self.replace_partitions(kept.unionByName(updates))
 
+    def _history(self, path: str) -> Location:
+        return Location(self.spark, f"{path}/_history.json")
+
+    def _record(self, path: str, *events: str) -> None:
+        history = self._history(path)
+        history.write_note(history.read_note() | dict.fromkeys(events, uuid.uuid4().hex))
+
+    def _batches(self, live: _Layout) -> BatchFolder:
+        folder = Location(self.spark, live.path)
+        if (folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.name} belongs to Spark's file sink, which would hide any other files")
+        return BatchFolder(folder, ".parquet")
+
+    def _spare(self, live: _Layout | None) -> Location:
+        if live and not live.external:
+            raise ValueError(f"{self.name} is not an external table; its files are not ours to replace")
+        return self.folder / (_GREEN if live and live.path.endswith(f"/{_BLUE}") else _BLUE)
+
+    def _switch(self, live: _Layout | None, spare: Location, rows: DataFrame, partition_by: str | None) -> None:
+        if live and not (live.partition_by or partition_by) and self.spark.table(self.name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(spare.path)}")
+            return
+        if live:
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self.register(spare.path, rows.schema, partition_by)
+
+    def _require_followers_caught_up(self, paths: Sequence[str], history: dict) -> None:
+        followers = self.folder / "_followers"
+        for follower in (Checkpoint(self.spark, (followers / name).read_text()) for name in followers.names("*")):
+            first = follower.source()
+            # A checkpoint that is gone, or that followed an earlier version, can't go on anyway.
+            if first.get("replaced") == history.get("replaced", ""):
+                due = [path for path in paths if not re.search(rf"/merged-(?!{first['merged']}-)[^/]*$", path)]
+                if not follower.has_processed(due):
+                    raise RuntimeError(f"the stream at {follower.folder.path} has not caught up with {self.name}")
+
     def _layout(self) -> _Layout:
         self._require()
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
@@ -133,3 +227,17 @@ def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
         return rows.write
     # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
     return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+
+
+def _stream_and_number(commit: str) -> tuple[str, int]:
+    stream, _, number = commit.rpartition("-")
+    return (stream, int(number)) if stream and number.isdecimal() else (commit, 0)
+
+
+def _move_files(source: Location, target: Location, prefix: str) -> int:
+    """Move the data files, with their partition folders, putting ``prefix`` before their names; say how many."""
+    target.make_folder()
+    names = source.names("part-*")
+    for name in names:
+        (source / name).move_to(target / f"{prefix}{name}")
+    return len(names) + sum(_move_files(source / name, target / name, prefix) for name in source.names("*=*"))

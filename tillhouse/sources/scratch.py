@@ -17,23 +17,30 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Everything that this process puts in the shared folder goes into one subfolder of its own.
 _OWN_FOLDER = f"tillhouse-{uuid.uuid4().hex}"
+_OWN_NAMESPACES = f"scratch_{uuid.uuid4().hex}_"
 
 
 def _configured_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
+def _require_single_machine(spark: SparkSession) -> None:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
 def use_default_folder(spark: SparkSession, path: str) -> None:
-    """Make ``path`` the shared folder, unless the session has one."""
+    """Make ``path`` the shared folder, unless the session has one. A cluster is never given a local path unasked."""
     if not _configured_folder(spark):
+        if Location(spark, path).is_local():
+            _require_single_machine(spark)
         spark.sparkContext.setCheckpointDir(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
     if not _configured_folder(spark):
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        _require_single_machine(spark)
         temporary = tempfile.mkdtemp(prefix="tillhouse-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         use_default_folder(spark, Path(temporary).as_uri())
@@ -45,8 +52,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_namespace() -> str:
+    """An unused name for a namespace of scratch tables."""
+    return f"{_OWN_NAMESPACES}{uuid.uuid4().hex}"
+
+
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove what this process has put in the shared folder. Results that still read from there stop working."""
+    """Remove this process's scratch files and namespaces. Results that still read from them stop working."""
+    for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE '{_OWN_NAMESPACES}*'").collect():
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
     Location(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}").remove()
 
 

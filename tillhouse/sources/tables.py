@@ -41,8 +41,12 @@ class Table(ABC):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The rows as they are appended. ``options`` go to the reader, for example to bound a micro-batch."""
+    def stream(self, checkpoint: str, **options: str) -> DataFrame:
+        """The rows as they are appended, for the stream that keeps its place in ``checkpoint``.
+
+        That stream reads no row twice: it passes over compacted files, and fails if the table was replaced.
+        ``options`` go to the reader, for example to bound a micro-batch.
+        """
         self._require()
         return self.spark.readStream.options(**options).table(self.name)
 
@@ -58,6 +62,14 @@ class Table(ABC):
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definitions(missing)})")
 
+    @abstractmethod
+    def last_replacement(self) -> str:
+        """A token that changes whenever stored rows are replaced."""
+
+    @abstractmethod
+    def last_load(self) -> str:
+        """A token that changes whenever rows are written by other means than :meth:`append_once`."""
+
     @abstractmethod
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from it; a failure leaves it as it was."""
@@ -68,11 +80,15 @@ class Table(ABC):
 
     @abstractmethod
     def append_once(self, rows: DataFrame, commit: str) -> bool:
-        """Add ``rows``, all or none, unless ``commit`` was added before; say whether they were added."""
+        """Add ``rows`` exactly once, unless ``commit`` was added before; say whether they were added."""
+
+    @abstractmethod
+    def read_commit(self, commit: str) -> DataFrame | None:
+        """The rows that :meth:`append_once` added as ``commit``, unless they have since been merged with others."""
 
     @abstractmethod
-    def read_commit(self, commit: str) -> DataFrame:
-        """The rows that :meth:`append_once` added as ``commit``."""
+    def forget_replaced_rows(self) -> None:
+        """Leave no copy in storage of rows that the table no longer has."""
 
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:

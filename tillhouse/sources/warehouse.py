@@ -1,8 +1,6 @@
 """One deployment's tables, CSV files and checkpoints."""
 
-import uuid
 from collections.abc import Mapping
-from itertools import count
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -11,14 +9,11 @@ from tillhouse.sources.csv_files import Export, PurchaseFeed
 from tillhouse.sources.files import Location
 from tillhouse.sources.iceberg_table import IcebergTable
 from tillhouse.sources.parquet_table import ParquetTable
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import new_folder, new_namespace
 from tillhouse.sources.tables import Table
 
 TABLE_FORMATS = (ParquetTable.format, IcebergTable.format)
 
-_SCRATCH_PREFIX = f"scratch_{uuid.uuid4().hex}"
-_scratch_numbers = count()
-
 
 class Warehouse:
     """Tables are named within ``namespace``; files go under ``root``, on any file system that Spark can reach.
@@ -48,7 +43,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "warehouse"), f"{_SCRATCH_PREFIX}_{next(_scratch_numbers)}")
+        return cls(spark, new_folder(spark, "warehouse"), new_namespace())
 
     def table(self, name: str) -> Table:
         """The table ``name``, which need not exist yet. A name with a dot carries its own namespace."""
@@ -66,9 +61,3 @@ class Warehouse:
 
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}.txt"
-
-
-def drop_scratch_namespaces(spark: SparkSession) -> None:
-    """Take the scratch warehouses that this process has made out of the catalog."""
-    for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE '{_SCRATCH_PREFIX}_*'").collect():
-        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")

@@ -12,7 +12,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sessions import VISIT_GAP
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.combine import bundle_copies
-from tillhouse.streaming.runner import StreamOptions, start_appending, start_batches
+from tillhouse.streaming.runner import StreamOptions, require_empty_unless_resuming, start_appending, start_batches
 from tillhouse.streaming.watermarks import ALLOWED_LATENESS, real_time, watermarked, window_bounds
 
 
@@ -40,6 +40,7 @@ def start_trending_products(
         ranked = top_per_group(closed, ["window_start"], [F.desc("views"), "product_id"], places)
         return ranked.select("window_start", "window_end", "place", "product_id", "views")
 
+    require_empty_unless_resuming(options, table)
     table.create(leaders(counts).schema)
     return start_batches(counts, lambda batch: batch.append(table, leaders(batch.rows)), options)
 
@@ -72,11 +73,14 @@ def start_cart_conversions(
     options: StreamOptions,
     within: timedelta = 30 * MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a cart and a purchase of that product that follows in the session ``within`` the time.
 
-    The cart's time slot is part of the join key, and a purchase looks in its own slot and the one before.
-    That spreads a busy session over the tasks, and a row is only compared with rows near it in time.
+    The cart's time slot is part of the join key, and a purchase looks in its own slot and the one before, so a row
+    is only compared with rows near it in time. A slot's carts are dealt over ``salts`` keys, which each purchase
+    visits, so a flood on one session and product spreads over that many tasks. A checkpoint's ``salts`` may be
+    raised later, but not lowered.
     """
     item = ["session_id", "product_id"]
 
@@ -89,7 +93,8 @@ def start_cart_conversions(
     bought = side(is_purchase(), "purchase_event_id", "purchased_at")
     looking_back = bought.withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
     pairs = (
-        carts.join(looking_back, [*item, "slot"])
+        carts.withColumn("salt", F.pmod(F.hash("carted_at", "cart_event_id"), salts))
+        .join(looking_back.withColumn("salt", F.explode(F.lit(list(range(salts))))), [*item, "slot", "salt"])
         .where(F.col("purchased_at").between(F.col("carted_at"), F.col("carted_at") + F.lit(within)))
         .withColumns({name: real_time(name) for name in ("carted_at", "purchased_at")})
         .withColumn("cart_event_id", F.explode("cart_event_id"))

@@ -1,7 +1,6 @@
 """The three streams as one chain: topic to Bronze to Silver and the feed to Gold."""
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,10 +34,7 @@ def start_chain(messages: DataFrame, warehouse: Warehouse, options: StreamOption
 
 
 def _stages(messages: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Iterator[StreamingQuery]:
-    def stage(name: str) -> StreamOptions:
-        return replace(options, checkpoint=f"{options.checkpoint.rstrip('/')}/{name}")
-
-    yield start_ingest(messages, warehouse.bronze, stage("bronze_events"))
-    yield start_cleaning(warehouse.bronze.stream(), warehouse.silver, stage("silver_events"), warehouse.feed)
-    sales = warehouse.table(WINDOW_SALES_TABLE)
-    yield start_window_sales(warehouse.silver.stream(), sales, stage(WINDOW_SALES_TABLE))
+    ingest, cleaning, sales = map(options.within, ("bronze_events", "silver_events", WINDOW_SALES_TABLE))
+    yield start_ingest(messages, warehouse.bronze, ingest)
+    yield start_cleaning(warehouse.bronze.stream(cleaning.checkpoint), warehouse.silver, cleaning, warehouse.feed)
+    yield start_window_sales(warehouse.silver.stream(sales.checkpoint), warehouse.table(WINDOW_SALES_TABLE), sales)

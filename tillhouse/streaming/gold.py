@@ -10,8 +10,9 @@ from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import duration_text
 from tillhouse.operators.dashboard import live_totals, parse_feed
 from tillhouse.operators.gold import SALES_WINDOW, purchases, sales_measures
+from tillhouse.operators.ranking import first_per_group
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.runner import StreamOptions, start_appending, start_batches
+from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_appending, start_batches
 from tillhouse.streaming.watermarks import ALLOWED_LATENESS, watermarked, window_bounds
 
 SALES_INTERVAL = timedelta(seconds=30)
@@ -44,11 +45,12 @@ def start_window_sales(
     return start_appending(closed_window_sales(silver, width, lateness), table, options, SALES_INTERVAL)
 
 
-def start_user_spend(silver: DataFrame, table: Table, options: StreamOptions, buckets: int = 16) -> StreamingQuery:
-    """Keep one row of lifetime spend per user in ``table``.
+def start_user_spend(silver: DataFrame, table: Table, options: StreamOptions, fold_every: int = 120) -> StreamingQuery:
+    """Keep each user's lifetime spend in ``table``, from which :func:`current_spend` reads it.
 
-    The totals live in the stream's state and each batch stores those of its users, so storing a batch twice does
-    no harm. The table is partitioned into ``buckets`` by user; keep that number for the life of the table.
+    The totals live in the stream's state. A batch appends only those of its own users, with its number, so storing
+    it twice does no harm. Every ``fold_every`` batches the outdated rows are dropped. The first batch of a new
+    checkpoint replaces the table, as the stream then counts from the start.
     """
     spend = (
         purchases(silver)
@@ -59,10 +61,33 @@ def start_user_spend(silver: DataFrame, table: Table, options: StreamOptions, bu
             F.min("event_timestamp").alias("first_purchase_at"),
             F.max("event_timestamp").alias("last_purchase_at"),
         )
-        .withColumn("bucket", F.pmod(F.hash("user_id"), buckets))
     )
-    table.create(spend.schema, partition_by="bucket")
-    return start_batches(spend, lambda batch: table.upsert(batch.rows, ["user_id"]), options, mode="update")
+
+    def numbered(totals: DataFrame, number: int) -> DataFrame:
+        return totals.withColumn("batch_no", F.lit(number).cast("long"))
+
+    def upsert(batch: MicroBatch) -> None:
+        changed = numbered(batch.rows, batch.number).hint("rebalance")
+        if batch.number == 0:
+            table.replace(changed)
+            return
+        batch.append(table, changed)
+        if batch.number % fold_every == 0:
+            table.replace(numbered(current_spend(table), batch.number))
+
+    table.create(numbered(spend, 0).schema)
+    return start_batches(spend, upsert, options, mode="update")
+
+
+def follow_user_spend(silver: Table, table: Table, options: StreamOptions, **read_options: str) -> StreamingQuery:
+    """:func:`start_user_spend` with one checkpoint per version of Silver, so a rebuilt Silver is counted afresh."""
+    options = options.within(silver.last_replacement())
+    return start_user_spend(silver.stream(options.checkpoint, **read_options), table, options)
+
+
+def current_spend(table: Table) -> DataFrame:
+    """One row per user: the latest that :func:`start_user_spend` has stored."""
+    return first_per_group(table.read(), ["user_id"], [F.desc("batch_no")]).drop("batch_no")
 
 
 def start_live_totals(feed_lines: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:

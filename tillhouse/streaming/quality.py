@@ -10,7 +10,7 @@ from tillhouse.functions.times import utc_date
 from tillhouse.operators.quality import SILVER_RULES, Rule, rule_report, split_by_rules, succeeded
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_batches
+from tillhouse.streaming.runner import MicroBatch, StreamOptions, require_empty_unless_resuming, start_batches
 
 _COUNTS = ("element_count", "unexpected_count")
 
@@ -50,6 +50,7 @@ def start_quality_monitor(
             lambda: count(batch),
         )
 
+    require_empty_unless_resuming(options, passed, quarantine, metrics)
     outputs = (*split_by_rules(silver, rules), with_counts_of(silver, None, ""))
     for table, rows in zip((passed, quarantine, metrics), outputs):
         table.create(rows.schema)

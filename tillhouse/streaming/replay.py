@@ -1,8 +1,9 @@
 """Playing stored rows back as a stream, period by period, to see what a streaming job would have made of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.datasets import parquet_stream
 from tillhouse.sources.files import Location
@@ -20,8 +21,21 @@ class Replay:
         rows.withColumn("period", period.cast("long")).write.partitionBy("period").parquet(self._waiting.path)
         self.stream = parquet_stream(spark, self._released.path, rows.schema)
 
-    def release_periods(self) -> Iterator[int]:
-        """Let one more period into :attr:`stream` per step, in order. All its files appear at once."""
-        for period in sorted(int(name.partition("=")[2]) for name in self._waiting.names("period=*")):
-            (self._waiting / f"period={period}").move_to(self._released / str(period))
-            yield period
+    def periods(self) -> list[int]:
+        """The periods that have not been released, in order."""
+        return sorted(int(name.partition("=")[2]) for name in self._waiting.names("period=*"))
+
+    def release(self, period: int) -> None:
+        """Let one period into :attr:`stream`. All its files appear at once."""
+        (self._waiting / f"period={period}").move_to(self._released / str(period))
+
+    def play(self, query: StreamingQuery, periods: Iterable[int]) -> None:
+        """Give a running ``query`` one micro-batch per period, and then stop it."""
+        try:
+            for period in periods:
+                self.release(period)
+                # A trigger that had looked just before the release could end the first wait early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.times import duration_text
 from tillhouse.session import temporary_settings
+from tillhouse.sources.checkpoints import Checkpoint, SourceReplaced
+from tillhouse.sources.csv_files import PurchaseFeed
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Table
 
@@ -48,6 +50,10 @@ class StreamOptions:
     interval: timedelta | None = None
     state_partitions: int | None = None
 
+    def within(self, name: str) -> "StreamOptions":
+        """The same options with a checkpoint of its own, in the subfolder ``name``."""
+        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
+
 
 StreamJob = Callable[[DataFrame, Table, StreamOptions], StreamingQuery]
 
@@ -66,20 +72,29 @@ class MicroBatch:
             rows.write.format("noop").mode("append").save()
 
 
+def require_empty_unless_resuming(options: StreamOptions, *outputs: Table) -> None:
+    """Refuse a new checkpoint for tables that have rows, as the stream would publish everything a second time."""
+    for table in outputs:
+        if table.exists() and Checkpoint(table.spark, options.checkpoint).is_new() and not table.read().isEmpty():
+            raise ValueError(f"{table.name} has rows but {options.checkpoint} is new; give the stream a new table too")
+
+
 def start_appending(
     rows: DataFrame, table: Table, options: StreamOptions, interval: timedelta = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append ``rows`` to ``table`` through the format's own exactly-once sink, creating the table if needed.
-
-    A new checkpoint is refused for a table that has rows. The sink would either skip the new batches, whose
-    numbers it has seen before, or publish everything a second time.
-    """
-    resumes = Location(rows.sparkSession, options.checkpoint).names("*")
-    if not resumes and table.exists() and not table.read().isEmpty():
-        raise ValueError(f"{table.name} has rows but {options.checkpoint} is new; give the stream a new table too")
+    """Append each micro-batch of ``rows`` to ``table`` once, creating the table if needed."""
+    require_empty_unless_resuming(options, table)
     table.create(rows.schema)
-    with temporary_settings(rows.sparkSession, _settings(rows.sparkSession, options)):
-        return _writer(rows, options, interval).format(table.format).outputMode("append").toTable(table.name)
+    return start_batches(rows, lambda batch: batch.append(table, batch.rows), options, interval)
+
+
+def await_follower(query: StreamingQuery, source: Table | PurchaseFeed, every_seconds: float = 10) -> None:
+    """Wait for a stream to end. If its ``source`` is replaced meanwhile, stop it and raise ``SourceReplaced``."""
+    version = source.last_replacement()
+    while not query.awaitTermination(every_seconds):
+        if source.last_replacement() != version:
+            query.stop()
+            raise SourceReplaced("the stream's source was replaced while it ran")
 
 
 def start_batches(
@@ -93,7 +108,9 @@ def start_batches(
     stream_id: Future[str] = Future()
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(MicroBatch(batch, number, f"{stream_id.result()}-{number:010d}"))
+        # The stateful part is planned by now. What follows may adapt, so that a small batch becomes one file.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(MicroBatch(batch, number, f"{stream_id.result()}-{number:010d}"))
 
     with temporary_settings(rows.sparkSession, _settings(rows.sparkSession, options)):
         query = _writer(rows, options, interval).outputMode(mode).foreachBatch(handle_batch).start()

@@ -1,7 +1,9 @@
 """From Bronze into Silver and the live purchase feed."""
 
 import logging
-from datetime import timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.events import has
-from tillhouse.functions.times import HOUR, utc_date
+from tillhouse.functions.times import HOUR, MINUTE, instant, utc_date
 from tillhouse.operators.dashboard import feed_rows
-from tillhouse.operators.silver import arrival_order, stamped, typed
+from tillhouse.operators.silver import arrival_order, stamped, stored_ids, typed
 from tillhouse.schemas import EVENT_FIELDS, SILVER
 from tillhouse.sources.csv_files import PurchaseFeed
+from tillhouse.sources.files import Location
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.combine import thin_out_copies
 from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_appending, start_batches
@@ -24,6 +28,8 @@ log = logging.getLogger(__name__)
 
 CLEANING_INTERVAL = timedelta(seconds=5)
 
+# How far ahead of this machine's clock the one that stamps Bronze rows may be.
+_CLOCK_SKEW = 5 * MINUTE
 _BATCH_LOG = (
     "batch_no bigint, ingest_date date, input_rows bigint, null_id_rows bigint, repeat_rows bigint, written_rows bigint"
 )
@@ -42,6 +48,9 @@ def start_cleaning(
     Here the state is a count per id, which is summed before the shuffle: an id is new if all its copies so far
     are in the current batch. Ids are never forgotten, so a repeat is dropped however late it comes.
     Each batch's counts are logged, and also appended to ``batch_log`` if one is given.
+
+    Batch jobs may write Silver while the stream is paused, and a new checkpoint may meet a Silver that has rows. The
+    stream then leaves out the events that are stored already, and writes the feed anew from Silver.
     """
     silver.create(SILVER)
     if batch_log:
@@ -51,12 +60,21 @@ def start_cleaning(
     counts = _batch_counts(bronze)
 
     def write(batch: MicroBatch) -> None:
+        ids, loaded_until = _first_arrivals(batch.rows), _catch_up_with_batch_jobs(silver, feed, options)
+        if loaded_until is None:
+            write_new(batch, ids)
+        else:
+            with _checked_against(silver, ids, loaded_until) as checked:
+                write_new(batch, checked)
+
+    def write_new(batch: MicroBatch, ids: DataFrame) -> None:
         counted = Observation()
-        new = _first_arrivals(batch.rows).observe(counted, *counts).where("is_new")
-        batch.append(silver, stamped(typed(new).select(*EVENT_FIELDS)))
+        batch.append(silver, stamped(typed(ids.observe(counted, *counts).where("is_new")).select(*EVENT_FIELDS)))
         log.info("Silver batch %d: %s", batch.number, counted.get)
-        if feed:
-            feed.append_once(feed_rows(silver.read_commit(batch.commit)), batch.commit)
+        if feed and (added := silver.read_commit(batch.commit)):
+            feed.append_once(feed_rows(added), batch.commit)
+        elif feed:
+            feed.replace(feed_rows(silver.read()))
         if batch_log:
             entry = literal_rows(silver.spark, [(batch.number, *counted.get.values())], _BATCH_LOG)
             batch_log.append_once(entry, batch.commit)
@@ -65,6 +83,32 @@ def start_cleaning(
     return start_batches(both, write, options, CLEANING_INTERVAL, mode="update")
 
 
+def _catch_up_with_batch_jobs(silver: Table, feed: PurchaseFeed | None, options: StreamOptions) -> datetime | None:
+    """The time up to which Bronze rows may have reached Silver by other means than this stream, if any have."""
+    place, load = Location(silver.spark, options.checkpoint) / "silver.json", silver.last_load()
+    note = place.read_note()
+    if note.get("load") != load:
+        stored = silver.read()
+        note = {"load": load, "until": None if stored.isEmpty() else (datetime.now(UTC) + _CLOCK_SKEW).isoformat()}
+        if feed and (note["until"] or feed.exists()):
+            feed.replace(feed_rows(stored))
+        place.write_note(note)
+    return note["until"] and datetime.fromisoformat(note["until"])
+
+
+@contextmanager
+def _checked_against(silver: Table, ids: DataFrame, loaded_until: datetime) -> Iterator[DataFrame]:
+    """``ids``, of which those that Silver holds are not new. Once the stream is past that time, Silver isn't read."""
+    arrived = F.col("ingested_at") if "ingested_at" in ids.columns else F.lit(None)
+    with materialized(ids, silver.spark) as ids:
+        doubtful = ids.where("is_new").where(arrived.isNull() | (arrived <= instant(loaded_until)))
+        if doubtful.isEmpty():
+            yield ids
+        else:
+            known = stored_ids(silver.read(), doubtful).withColumn("known", F.lit(True))
+            yield ids.join(known, "event_id", "left").withColumn("is_new", F.col("is_new") & ~has("known"))
+
+
 def _first_arrivals(arrivals_and_totals: DataFrame) -> DataFrame:
     ids = arrivals_and_totals.groupBy("event_id").agg(
         F.min("arrival").alias("arrival"),
