@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_of, event, frame, message, raw, silver_of
 from tests.compare import assert_same_rows, records, tuples
-from tillhouse.functions.times import utc_text
+from tillhouse.functions.times import around_days, utc_text
 from tillhouse.operators import quality
 from tillhouse.operators.gold import category_sales
 from tillhouse.operators.silver import clean, with_price_from
+from tillhouse.operators.suites import suite_report
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.refresh import refresh
-from tillhouse.schemas import CHECKOUT_FIELDS, DECLARED_RULE, MESSAGE
+from tillhouse.schemas import CHECKOUT_FIELDS, DECLARED_RULE, MESSAGE, SILVER
 from tillhouse.sources.datasets import load
+from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import TableUnreadable
 
 
@@ -53,7 +56,21 @@ def test_an_empty_table_passes_the_gate(spark):
 
 
 def test_no_declared_rules_give_no_report(spark):
-    assert quality.suite_report(silver_of(spark, event()), frame(spark, DECLARED_RULE)).isEmpty()
+    assert suite_report(silver_of(spark, event()), frame(spark, DECLARED_RULE)).isEmpty()
+
+
+def test_any_number_of_declared_rules_runs(spark):
+    stored = [(float(n % 17), str(n % 5)) for n in range(60)] + [(math.nan, None), (None, "0"), (math.inf, "")]
+    events = silver_of(spark, *(event(price=price, platform=platform) for price, platform in stored))
+    rules, expected = [], {}
+    for n in range(6000):
+        low, high, allowed = n % 19 or None, n % 23 or None, [str(n % 7), str(n % 3), None]
+        rules.append((2 * n, "a", "price", "between", None, low, high))
+        rules.append((2 * n + 1, "b", "platform", "in_set", allowed, 0, 0))
+        expected[2 * n] = sum(p is not None and not (low or -math.inf) <= p <= (high or math.inf) for p, _ in stored)
+        expected[2 * n + 1] = sum(platform not in allowed for _, platform in stored)
+    report = suite_report(events, literal_rows(spark, rules, DECLARED_RULE))
+    assert dict(tuples(report.select("rule_id", "unexpected_count"))) == expected
 
 
 def test_rows_are_not_sorted_by_a_rule_that_cannot_run(spark):
@@ -70,6 +87,37 @@ def test_a_backfill_puts_each_message_in_one_table_once(spark, warehouse):
     assert tuples(rejects.read().select("partition_id", "msg_offset")) == [(0, 2), (1, 0)]
 
 
+def test_a_redrive_recovers_each_letter_once_and_keeps_the_rest(spark, warehouse, monkeypatch):
+    # Misshapen payloads that are made up for the test.
+    payloads = [
+        b'{"event_id": "fine"}',
+        b' [{"event_id": "wrapped", "price": 2}] ',
+        b'{"event_id": null, "event_ID": "later", "EVENT_ID": null, "Event_Id": 1.50}',
+        b'[{"EVENT_ID": ""}]',
+        b'[{"event_id": "a"}, {"event_id": "b"}]',
+        b'[[{"event_id": "a"}]]',
+        b'{"Event_Id": "a"} junk',
+        b"\xff",
+    ]
+    table, rejects = warehouse.bronze, warehouse.table("rejects")
+    bronze.backfill(frame(spark, MESSAGE, *(message(*each) for each in enumerate(payloads))), table, rejects=rejects)
+    first_files = set(table.read().inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(rejects, "replace", lambda rows: 1 / 0)
+        bronze.redrive(rejects, table, ["unwrap"])
+    assert table.read().count() == 2
+    for _ in range(2):
+        bronze.redrive(rejects, table)
+    assert tuples(table.read().select("msg_offset", "event_id", "price", "repairs")) == [
+        (0, "fine", None, None),
+        (2, "1.50", None, ["rename_id"]),
+        (3, "", None, ["unwrap", "rename_id"]),
+        (1, "wrapped", 2.0, ["unwrap"]),
+    ]
+    assert tuples(rejects.read().select("msg_offset", "payload")) == list(enumerate(payloads))[4:]
+    assert first_files < set(table.read().inputFiles())
+
+
 def test_widening_bronze_leaves_its_files_alone(spark, warehouse):
     table, payload = warehouse.bronze, b'{"quantity": 2}'
     bronze.backfill(frame(spark, MESSAGE, message(0, payload)), table)
@@ -111,13 +159,22 @@ def test_corrections_applied_twice_leave_the_events_as_they_are(spark, warehouse
     table = warehouse.silver
     silver.store(silver_of(spark, event("kept"), event("kept"), event("resent"), event("fixed")), table)
     backlog = bronze_of(spark, raw("resent", ingested_at=at("00:00", 2)), raw("fixed", day=2, price=5.0), raw("new"))
-    silver.apply_corrections(backlog, table)
-    outcomes = dict(tuples(table.read().select("event_id", "outcome")))
+    outcomes = dict(tuples(silver.apply_corrections(backlog, table)))
     assert outcomes == {"kept": "unchanged", "resent": "unchanged", "fixed": "updated", "new": "inserted"}
+    assert table.read().columns == SILVER.names
 
-    events = tuples(table.read().drop("outcome"))
+    events = tuples(table.read())
     silver.apply_corrections(backlog, table)
-    assert tuples(table.read().drop("outcome")) == events
+    assert tuples(table.read()) == events
+
+
+def test_corrections_rewrite_only_the_days_of_the_corrected_events(spark, warehouse):
+    table = warehouse.silver
+    silver.store(silver_of(spark, event("quiet"), event("moved", day=2), event("stays", day=2)), table, by_day=True)
+    quiet_day = {path for path in table.read().inputFiles() if "2025-03-01" in path}
+    assert tuples(silver.apply_corrections(bronze_of(spark, raw("moved", day=3)), table)) == [("moved", "updated")]
+    assert tuples(table.read().select("event_id", F.day("event_date"))) == [("moved", 3), ("quiet", 1), ("stays", 2)]
+    assert quiet_day < set(table.read().inputFiles())
 
 
 def test_a_day_backfill_touches_no_other_day_and_can_be_repeated(spark, warehouse):
@@ -157,6 +214,20 @@ def test_a_gold_increment_applied_twice_equals_a_rebuild(spark, warehouse):
     assert quiet_day and quiet_day < set(sales.read().inputFiles())
 
 
+def test_the_days_of_an_increment_reach_the_scan_as_time_ranges(spark, capsys):
+    stored = materialize(silver_of(spark, event(clock=None), *(event(clock="00:00", day=day) for day in range(1, 12))))
+
+    def days_read(days, **limits) -> list:
+        found = stored.where(around_days("event_timestamp", [day and date(2025, 3, day) for day in days], **limits))
+        found.explain("formatted")
+        return [moment and moment.day for (moment,) in tuples(found.select("event_timestamp"))]
+
+    assert days_read([2, 3, 5, 10, None]) == [None, 2, 3, 5, 10]
+    assert "GreaterThanOrEqual(event_timestamp," in capsys.readouterr().out.partition("PushedFilters")[2]
+    assert days_read([2, 3, 5, 10], max_ranges=2) == [2, 3, 4, 5, 10]
+    assert days_read([]) == []
+
+
 def test_a_failed_gate_replaces_silver_and_leaves_gold_and_its_exports(spark, warehouse):
     assert refresh(bronze_of(spark, raw("a")), warehouse)
     published = tuples(gold.measure_outputs(warehouse))

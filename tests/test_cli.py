@@ -50,7 +50,7 @@ def test_the_batch_commands_exit_with_the_verdict_of_their_checks(run, send, cap
 def test_the_incremental_commands_share_one_silver_table(run, awkward_dir, tmp_path):
     archive = ["--archive", f"{awkward_dir}/topic_messages.parquet"]
     assert run("backfill-bronze", *archive, "--dead-letters", "--extra-fields", "quantity bigint") == 0
-    assert run("rebuild-silver", "--by-day") == 0
+    assert run("redrive-letters", "--repairs", "unwrap") == run("rebuild-silver", "--by-day") == 0
     assert run("merge-silver") == run("correct-silver") == run("backfill-days", "2025-04-17", "2025-04-17") == 0
     assert run("update-gold") == run("update-gold", "--since", "2025-04-18") == run("publish-gold") == 0
     assert run("publish-events", "--source", "silver_events", "--folder", tmp_path / "replayed") == 0
@@ -65,6 +65,13 @@ def test_the_stream_commands_feed_the_dashboard(run, send, capsys):
     assert run("audit-sales") == run("show-dashboard") == 0
     assert "$1,234.50" in capsys.readouterr().out
 
+    assert run("compact-tables", "bronze_events", "silver_events", "gold_window_sales") == 0
+    assert run("compact-tables", "missing") == 1
+    assert [run("rebuild-silver"), run("stream-users", "--drain"), run("stream-gold", "--drain")] == [0, 0, 1]
+    assert run("show-spend") == 0 and "1234.5|" in capsys.readouterr().out
+    assert run("erase-users", "--last-seen-before", "2999-01-01", "--also", "user_spend") == run("show-dashboard") == 0
+    assert "$0.00" in capsys.readouterr().out
+
 
 def test_maintenance_commands_fail_for_damaged_tables_and_catalogs_without_procedures(run, awkward_dir, capsys):
     assert run("plan-maintenance", awkward_dir, "no.such", "--now", "2025-04-21") == 1
@@ -91,3 +98,11 @@ def test_declared_rules_can_stand_in_for_the_standard_ones(run, send, spark, tmp
 def test_a_query_can_be_written_to_a_folder(run, spark, awkward_dir, tmp_path):
     assert run("query", "gold_top_users", awkward_dir, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
+
+
+def test_a_query_takes_its_days_from_the_caller_and_its_clock_from_the_machine(run, spark, awkward_dir, tmp_path):
+    assert run("query", "bronze_type_distribution", awkward_dir) == 1
+    for name, *words in (["bronze_type_distribution", "--arg", "day=1999-01-01"], ["snapshot_retention_plan"]):
+        assert run("query", name, awkward_dir, "--output", tmp_path / name, *words) == 0
+    assert spark.read.parquet(str(tmp_path / "bronze_type_distribution")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "snapshot_retention_plan")).where("verdict = 'recent'").isEmpty()

@@ -10,7 +10,7 @@ import pytest
 from tests.brute_force import page_rank
 from tests.compare import assert_same_rows, records, run_sql
 from tillhouse.operators.upkeep import MIB
-from tillhouse.queries import buyers, gold, maintenance, products, profiles, silver, streams, topic
+from tillhouse.queries import buyers, gold, lifecycle, maintenance, products, profiles, silver, streams, topic
 from tillhouse.queries.index import all_queries
 from tillhouse.schemas import EVENT_FIELDS
 
@@ -74,6 +74,13 @@ def test_bounded_dedup_loses_no_id(spark, data_dir):
         assert 1 <= found[row["event_id"]]["written"] <= (1 if row["within_horizon"] else row["copies"])
 
 
+def test_weekly_compaction_changes_no_total(spark, data_root):
+    weeks = lifecycle.streamed_table_upkeep(spark, str(data_root / "sf0.001")).toArrow()
+    expected = run_sql(data_root / "sf0.001", lifecycle.WEEKLY_SILVER_TOTALS_SQL)
+    assert_same_rows(weeks.select(expected.column_names), expected)
+    assert all(week["files_before"] >= 7 and week["files_after"] == 1 for week in records(weeks))
+
+
 def test_lag_quantiles_are_at_the_right_ranks(spark, data_dir):
     lags_by_day = {row["ingest_date"]: row["lags"] for row in records(run_sql(data_dir, profiles.SORTED_LAGS_SQL))}
     days = records(profiles.ingest_lag_quantiles(spark, data_dir))

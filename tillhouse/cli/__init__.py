@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from tillhouse.cli import batch, reports, streams
 from tillhouse.cli.arguments import key_value
 from tillhouse.session import build_session, iceberg_settings, s3_settings
+from tillhouse.sources.checkpoints import SourceReplaced
 from tillhouse.sources.scratch import discard_scratch, use_default_folder
 from tillhouse.sources.tables import TableUnreadable
-from tillhouse.sources.warehouse import TABLE_FORMATS, Warehouse, drop_scratch_namespaces
+from tillhouse.sources.warehouse import TABLE_FORMATS, Warehouse
 
 log = logging.getLogger("tillhouse")
 
@@ -54,9 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         try:
             return 1 if args.run(warehouse, args) is False else 0
         finally:
-            drop_scratch_namespaces(warehouse.spark)
             discard_scratch(warehouse.spark)
-    except TableUnreadable as error:
+    except (TableUnreadable, SourceReplaced) as error:
         log.error("%s failed: %s", args.command, error)
     except Exception:
         log.exception("%s failed", args.command)

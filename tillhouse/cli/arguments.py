@@ -1,8 +1,9 @@
 """Declaring commands, and the options that several of them share."""
 
 import argparse
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Mapping
+from datetime import UTC, date, datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -93,3 +94,16 @@ def chosen_topic(spark: SparkSession, args: argparse.Namespace) -> KafkaTopic |
 
 def chosen_fields(args: argparse.Namespace) -> StructType:
     return StructType([*EVENT, *StructType.fromDDL(args.extra_fields)]) if args.extra_fields else EVENT
+
+
+def query_arguments(query: Callable, given: Mapping[str, str]) -> dict[str, object]:
+    """A ready-made query's days and times, read from text.
+
+    Its defaults fit only the sample tables, so each must be given; only ``now`` may be left to the clock.
+    """
+    parsers = {datetime: moment, date: date.fromisoformat}
+    taken = {name: each.annotation for name, each in signature(query).parameters.items() if each.annotation in parsers}
+    texts = ({"now": "now"} if "now" in taken else {}) | dict(given)
+    if texts.keys() != taken.keys():
+        raise ValueError(f"{query.__name__} takes {', '.join(f'--arg {name}=ISO' for name in taken) or 'no --arg'}")
+    return {name: parsers[taken[name]](text) for name, text in texts.items()}

@@ -1,6 +1,6 @@
 """Commands that run a batch job once, for a scheduler to call."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -9,12 +9,12 @@ from tillhouse.cli import arguments
 from tillhouse.cli.arguments import NOW, READ_OPTIONS, chosen_fields, chosen_topic, flag, option, topic_options
 from tillhouse.cli.reports import ROWS, show
 from tillhouse.operators.messages import to_messages
-from tillhouse.operators.quality import suite_report
+from tillhouse.operators.repairs import REPAIRS
+from tillhouse.operators.suites import suite_report
 from tillhouse.operators.upkeep import MIB, TARGET_FILE_BYTES, Policy
-from tillhouse.plans import bronze, compaction, gold, maintenance, silver
+from tillhouse.plans import bronze, compaction, erasure, gold, maintenance, silver
 from tillhouse.plans.refresh import passes_gate, refresh
 from tillhouse.queries.maintenance import load_inventory
-from tillhouse.sources.files import list_storage
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -49,6 +49,12 @@ def backfill_bronze(warehouse: Warehouse, args: Namespace) -> None:
     bronze.backfill(chosen_topic(warehouse.spark, args).read(), warehouse.bronze, chosen_fields(args), rejects)
 
 
+@command(option("--repairs", "the repairs to try", nargs="+", choices=REPAIRS, default=REPAIRS), arguments.EXTRA_FIELDS)
+def redrive_letters(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the dead letters that can be repaired into Bronze."""
+    bronze.redrive(warehouse.table("dead_letters"), warehouse.bronze, args.repairs, chosen_fields(args))
+
+
 @command(topic_options, READ_OPTIONS, option("--source", "table to publish", default="bronze_events"))
 def publish_events(warehouse: Warehouse, args: Namespace) -> None:
     """Send stored events to a topic as JSON messages."""
@@ -69,10 +75,10 @@ def merge_silver(warehouse: Warehouse, args: Namespace) -> None:
     silver.merge_backlog(warehouse.bronze.read(), warehouse.silver, warehouse.table("silver_merge_progress"), args.now)
 
 
-@command()
+@command(ROWS)
 def correct_silver(warehouse: Warehouse, args: Namespace) -> None:
     """Leave each event once in Silver, in the latest version that Silver or Bronze holds."""
-    silver.apply_corrections(warehouse.bronze.read(), warehouse.silver)
+    show(silver.apply_corrections(warehouse.bronze.read(), warehouse.silver).groupBy("outcome").count(), args)
 
 
 @command(
@@ -136,7 +142,7 @@ def plan_maintenance(warehouse: Warehouse, args: Namespace) -> bool:
     """List the files to expire, remove and compact without touching them; fails if a table is damaged."""
     inventory = load_inventory(warehouse.spark, args.inventory)._replace(root=args.listing_root)
     if args.list_storage:
-        inventory = inventory._replace(listing=list_storage(warehouse.spark, args.listing_root))
+        inventory = inventory.listed_now()
     report = materialize(maintenance.sweep(inventory, warehouse, args.now, args.tables or None, _policy(args)))
     show(report.orderBy("status", "table_name", "step"), args)
     return report.where(F.col("status") != "ok").isEmpty()
@@ -162,3 +168,27 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Copy a Parquet table into few large files and verify the copy."""
     table = warehouse.spark.read.parquet(args.source, mergeSchema=True, recursiveFileLookup=not args.partition_by)
     show(compaction.compact(table, args.destination, args.partition_by, args.target_mib * MIB), args)
+
+
+@command(option("tables", "tables to compact, such as bronze_events silver_events", nargs="+"), TARGET_SIZE, ROWS)
+def compact_tables(warehouse: Warehouse, args: Namespace) -> bool:
+    """Merge the small files of the warehouse's Parquet tables while their streams pause; fails if any table does."""
+    report = compaction.compact_tables(warehouse.spark, list(map(warehouse.table, args.tables)), args.target_mib * MIB)
+    show(report, args)
+    return report.where(F.col("error").isNotNull()).isEmpty()
+
+
+def _users_to_erase(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--users", metavar="TABLE", help="a table with their user_id")
+    choice.add_argument("--last-seen-before", type=arguments.moment, help="all users without a row since then")
+
+
+@command(_users_to_erase, option("--also", "further tables with a user_id, such as user_spend", nargs="+", default=[]))
+def erase_users(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove users from Bronze, Silver, Gold, the exports and the feed, and check that they are gone."""
+    if args.users:
+        users = warehouse.table(args.users).read()
+    else:
+        users = erasure.inactive_users(warehouse.bronze.read(), warehouse.silver.read(), args.last_seen_before)
+    erasure.erase_users(users, warehouse, list(map(warehouse.table, args.also)))

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cli.arguments import Commands, option
+from tillhouse.cli.arguments import Commands, key_value, option, query_arguments
 from tillhouse.operators import dashboard, gold, profiles
 from tillhouse.plans.bronze import report_freshness
 from tillhouse.plans.gold import CATEGORY_SALES, TOP_PRODUCTS, USER_STATS
@@ -14,6 +14,7 @@ from tillhouse.sources.csv_files import PurchaseFeed
 from tillhouse.sources.tables import read_first
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.chain import WINDOW_SALES_TABLE
+from tillhouse.streaming.gold import current_spend
 
 command = Commands()
 
@@ -55,6 +56,12 @@ def audit_sales(warehouse: Warehouse, args: Namespace) -> None:
     show(missed.orderBy("missed_revenue", ascending=False), args)
 
 
+@command(ROWS)
+def show_spend(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the users who have spent most, by the table that stream-users keeps."""
+    show(current_spend(warehouse.table("user_spend")).orderBy("total_spend", ascending=False), args)
+
+
 @command(option("--feed", "CSV file or folder to read instead of the warehouse's feed"), ROWS)
 def show_dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show the dashboard's live and batch panels."""
@@ -76,12 +83,14 @@ def show_dashboard(warehouse: Warehouse, args: Namespace) -> None:
 @command(
     option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
     option("data_dir", "folder with the shop's tables as NAME.parquet"),
+    option("--arg", "a day or time for the query", action="append", default=[], type=key_value, metavar="NAME=ISO"),
     option("--output", "new folder to write the whole result to as Parquet, instead of printing it"),
     ROWS,
 )
 def query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[args.name](warehouse.spark, args.data_dir)
+    chosen = all_queries()[args.name]
+    result = chosen(warehouse.spark, args.data_dir, **query_arguments(chosen, dict(args.arg)))
     if args.output:
         result.write.parquet(args.output)
     else:

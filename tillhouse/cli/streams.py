@@ -1,6 +1,7 @@
 """Commands that run a stream, until they are stopped or, with ``--drain``, until the input is used up."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from tillhouse.streaming import behaviour, gold
 from tillhouse.streaming.bronze import start_ingest
 from tillhouse.streaming.chain import WINDOW_SALES_TABLE, start_chain
 from tillhouse.streaming.quality import start_quality_monitor
-from tillhouse.streaming.runner import StreamJob, StreamOptions
+from tillhouse.streaming.runner import StreamJob, StreamOptions, await_follower
 from tillhouse.streaming.silver import start_bounded_dedup, start_cleaning
 
 command = arguments.Commands()
@@ -31,13 +32,14 @@ def _options(warehouse: Warehouse, args: Namespace, stream_name: str) -> StreamO
     return StreamOptions(checkpoint, args.drain, args.interval, args.state_partitions)
 
 
-def _appends(table: Table, args: Namespace) -> DataFrame:
-    return table.stream(**dict(args.read_option))
+def _appends(table: Table, args: Namespace, options: StreamOptions) -> DataFrame:
+    return table.stream(options.checkpoint, **dict(args.read_option))
 
 
 def _from_silver(start: StreamJob, table_name: str, warehouse: Warehouse, args: Namespace) -> None:
     options = _options(warehouse, args, table_name)
-    start(_appends(warehouse.silver, args), warehouse.table(table_name), options).awaitTermination()
+    query = start(_appends(warehouse.silver, args, options), warehouse.table(table_name), options)
+    await_follower(query, warehouse.silver)
 
 
 @command(topic_options, EXTRA_FIELDS, *STREAM)
@@ -50,9 +52,10 @@ def stream_bronze(warehouse: Warehouse, args: Namespace) -> None:
 @command(flag("--batch-log", "also store each batch's counts in silver_batch_log"), *STREAM)
 def stream_silver(warehouse: Warehouse, args: Namespace) -> None:
     """Clean Bronze into Silver and the purchase feed."""
-    bronze, options = _appends(warehouse.bronze, args), _options(warehouse, args, "silver_events")
+    options = _options(warehouse, args, "silver_events")
+    bronze = _appends(warehouse.bronze, args, options)
     batch_log = warehouse.table("silver_batch_log") if args.batch_log else None
-    start_cleaning(bronze, warehouse.silver, options, warehouse.feed, batch_log).awaitTermination()
+    await_follower(start_cleaning(bronze, warehouse.silver, options, warehouse.feed, batch_log), warehouse.bronze)
 
 
 @command(*STREAM)
@@ -77,7 +80,8 @@ def stream_all(warehouse: Warehouse, args: Namespace) -> None:
 def stream_dedup(warehouse: Warehouse, args: Namespace) -> None:
     """De-duplicate Bronze into bronze_deduplicated with bounded state."""
     kept, options = warehouse.table("bronze_deduplicated"), _options(warehouse, args, "bronze_deduplicated")
-    start_bounded_dedup(_appends(warehouse.bronze, args), kept, options, args.horizon_hours).awaitTermination()
+    bronze = _appends(warehouse.bronze, args, options)
+    await_follower(start_bounded_dedup(bronze, kept, options, args.horizon_hours), warehouse.bronze)
 
 
 @command(*STREAM)
@@ -85,20 +89,22 @@ def stream_quality(warehouse: Warehouse, args: Namespace) -> None:
     """Sort Silver into silver_checked and stream_quarantine, and keep quality_metrics current."""
     tables = map(warehouse.table, ("silver_checked", "stream_quarantine", "quality_metrics"))
     options = _options(warehouse, args, "quality_metrics")
-    start_quality_monitor(_appends(warehouse.silver, args), *tables, options).awaitTermination()
+    await_follower(start_quality_monitor(_appends(warehouse.silver, args, options), *tables, options), warehouse.silver)
 
 
 @command(*STREAM)
 def stream_totals(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep live_totals current from the purchase feed."""
-    lines, options = warehouse.feed.stream_lines(**dict(args.read_option)), _options(warehouse, args, "live_totals")
-    gold.start_live_totals(lines, warehouse.table("live_totals"), options).awaitTermination()
+    """Keep live_totals current from the purchase feed; a feed that was written anew is counted afresh."""
+    options = _options(warehouse, args, "live_totals").within(warehouse.feed.last_replacement())
+    lines = warehouse.feed.stream_lines(options.checkpoint, **dict(args.read_option))
+    await_follower(gold.start_live_totals(lines, warehouse.table("live_totals"), options), warehouse.feed)
 
 
 @command(*STREAM)
 def stream_users(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep each user's lifetime spend current in user_spend."""
-    _from_silver(gold.start_user_spend, "user_spend", warehouse, args)
+    """Keep each user's lifetime spend current in user_spend; a rebuilt Silver is counted afresh."""
+    spend, options = warehouse.table("user_spend"), _options(warehouse, args, "user_spend")
+    await_follower(gold.follow_user_spend(warehouse.silver, spend, options, **dict(args.read_option)), warehouse.silver)
 
 
 @command(*STREAM)
@@ -113,7 +119,7 @@ def stream_sessions(warehouse: Warehouse, args: Namespace) -> None:
     _from_silver(behaviour.start_closed_sessions, "closed_sessions", warehouse, args)
 
 
-@command(*STREAM)
+@command(option("--salts", "tasks that share one session and product; never lower it", type=int, default=4), *STREAM)
 def stream_conversions(warehouse: Warehouse, args: Namespace) -> None:
     """Match carts with the purchases that follow them in cart_conversions."""
-    _from_silver(behaviour.start_cart_conversions, "cart_conversions", warehouse, args)
+    _from_silver(partial(behaviour.start_cart_conversions, salts=args.salts), "cart_conversions", warehouse, args)

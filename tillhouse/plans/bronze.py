@@ -1,5 +1,7 @@
 """Loading Bronze from stored messages, and reporting on it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from tillhouse.functions.events import has
 from tillhouse.functions.times import utc_text
 from tillhouse.operators.messages import POSITION, dead_letters, to_bronze
 from tillhouse.operators.profiles import freshness
+from tillhouse.operators.repairs import REPAIRS, recovered_events
 from tillhouse.schemas import EVENT
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
@@ -32,6 +35,18 @@ def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT, rej
     )
 
 
+def redrive(rejects: Table, bronze: Table, repairs: Collection[str] = REPAIRS, fields: StructType = EVENT) -> None:
+    """Move the dead letters that ``repairs`` can mend into Bronze, whose column ``repairs`` says what each needed.
+
+    The others stay in ``rejects`` as they are. Bronze is written first and takes each place in the topic once, so a
+    run that stopped anywhere can be repeated.
+    """
+    recovered = materialize(recovered_events(rejects.read(), repairs, fields))
+    _add_new_positions(recovered, bronze)
+    if not recovered.isEmpty():
+        rejects.replace(rejects.read().join(recovered.select(*POSITION), list(POSITION), "left_anti"))
+
+
 def _add_new_positions(rows: DataFrame, table: Table) -> None:
     if not table.exists():
         table.replace(rows)

@@ -29,18 +29,18 @@ IS_VALID = f"""
 event_id IS NOT NULL AND event_timestamp IS NOT NULL AND price >= 0 AND NOT {PRICE_IS_NAN}
 AND coalesce(event_type IN ('view_item', 'add_to_cart', 'purchase'), true)"""
 
-PARSED = """
+
+def parsed_fields(doc: str) -> str:
+    """The nine event fields of the JSON column ``doc``."""
+    is_number = f"json_type({doc}, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    texts = [f"{doc} ->> '$.{name}' AS {name}" for name in EVENT_FIELDS if name != "price"]
+    return ", ".join([*texts, f"CASE WHEN {is_number} THEN ({doc} ->> '$.price')::DOUBLE END AS price"])
+
+
+PARSED = f"""
 texts AS (SELECT *, try(decode(payload)) AS body FROM topic_messages),
 documents AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM texts),
-parsed AS (
-    SELECT *, doc ->> '$.event_id' AS event_id, doc ->> '$.event_timestamp' AS event_timestamp,
-           doc ->> '$.user_id' AS user_id, doc ->> '$.session_id' AS session_id,
-           doc ->> '$.event_type' AS event_type, doc ->> '$.product_id' AS product_id,
-           doc ->> '$.category' AS category, doc ->> '$.platform' AS platform,
-           CASE WHEN json_type(doc, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-                THEN (doc ->> '$.price')::DOUBLE END AS price
-    FROM documents
-)"""
+parsed AS (SELECT *, {parsed_fields("doc")} FROM documents)"""
 
 FEED = r"""
 cells AS (

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.events import has
 from tillhouse.functions.times import instant
 from tillhouse.operators import messages
-from tillhouse.plans.bronze import backfill
+from tillhouse.operators.lineage import message_fates
+from tillhouse.plans.bronze import backfill, redrive
 from tillhouse.queries.inputs import draining
-from tillhouse.queries.sql_parts import FIELDS, PARSED
+from tillhouse.queries.sql_parts import DETAILS, EVENT_TIME, FIELDS, PARSED, parsed_fields
 from tillhouse.schemas import CHECKOUT_FIELDS, EVENT, EVENT_FIELDS
 from tillhouse.sources.datasets import load, load_stream
 from tillhouse.sources.literal import literal_rows
@@ -61,6 +63,63 @@ SELECT partition_id, msg_offset, broker_time,
 FROM parsed WHERE event_id IS NULL"""
 
 
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Bronze and the dead letters, then mend what can be mended; returns where each message is stored."""
+    warehouse = Warehouse.scratch(spark)
+    bronze, rejects = warehouse.bronze, warehouse.table("dead_letters")
+    backfill(load(spark, data_dir, "topic_messages"), bronze, rejects=rejects)
+    redrive(rejects, bronze)
+    stored = bronze.read().unionByName(rejects.read().select(*messages.POSITION, "reason"), allowMissingColumns=True)
+    outcome = F.when(has("reason"), "dead").when(has("repairs"), "recovered").otherwise("ingested")
+    repairs = F.coalesce("repairs", F.array())
+    return stored.select(*messages.POSITION, outcome.alias("outcome"), repairs.alias("repairs"), *EVENT_FIELDS)
+
+
+DEAD_LETTER_REDRIVE_SQL = f"""
+WITH {PARSED}, letters AS (
+    SELECT partition_id, msg_offset, json_array_length(doc) = 1 AS unwrapped, if(unwrapped, doc -> 0, doc) AS content
+    FROM parsed WHERE event_id IS NULL
+), renamed AS (
+    SELECT partition_id, msg_offset, arg_min(member.value ->> '$', member.key) AS found
+    FROM letters, json_each(content) AS member
+    WHERE regexp_full_match(member.key, '[eE][vV][eE][nN][tT]_[iI][dD]') AND member.type <> 'NULL' GROUP BY ALL
+), recovered AS (
+    SELECT partition_id, msg_offset,
+           if(unwrapped, ['unwrap'], []) || if(event_id IS NULL, ['rename_id'], []) AS repairs,
+           coalesce(event_id, found) AS new_id, {DETAILS}
+    FROM (SELECT *, {parsed_fields("content")} FROM letters) LEFT JOIN renamed USING (partition_id, msg_offset)
+    WHERE new_id IS NOT NULL
+)
+SELECT partition_id, msg_offset, 'ingested' AS outcome, []::TEXT[] AS repairs, {FIELDS}
+FROM parsed WHERE event_id IS NOT NULL
+UNION ALL
+SELECT partition_id, msg_offset, if(new_id IS NULL, 'dead', 'recovered'), coalesce(repairs, []), new_id, {DETAILS}
+FROM letters LEFT JOIN recovered USING (partition_id, msg_offset)"""
+
+
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each message, the sales window that counts it, or why none does."""
+    return message_fates(load(spark, data_dir, "topic_messages"))
+
+
+MESSAGE_LINEAGE_SQL = f"""
+WITH {PARSED}, traced AS (
+    SELECT partition_id, msg_offset, event_id, event_type, row_number() OVER w = 1 AS is_kept,
+           if(event_id IS NULL, NULL, first(partition_id) OVER w) AS kept_partition_id,
+           if(event_id IS NULL, NULL, first(msg_offset) OVER w) AS kept_offset,
+           if(event_id IS NOT NULL AND is_kept AND event_type = 'purchase', {EVENT_TIME}, NULL) AS bought_at,
+           time_bucket(INTERVAL 10 MINUTE, bought_at) AS window_start
+    FROM parsed WINDOW w AS (PARTITION BY event_id ORDER BY broker_time, partition_id, msg_offset)
+)
+SELECT partition_id, msg_offset, event_id,
+       CASE WHEN event_id IS NULL THEN 'no_id' WHEN NOT is_kept THEN 'repeat'
+            WHEN event_type IS DISTINCT FROM 'purchase' THEN 'not_purchase' WHEN bought_at IS NULL THEN 'no_time'
+            WHEN window_start + INTERVAL 20 MINUTE > max(bought_at) OVER () THEN 'window_open'
+            ELSE 'published' END AS fate,
+       kept_partition_id, kept_offset, window_start
+FROM traced"""
+
+
 def bronze_schema_evolution(
     spark: SparkSession, data_dir: str, widened_at: datetime = datetime(2025, 4, 18)
 ) -> DataFrame:
@@ -90,7 +149,7 @@ def checkpoint_loss_replay(spark: SparkSession, data_dir: str, lost_at: datetime
         afresh = draining(warehouse, f"bronze_{run_no}", data_dir, "topic_messages")
         start_ingest(available, bronze, afresh).awaitTermination()
         resumed = draining(warehouse, "silver", data_dir, "topic_messages")
-        start_cleaning(bronze.stream(), silver, resumed).awaitTermination()
+        start_cleaning(bronze.stream(resumed.checkpoint), silver, resumed).awaitTermination()
         sizes.append((run_no, bronze.read().count(), silver.read().count()))
     return literal_rows(spark, sizes, "run_no int, bronze_rows bigint, silver_rows bigint")
 
