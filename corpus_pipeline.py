@@ -32,8 +32,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
-    # A generator drops the emptied rows; a filter would be pushed below the cutting and make Spark do that twice.
-    return cleaned.select(F.inline(F.when(~changed | (F.col("text") != ""), F.array(row))))
+    return cleaned.where(~changed | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tests.compare import records, tuples
 from tests.llm.corpora import documents, odd_documents, plain_words, prose
 from tillhouse.llm import hash_arrays, queries
 from tillhouse.llm.kneser_ney import fit_kneser_ney, load_model, score_texts
+from tillhouse.sources.scratch import materialize
 
 
 def grams_of(text: str | None, order: int) -> list[tuple]:
@@ -61,7 +62,7 @@ def test_a_stored_model_scores_odd_rows_again(spark, tmp_path):
     docs, folder = odd_documents(spark, "score", "n_tokens"), str(tmp_path / "my model")
     model = fit_kneser_ney(docs, 2, folder)
     assert load_model(spark, folder) == model and model.tokens == 40_007 + 9
-    scored = tuples(score_texts(docs, model).select("n_tokens", "n_known", "perplexity"))
+    scored = tuples(materialize(score_texts(docs, model)).select("n_tokens", "n_known", "perplexity"))
     assert len(scored) == 9
     assert all(tokens == known and 1 <= perplexity < math.inf for tokens, known, perplexity in scored)
     with pytest.raises(FileExistsError):

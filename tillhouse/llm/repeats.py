@@ -67,16 +67,16 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     )
     rows = without_repeats(docs).select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(broadcast_if_small(cuts, found.count()), "doc_id", "left")
-    # Only the texts that have cuts go through Python.
+    # Only the texts that have cuts go through Python, and the generator keeps later filters from repeating that.
     affected = F.when(F.col("cuts").isNotNull(), F.col("row.text").cast("binary"))
     edited = F.arrow_udf(_cut_all, "text binary, words long")(affected, "cuts")
     row = (
         F.col("row")
-        .withField("text", F.coalesce(F.col("edited.text").cast("string"), "row.text"))
-        .withField("n_removed_words", F.coalesce("edited.words", F.lit(0)))
+        .withField("text", F.coalesce(F.col("text").cast("string"), "row.text"))
+        .withField("n_removed_words", F.coalesce("words", F.lit(0)))
         .withField("copied_from", F.coalesce("sources", F.array()))
     )
-    return rows.withColumn("edited", edited).select(row.alias("row")).select("row.*")
+    return rows.select("row", "sources", F.inline(F.array(edited))).select(row.alias("row")).select("row.*")
 
 
 def _similar_paragraphs(texts: DataFrame, rules: RepeatRules, store: Store) -> DataFrame:
