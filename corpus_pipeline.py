@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 ones too, and all return no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and mix a corpus.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder for the mixture, as Parquet")
+    args = parser.parse_args()
+    queries.write_result(run, args.data_dir, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,13 +4,17 @@ Models learn from a fixed part of the documents and score all of them; ``held_ou
 accuracy can be measured.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import decontamination, kneser_ney, language, licences, mixing, quality, repeats, search, toxicity
 from tillhouse.llm.near_duplicates import near_duplicates
 from tillhouse.llm.rules import RuleEnsemble
+from tillhouse.session import build_session
 from tillhouse.sources.datasets import dataset_path
+from tillhouse.sources.scratch import discard_scratch
 
 # Sources are evened out most and languages least. Half of the tokens are kept.
 MIXTURE_EXPONENTS = {"source": 0.3, "lang": 0.7, "topic": 0.5}
@@ -45,6 +49,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def write_result(query: Callable[[SparkSession, str], DataFrame], data_dir: str, output: str) -> None:
+    """Run ``query`` as a job of its own: write its result to the new folder ``output`` and clear up afterwards."""
+    spark = build_session("tillhouse corpus")
+    try:
+        query(spark, data_dir).write.parquet(output)
+    finally:
+        discard_scratch(spark)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
