@@ -100,7 +100,8 @@ def test_a_redrive_recovers_each_letter_once_and_keeps_the_rest(spark, warehouse
         b"\xff",
     ]
     table, rejects = warehouse.bronze, warehouse.table("rejects")
-    bronze.backfill(frame(spark, MESSAGE, *(message(*each) for each in enumerate(payloads))), table, rejects=rejects)
+    topic = frame(spark, MESSAGE, *(message(*each) for each in enumerate(payloads)))
+    bronze.backfill(topic, table, rejects=rejects)
     first_files = set(table.read().inputFiles())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(rejects, "replace", lambda rows: 1 / 0)
@@ -108,6 +109,7 @@ def test_a_redrive_recovers_each_letter_once_and_keeps_the_rest(spark, warehouse
     assert table.read().count() == 2
     for _ in range(2):
         bronze.redrive(rejects, table)
+    bronze.backfill(topic, table, rejects=rejects)
     assert tuples(table.read().select("msg_offset", "event_id", "price", "repairs")) == [
         (0, "fine", None, None),
         (2, "1.50", None, ["rename_id"]),

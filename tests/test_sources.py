@@ -17,6 +17,7 @@ from tillhouse.session import iceberg_settings, s3_settings, temporary_settings
 from tillhouse.sources.files import Location
 from tillhouse.sources.listing import list_storage
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.parquet_table import ParquetTable
 from tillhouse.sources.scratch import materialize, materialized, shared_folder, stored_steps, use_default_folder
 from tillhouse.sources.tables import TableUnreadable, read_first
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
@@ -52,6 +53,15 @@ def test_a_new_session_finds_the_last_finished_version(spark, warehouse, partiti
     assert tuples(warehouse.table("t").read()) == [(2, "b"), (13, None)]
 
 
+def test_a_writer_notices_that_a_session_with_its_own_catalog_replaced_the_table(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(pairs(spark, (1, "old")))
+    before, elsewhere = table.last_replacement(), ParquetTable(spark, f"{table.name}_elsewhere", table.folder.path)
+    elsewhere.replace(pairs(spark, (2, "new")))
+    table.append_once(pairs(spark, (3, "added")), "commit")
+    assert table.last_replacement() != before and tuples(elsewhere.read()) == [(2, "new"), (3, "added")]
+
+
 def test_a_commit_is_appended_whole_and_once(spark, warehouse):
     table, rows = warehouse.table("t"), materialize(pairs(spark, (1, "a"), (13, "b")))
     table.create(rows.schema)

@@ -70,7 +70,7 @@ def stream_all(warehouse: Warehouse, args: Namespace) -> None:
     queries = start_chain(chosen_topic(warehouse.spark, args).stream(), warehouse, _options(warehouse, args, ""))
     try:
         if not args.drain:
-            warehouse.spark.streams.awaitAnyTermination()
+            await_follower(queries[-1], warehouse.silver, warehouse.spark.streams.awaitAnyTermination)
     finally:
         for query in queries:
             query.stop()

@@ -28,10 +28,13 @@ def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT, rej
     if rejects is None:
         _add_new_positions(rows, bronze)
         return
+    letters = dead_letters(messages)
+    if bronze.exists() and "repairs" in bronze.read().columns:
+        letters = letters.join(bronze.read().where(has("repairs")).select(*POSITION), list(POSITION), "left_anti")
     run_together(
         bronze.spark,
         lambda: _add_new_positions(rows.where(has("event_id")), bronze),
-        lambda: _add_new_positions(dead_letters(messages), rejects),
+        lambda: _add_new_positions(letters, rejects),
     )
 
 

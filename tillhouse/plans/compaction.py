@@ -38,16 +38,23 @@ def compact(
     original is only read. Success is reported, as files and bytes per partition, only once the copy has been
     read back with the same checksum and the same count in every partition.
     """
-    spark, folder = table.sparkSession, Location(table.sparkSession, destination)
+    folder = Location(table.sparkSession, destination)
     if folder.exists():
         raise FileExistsError(f"{destination} exists; compaction only writes to a new place")
+    folder.make_folder()
+    return _verified_copy(table, destination, partition_by, target_file_bytes)
+
+
+def _verified_copy(
+    table: DataFrame, destination: str, partition_by: Sequence[str], target_file_bytes: int
+) -> DataFrame:
+    spark = table.sparkSession
     before = _measure_partitions(table, partition_by, checksum=F.lit(0))
 
     def merged(values: tuple) -> DataFrame:
         conditions = (F.col(name).eqNullSafe(value) for name, value in zip(partition_by, values))
         return reduce(DataFrame.where, conditions, table).coalesce(math.ceil(before[values].bytes / target_file_bytes))
 
-    folder.make_folder()
     checksum = F.sum(fingerprint(*table.columns).cast("decimal(38, 0)"))
     settings = {
         # Coalescing can only merge splits, by their number, so they must be even and well below the target.
@@ -79,7 +86,7 @@ def compact_tables(
         try:
             if not isinstance(table, ParquetTable):
                 raise ValueError(f"the catalog of {table.name} compacts it; use the maintenance procedures")
-            partitions = table.rewrite_files(partial(compact, target_file_bytes=target_file_bytes)).collect()
+            partitions = table.rewrite_files(partial(_verified_copy, target_file_bytes=target_file_bytes)).collect()
             outcomes.append((table.name, *(sum(each[name] for each in partitions) for name in _COUNTS.names), None))
         except Exception as error:
             log.warning("compacting %s failed: %s", table.name, error)
@@ -92,7 +99,8 @@ def _write_all(partitions: list[DataFrame], destination: str, partition_by: Sequ
     total = 0
     for start in range(0, len(partitions), _PARTITIONS_PER_JOB):
         rows, seen = reduce(DataFrame.union, partitions[start : start + _PARTITIONS_PER_JOB]), Observation()
-        rows.observe(seen, checksum.alias("checksum")).write.partitionBy(*partition_by).parquet(destination, "append")
+        writer = rows.observe(seen, checksum.alias("checksum")).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(destination, "append" if start else "overwrite")
         total += int(seen.get["checksum"])
     return total
 

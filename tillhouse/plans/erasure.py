@@ -13,7 +13,6 @@ from tillhouse.operators.dashboard import feed_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import gold
 from tillhouse.plans.silver import store
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -33,26 +32,30 @@ def inactive_users(bronze: DataFrame, silver: DataFrame, cutoff: datetime) -> Da
 def erase_users(users: DataFrame, warehouse: Warehouse, further_tables: Sequence[Table] = ()) -> None:
     """Remove every row of each ``user_id`` from Bronze, Silver and ``further_tables``, and all that was built on them.
 
-    Gold, its exports and the purchase feed are written anew from what remains, earlier versions of the tables are
-    given up, and every output is then searched for the users. Each step can be repeated, so a run that stopped is
-    finished by the next. Rows without a user stay. The topic, dead letters and the streams' checkpoints are not
-    touched; streams that follow a changed table need new checkpoints afterwards.
+    Gold, its exports and the purchase feed are written anew from what remains, and every output is then searched
+    for the users. A Parquet table is replaced until its previous version is free of them too; Iceberg snapshots
+    keep them until they expire. Each step can be repeated, so a run that stopped is finished by the next. Rows
+    without a user stay. The topic, dead letters and the streams' checkpoints are not touched; streams that follow
+    a changed table need new checkpoints afterwards.
     """
-    spark, tables = warehouse.spark, [warehouse.bronze, warehouse.silver, *further_tables]
-    with materialized(users.select("user_id").where(has("user_id")).distinct(), spark) as erased:
+    tables = [warehouse.bronze, warehouse.silver, *further_tables]
+    with materialized(users.select("user_id").where(has("user_id")).distinct(), warehouse.spark) as erased:
         # Bronze and Silver come last: after a stop, they may be what tells the next run whom to erase.
         for table in reversed(tables):
-            if not lookup(table.read(), erased, ["user_id"], "left_semi").isEmpty():
-                store(lookup(table.read(), erased, ["user_id"], "left_anti"), table)
-        silver = warehouse.silver.read()
+            _erase_from(table, erased)
+        silver, user_stats = warehouse.silver.read(), warehouse.table(gold.USER_STATS.name)
         gold.publish(silver, warehouse)
         warehouse.feed.replace(feed_rows(silver))
+        _erase_from(user_stats, erased)
 
-        tables += [warehouse.table(definition.name) for definition in gold.GOLD_TABLES]
-        run_together(spark, *(table.forget_replaced_rows for table in tables))
-        csv_outputs = warehouse.feed, gold.USER_STATS.export_in(warehouse)
-        outputs = {table.name: table.read() for table in tables} | {each.path: each.read() for each in csv_outputs}
-        _require_absent(erased, {name: rows for name, rows in outputs.items() if "user_id" in rows.columns})
+        csv_outputs = {each.path: each.read() for each in (warehouse.feed, gold.USER_STATS.export_in(warehouse))}
+        _require_absent(erased, {table.name: table.read() for table in (*tables, user_stats)} | csv_outputs)
+
+
+def _erase_from(table: Table, users: DataFrame) -> None:
+    for read_version in (table.read, table.read_previous):
+        if (rows := read_version()) and not lookup(rows, users, ["user_id"], "left_semi").isEmpty():
+            store(lookup(table.read(), users, ["user_id"], "left_anti"), table)
 
 
 def _require_absent(users: DataFrame, outputs: dict[str, DataFrame]) -> None:

@@ -1,6 +1,7 @@
 """Tables of plain Parquet files in the session catalog."""
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -12,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.events import is_among
 from tillhouse.operators.joins import lookup
+from tillhouse.session import temporary_settings
 from tillhouse.sources.batches import BatchFolder
 from tillhouse.sources.checkpoints import Checkpoint
 from tillhouse.sources.files import Location
-from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table, column_definitions, sql_text
 
@@ -108,14 +109,12 @@ class ParquetTable(Table):
         _writer(rows, live.partition_by).option("partitionOverwriteMode", "dynamic").parquet(live.path, "overwrite")
         self.spark.catalog.recoverPartitions(self.name)
 
-    def forget_replaced_rows(self) -> None:
-        """Overwrites the spare folder with no rows, which leaves no files, and doesn't mark it as finished."""
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        writer = literal_rows(self.spark, [], "part int, value int").write.partitionBy("part").options(**options)
-        writer.parquet(self._spare(self._layout()).path, "overwrite")
+    def read_previous(self) -> DataFrame | None:
+        spare = self._spare(self._layout())
+        return self.spark.read.schema(self.read().schema).parquet(spare.path) if spare.exists() else None
 
     def rewrite_files(self, copy: Callable[[DataFrame, str, Sequence[str]], DataFrame]) -> DataFrame:
-        """Switch to the files that ``copy`` writes and verifies, given the rows, a new path and the partition columns.
+        """Switch to the files that ``copy`` writes and verifies, given the rows, the spare folder and the partitioning.
 
         The rows stay the same, so this is no replacement: the streams that write and follow the table, which must
         be paused, go on afterwards. It is refused if one of the followers has not caught up. Returns ``copy``'s report.
@@ -127,16 +126,13 @@ class ParquetTable(Table):
         paths = sorted(rows.inputFiles())
         self._require_followers_caught_up(paths, history)
 
-        self.forget_replaced_rows()
-        copied = spare / f"_{token}"
-        try:
-            report = copy(rows, copied.path, [live.partition_by] if live.partition_by else [])
-            moved = _move_files(copied, spare, f"merged-{token}-")
-        finally:
-            copied.remove()
+        # A new session takes a marked folder for the table, so the mark waits until the copy is verified.
+        with temporary_settings(self.spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+            report = copy(rows, spare.path, [live.partition_by] if live.partition_by else [])
         if sorted(self.read().inputFiles()) != paths:
             raise RuntimeError(f"{self.name} was written to while it was being compacted")
-        if moved:
+        if not report.isEmpty():
+            _prefix_files(spare, f"merged-{token}-")
             commits = filter(None, map(batches.commit_of, paths))
             merged = [*history.get("batches", {}).items(), *map(_stream_and_number, commits)]
             self._history(spare.path).write_note(history | {"merged": token, "batches": dict(sorted(merged))})
@@ -192,6 +188,9 @@ class ParquetTable(Table):
     def _layout(self) -> _Layout:
         self._require()
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        if self._is_superseded(entry["location"]):
+            self.spark.sql(f"DROP TABLE {self.name}")
+            return self._layout()
         partition_by, *further = entry.get("partition_columns") or [None]
         if further or entry.get("provider", "").lower() != self.format:
             raise ValueError(f"{self.name} must be a Parquet table with at most one partition column to be written")
@@ -199,6 +198,16 @@ class ParquetTable(Table):
         reads_subfolders = options.get("recursivefilelookup") == "true"
         return _Layout(entry["location"], partition_by, entry["type"] == "EXTERNAL", reads_subfolders)
 
+    def _finished_at(self) -> dict[str, int]:
+        """When each of the two folders was last written in full."""
+        marks = {side: self.folder / f"{side}/_SUCCESS" for side in (_BLUE, _GREEN)}
+        return {side: mark.modified_millis() for side, mark in marks.items() if mark.exists()}
+
+    def _is_superseded(self, path: str) -> bool:
+        """Whether another session, with which this one shares no metastore, has since filled the other folder."""
+        finished = self._finished_at()
+        return finished.get(path.rpartition("/")[2], math.inf) < max(finished.values(), default=0)
+
     def _partitioned_layout(self) -> _Layout:
         live = self._layout()
         if not live.partition_by:
@@ -207,10 +216,10 @@ class ParquetTable(Table):
 
     def _register_stored_files(self) -> bool:
         """Find the table again in a session whose catalog has not kept it, as happens without a metastore."""
-        finished = [side for side in (self.folder / _BLUE, self.folder / _GREEN) if (side / "_SUCCESS").exists()]
+        finished = self._finished_at()
         if not finished:
             return False
-        live = max(finished, key=lambda side: (side / "_SUCCESS").modified_millis())
+        live = self.folder / max(finished, key=finished.get)
         partition_by = next((name.partition("=")[0] for name in live.names("*=*")), None)
         try:
             stored = self.spark.read.parquet(live.path, mergeSchema=True, recursiveFileLookup=not partition_by)
@@ -234,10 +243,8 @@ def _stream_and_number(commit: str) -> tuple[str, int]:
     return (stream, int(number)) if stream and number.isdecimal() else (commit, 0)
 
 
-def _move_files(source: Location, target: Location, prefix: str) -> int:
-    """Move the data files, with their partition folders, putting ``prefix`` before their names; say how many."""
-    target.make_folder()
-    names = source.names("part-*")
-    for name in names:
-        (source / name).move_to(target / f"{prefix}{name}")
-    return len(names) + sum(_move_files(source / name, target / name, prefix) for name in source.names("*=*"))
+def _prefix_files(folder: Location, prefix: str) -> None:
+    for name in folder.names("part-*"):
+        (folder / name).move_to(folder / f"{prefix}{name}")
+    for partition in folder.names("*=*"):
+        _prefix_files(folder / partition, prefix)

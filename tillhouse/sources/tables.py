@@ -41,6 +41,10 @@ class Table(ABC):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_previous(self) -> DataFrame | None:
+        """The version before this one, if the format keeps it in storage until the next replacement."""
+        return None
+
     def stream(self, checkpoint: str, **options: str) -> DataFrame:
         """The rows as they are appended, for the stream that keeps its place in ``checkpoint``.
 
@@ -86,10 +90,6 @@ class Table(ABC):
     def read_commit(self, commit: str) -> DataFrame | None:
         """The rows that :meth:`append_once` added as ``commit``, unless they have since been merged with others."""
 
-    @abstractmethod
-    def forget_replaced_rows(self) -> None:
-        """Leave no copy in storage of rows that the table no longer has."""
-
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave the files of all others alone."""

@@ -17,6 +17,7 @@ from tillhouse.sources.tables import Table
 
 DEFAULT_INTERVAL = timedelta(seconds=30)
 
+_SOURCE_CHECK_SECONDS = 10
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_DEFAULTS = {
     # State grows with ids, users and sessions, so it is kept off the heap and checkpointed as a changelog.
@@ -88,10 +89,13 @@ def start_appending(
     return start_batches(rows, lambda batch: batch.append(table, batch.rows), options, interval)
 
 
-def await_follower(query: StreamingQuery, source: Table | PurchaseFeed, every_seconds: float = 10) -> None:
-    """Wait for a stream to end. If its ``source`` is replaced meanwhile, stop it and raise ``SourceReplaced``."""
+def await_follower(query: StreamingQuery, source: Table | PurchaseFeed, wait: Callable | None = None) -> None:
+    """Wait for a stream to end. If its ``source`` is replaced meanwhile, stop it and raise ``SourceReplaced``.
+
+    ``wait`` takes a number of seconds and says whether the end has come; by default it is the stream's own.
+    """
     version = source.last_replacement()
-    while not query.awaitTermination(every_seconds):
+    while not (wait or query.awaitTermination)(_SOURCE_CHECK_SECONDS):
         if source.last_replacement() != version:
             query.stop()
             raise SourceReplaced("the stream's source was replaced while it ran")

@@ -90,8 +90,10 @@ def _catch_up_with_batch_jobs(silver: Table, feed: PurchaseFeed | None, options:
     if note.get("load") != load:
         stored = silver.read()
         note = {"load": load, "until": None if stored.isEmpty() else (datetime.now(UTC) + _CLOCK_SKEW).isoformat()}
-        if feed and (note["until"] or feed.exists()):
+        if feed and note["until"]:
             feed.replace(feed_rows(stored))
+        elif feed and feed.exists() and not feed.lines().isEmpty():
+            raise ValueError(f"{feed.path} has lines but {silver.name} is empty; give the stream a new feed too")
         place.write_note(note)
     return note["until"] and datetime.fromisoformat(note["until"])
 
