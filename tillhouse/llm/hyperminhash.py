@@ -17,6 +17,16 @@ _FLOAT_BITS = 53
 _OCTAVES = 0.5 ** np.arange(1, 25)
 
 
+def _preferences() -> np.ndarray:
+    """For each lending and each borrowing bucket: the lender's place in the borrower's order, then the lender."""
+    lots = salts(BUCKETS * BUCKETS, seed=6).reshape(BUCKETS, BUCKETS)
+    np.fill_diagonal(lots, 0)
+    return np.uint16(lots.argsort(axis=0).argsort(axis=0) * BUCKETS + np.arange(BUCKETS)[:, None])
+
+
+_PREFERENCES = _preferences()
+
+
 def sketch(sets: Ragged) -> np.ndarray:
     """One row of registers for each set of ascending hashes."""
     cells = sets.owners() * BUCKETS + (sets.values >> 64 - BUCKET_BITS).view(np.int64)
@@ -34,15 +44,8 @@ def densify(registers: np.ndarray) -> np.ndarray:
     Every set probes in the same order, so two sets agree in any position as often as their Jaccard index says.
     Bands of mostly empty registers would instead make all short texts collide.
     """
-    tagged = np.where(registers > 0, registers | np.arange(BUCKETS, dtype=np.uint32) << 16, 0).ravel()
-    signatures, empty = tagged.copy(), np.flatnonzero((registers == 0) & registers.any(axis=1, keepdims=True))
-    attempt = 0
-    while len(empty):
-        attempt += 1
-        jumps = (salts(BUCKETS, seed=attempt) % BUCKETS).view(np.int64)
-        signatures[empty] = borrowed = tagged[empty ^ jumps[empty & BUCKETS - 1]]
-        empty = empty[borrowed == 0]
-    return signatures.reshape(registers.shape)
+    lenders = np.array([_PREFERENCES[row > 0].min(axis=0, initial=0xFFFF) for row in registers]) % BUCKETS
+    return np.take_along_axis(registers, lenders, axis=1) | lenders.astype(np.uint32) << 16
 
 
 def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
