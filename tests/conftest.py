@@ -14,6 +14,8 @@ from tillhouse.streaming.runner import StreamOptions
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         # A zone with a half-hour offset and a clock change in March: no result may depend on it.

@@ -15,6 +15,7 @@ from tillhouse.queries.dashboard import live_kpis
 from tillhouse.schemas import CATEGORY_SALES, FEED, MESSAGE
 from tillhouse.session import iceberg_settings, s3_settings, temporary_settings
 from tillhouse.sources.files import Location
+from tillhouse.sources.iceberg_table import IcebergTable
 from tillhouse.sources.listing import list_storage
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet_table import ParquetTable
@@ -190,6 +191,22 @@ def test_kafka_records_become_messages(spark):
     assert tuples(messages) == [(3, 2**40, at("10:00"), b"{}")]
 
 
+def test_an_iceberg_table_tells_loads_and_replacements_from_batches_and_compactions(spark, monkeypatch):
+    history = [
+        (1, None, at("10:00"), "append", {}),
+        (2, 1, at("10:01"), "overwrite", {}),
+        (3, 2, at("10:02"), "append", {}),
+        (4, 3, at("10:03"), "append", {"tillhouse-commit": "batch"}),
+        (5, 4, at("10:04"), "replace", {}),
+    ]
+    columns = "snapshot_id long, parent_id long, committed_at timestamp, operation string, summary map<string, string>"
+    table = IcebergTable(spark, "lake.shop.events")
+    monkeypatch.setattr(table, "_snapshots", lambda: literal_rows(spark, history, columns))
+    monkeypatch.setattr(table, "read", lambda: pairs(spark))
+    assert (table.last_replacement(), table.last_load()) == ("2", "3")
+    assert not table.append_once(pairs(spark, (1, "a")), "batch")
+
+
 def test_iceberg_settings_name_the_catalog():
     assert iceberg_settings("lake", "s3a://bucket/tables")["spark.sql.catalog.lake.warehouse"] == "s3a://bucket/tables"
 

@@ -1,13 +1,13 @@
 """Product recommendations."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.events import has, is_purchase
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import HOUR, instant
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.products import browsing_moves
 from tillhouse.operators.ranking import top_per_group, with_running_totals
@@ -26,6 +26,7 @@ def recommend(
     related_weight: float = 0.25,
     audience_weight: float = 0.5,
     categories: Sequence[str] = CATEGORIES,
+    segment: timedelta = HOUR,
 ) -> DataFrame:
     """For each user with history before ``cutoff``, the best products that they have not bought in it.
 
@@ -48,7 +49,7 @@ def recommend(
         events.sparkSession,
         lambda: materialize(history.groupBy("user_id", "product_id").agg(*engagement)),
         lambda: materialize(history.groupBy("user_id").agg(favourite.alias("audience"))),
-        lambda: materialize(browsing_moves(history)),
+        lambda: materialize(browsing_moves(history, segment)),
     )
     appeal = _appeal(materialize(_reach(interests, members, audience_weight)), moves, related_weight)
     candidates = (

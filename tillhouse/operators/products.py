@@ -130,9 +130,11 @@ def browsing_moves(events: DataFrame, segment: timedelta = HOUR) -> DataFrame:
     )
 
 
-def navigation_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def navigation_rank(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85, segment: timedelta = HOUR
+) -> DataFrame:
     """Each viewed product's PageRank over the moves that sessions make from one product's page to another's."""
-    moves = materialize(browsing_moves(events))
+    moves = materialize(browsing_moves(events, segment))
     products = materialize(_views(events).select(F.col("product_id").alias("node")).distinct())
     arrivals = moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("moves_in"))
     return (
