@@ -19,7 +19,14 @@ from tillhouse.sources.iceberg_table import IcebergTable
 from tillhouse.sources.listing import list_storage
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet_table import ParquetTable
-from tillhouse.sources.scratch import materialize, materialized, shared_folder, stored_steps, use_default_folder
+from tillhouse.sources.scratch import (
+    in_few_files,
+    materialize,
+    materialized,
+    shared_folder,
+    stored_steps,
+    use_default_folder,
+)
 from tillhouse.sources.tables import TableUnreadable, read_first
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tillhouse.sources.warehouse import Warehouse
@@ -225,6 +232,12 @@ def test_stored_steps_are_removed_at_the_end_of_their_block(spark):
     assert not path.exists()
 
 
+def test_only_small_steps_are_gathered_into_few_files(spark):
+    rows = spark.range(8, numPartitions=8)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert [len(in_few_files(materialize, bound)(rows).inputFiles()) for bound in (8, 10**9)] == [2, 8]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_scratch_folder(spark, tmp_path, master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import has
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Store, materialize
 
 _HOPS_PER_ITERATION = 3
 _STEPS_PER_WRITE = 5
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 500_000, store: Store = materialize) -> DataFrame:
     """Each ``node`` on an edge from ``source`` to another ``target``, with a label that its ``component`` shares.
 
     Every iteration contracts the graph: tasks find the components within chunks of edges, each node takes the
@@ -27,15 +27,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000) -> DataFr
     what remains fits in one chunk.
     """
     labels = None
-    edges = materialize(_undirected(edges))
+    edges = store(_undirected(edges))
     for seed in count():
         chunks = max(math.ceil(edges.count() / chunk_edges), 1)
         offers = _representatives_by_chunk(edges.coalesce(chunks), seed, chunk_edges)
-        step = materialize(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component")))
-        labels = step if labels is None else materialize(_relabel(labels, "component", step))
+        step = store(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component")))
+        labels = step if labels is None else store(_relabel(labels, "component", step))
         if chunks == 1:
             return labels
-        edges = materialize(_undirected(_relabel(_relabel(edges, "source", step), "target", step)))
+        edges = store(_undirected(_relabel(_relabel(edges, "source", step), "target", step)))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -15,6 +16,7 @@ from tillhouse.sources.files import Location
 
 Store = Callable[[DataFrame], DataFrame]
 
+_ROWS_PER_FILE = 50_000
 # Everything that this process puts in the shared folder goes into one subfolder of its own.
 _OWN_FOLDER = f"tillhouse-{uuid.uuid4().hex}"
 _OWN_NAMESPACES = f"scratch_{uuid.uuid4().hex}_"
@@ -97,6 +99,21 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def in_few_files(store: Store, max_rows: int) -> Store:
+    """``store`` for steps of about ``max_rows`` rows at most, which it keeps from becoming a mass of tiny files.
+
+    That would happen in a session whose shuffle partitions are sized for far more data.
+    """
+
+    def store_gathered(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        files = max(math.ceil(max_rows / _ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+        is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > 10 * files
+        return store(rows.repartition(files) if is_scattered else rows)
+
+    return store_gathered
+
+
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
