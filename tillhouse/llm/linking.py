@@ -99,7 +99,7 @@ def first_documents(stretches: DataFrame, texts: DataFrame, similarity: Similari
     members = store(_full_sets(placed, texts, similarity).join(placed.drop("doc_id", "start", "end"), "id"))
     links = _links(members.withColumn("home", F.explode("homes")).drop("homes"), similarity, store)
 
-    labels = connected_components(links).toDF("id", "component")
+    labels = connected_components(links, store=store).toDF("id", "component")
     labelled = originals.select("id", "digest", "doc_id").join(labels, "id", "left")
     labelled = store(labelled.select("digest", "doc_id", F.coalesce("component", "id").alias("component")))
     firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))

@@ -10,7 +10,7 @@ from tillhouse.llm.documents import Columns, identified_texts, map_texts, withou
 from tillhouse.llm.linking import Banding, Screen, Similarity, digests, first_documents
 from tillhouse.llm.words import shingle_sets, split_words
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.sources.scratch import materialize, stored_steps
+from tillhouse.sources.scratch import in_few_files, materialize, stored_steps
 
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
@@ -32,11 +32,13 @@ def near_duplicates(
     texts = without_repeats(identified_texts(docs))
     with stored_steps(docs.sparkSession) as store:
         sketches = store(_sketches(texts, shingle_words, Banding.tuned(hyperminhash.BUCKETS, threshold, miss_rate)))
+        documents = sketches.count()
         stretches = sketches.where(F.col("n_shingles") > 0).withColumns({"id": F.col("doc_id"), "start": F.lit(0)})
-        grouped = lookup(sketches, first_documents(stretches, texts, similarity, store), ["digest"], "left")
+        firsts = first_documents(stretches, texts, similarity, in_few_files(store, documents))
         component = F.coalesce("first_doc_id", "doc_id")
-        kept = component == F.col("doc_id")
-        return materialize(grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
+        verdict = component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        grouped = lookup(sketches, firsts, ["digest"], "left").select("doc_id", "n_shingles", *verdict)
+        return in_few_files(materialize, documents)(grouped)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -17,7 +17,9 @@ from tillhouse.llm.documents import Columns, identified_texts, map_texts, withou
 from tillhouse.llm.linking import Banding, Similarity, digests, first_documents
 from tillhouse.llm.words import Words, shingle_sets, split_words, window_hashes
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.sources.scratch import Store, materialize, stored_steps
+from tillhouse.sources.scratch import Store, in_few_files, materialize, stored_steps
+
+_SPAN = ("doc_id", "start", "end", "first_doc_id")
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,8 @@ def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     """
     texts = without_repeats(identified_texts(docs))
     with stored_steps(docs.sparkSession) as store:
-        found = []
-        for finder in (_similar_paragraphs, _copied_passages):
-            with stored_steps(docs.sparkSession) as store_briefly:
-                spans_found = finder(texts, rules, store_briefly)
-                found.append(store(spans_found.select("doc_id", "start", "end", "first_doc_id")))
-        return materialize(_merge_overlaps(found[0].union(found[1])))
+        found = _similar_paragraphs(texts, rules, store).union(_copied_passages(texts, rules, store))
+        return in_few_files(materialize, found.count())(_merge_overlaps(found))
 
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -79,7 +77,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     return rows.select("row", "sources", F.inline(F.array(edited))).select(row.alias("row")).select("row.*")
 
 
-def _similar_paragraphs(texts: DataFrame, rules: RepeatRules, store: Store) -> DataFrame:
+def _similar_paragraphs(texts: DataFrame, rules: RepeatRules, keep: Store) -> DataFrame:
     banding = Banding.tuned(rules.permutations, rules.threshold, rules.miss_rate)
 
     def sign(documents: list[bytes], rows: pa.RecordBatch) -> Columns:
@@ -92,10 +90,12 @@ def _similar_paragraphs(texts: DataFrame, rules: RepeatRules, store: Store) -> D
         bands = banding.keys(_minhash(sets, rules.permutations))
         return rows["doc_id"].take(owners), starts, ends, digests(sets), bands.to_arrow()
 
-    paragraphs = store(map_texts(texts, sign, "doc_id long, start int, end int, digest binary, bands array<long>"))
-    stretches = paragraphs.withColumns({"id": F.xxhash64("doc_id", "start"), "sketch": F.lit(b"")})
-    firsts = first_documents(stretches, texts, Similarity(rules.shingle_words, rules.threshold), store)
-    return lookup(paragraphs, firsts, ["digest"]).where(_is_later())
+    with stored_steps(texts.sparkSession) as store:
+        paragraphs = store(map_texts(texts, sign, "doc_id long, start int, end int, digest binary, bands array<long>"))
+        size, similarity = paragraphs.count(), Similarity(rules.shingle_words, rules.threshold)
+        stretches = paragraphs.withColumns({"id": F.xxhash64("doc_id", "start"), "sketch": F.lit(b"")})
+        firsts = first_documents(stretches, texts, similarity, in_few_files(store, size))
+        return in_few_files(keep, size)(lookup(paragraphs, firsts, ["digest"]).where(_is_later()).select(*_SPAN))
 
 
 def _minhash(sets: Ragged, permutations: int) -> np.ndarray:
@@ -105,7 +105,7 @@ def _minhash(sets: Ragged, permutations: int) -> np.ndarray:
     return signatures.T
 
 
-def _copied_passages(texts: DataFrame, rules: RepeatRules, store: Store) -> DataFrame:
+def _copied_passages(texts: DataFrame, rules: RepeatRules, keep: Store) -> DataFrame:
     """Spans that cover exactly the windows of ``min_words`` words that an earlier document has.
 
     Neighbouring windows mostly share their MinHash, the ``anchor``, so a whole run of them travels as one row.
@@ -118,14 +118,15 @@ def _copied_passages(texts: DataFrame, rules: RepeatRules, store: Store) -> Data
         owners, starts, ends = found.locate()
         return rows["doc_id"].take(owners), starts, ends, found.anchors, found.windows.sums(found.windows.values)
 
-    all_runs = store(map_texts(texts, list_runs, "doc_id long, start int, end int, anchor long, digest long"))
     facts = F.min_by("digest", "doc_id").alias("first_digest"), (F.min("digest") != F.max("digest")).alias("varies")
     copied = _is_later() & (F.col("digest") == F.col("first_digest"))
-    shared = _shared_by_documents(all_runs, "anchor", *facts).where(copied | F.col("varies"))
-    shared = store(shared.select("doc_id", "start", "end", "first_doc_id", copied.alias("copied")))
-    windows = store(_windows_of(shared.where(~F.col("copied")), texts, rules.min_words))
-    later_windows = _shared_by_documents(windows, "window").where(_is_later()).drop("window")
-    return shared.where("copied").drop("copied").unionByName(later_windows)
+    with stored_steps(texts.sparkSession) as store:
+        all_runs = store(map_texts(texts, list_runs, "doc_id long, start int, end int, anchor long, digest long"))
+        size, shared = all_runs.count(), _shared_by_documents(all_runs, "anchor", *facts)
+        shared = in_few_files(store, size)(shared.where(copied | F.col("varies")).select(*_SPAN, copied.alias("copy")))
+        windows = store(_windows_of(shared.where(~F.col("copy")), texts, rules.min_words))
+        later_windows = _shared_by_documents(windows, "window").where(_is_later())
+        return in_few_files(keep, size)(shared.where("copy").select(*_SPAN).union(later_windows.select(*_SPAN)))
 
 
 class _WindowRuns:
