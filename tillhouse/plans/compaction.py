@@ -50,6 +50,9 @@ def _verified_copy(
 ) -> DataFrame:
     spark = table.sparkSession
     before = _measure_partitions(table, partition_by, checksum=F.lit(0))
+    report_schema = StructType([*(table.schema[name] for name in partition_by), *_COUNTS])
+    if not before:
+        return literal_rows(spark, [], report_schema)
 
     def merged(values: tuple) -> DataFrame:
         conditions = (F.col(name).eqNullSafe(value) for name, value in zip(partition_by, values))
@@ -71,7 +74,7 @@ def _verified_copy(
     if _row_counts(before) != _row_counts(after) or written != sum(found.checksum for found in after.values()):
         raise CompactionError(f"the rows in {destination} differ from those of the original")
     report = [(*values, found.rows, found.files, found.bytes, after[values].files) for values, found in before.items()]
-    return literal_rows(spark, report, StructType([*(table.schema[name] for name in partition_by), *_COUNTS]))
+    return literal_rows(spark, report, report_schema)
 
 
 def compact_tables(
