@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, sigmoid
 from tillhouse.llm.documents import Columns, identified_texts, map_texts, with_measures, without_repeats
 from tillhouse.llm.words import fold, text_bytes
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -55,15 +56,20 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def fit_languages(docs: DataFrame, max_rows: int = 4000, epochs: int = 2) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, max_rows: int = 4000, rows_per_language: int = 1000, epochs: int = 2
+) -> LanguageModel:
     """Learn from at most ``max_rows`` of the ``docs`` that have a ``doc_id``, a ``lang`` and a letter in their text.
 
-    The sample is dealt evenly over the languages, up to 1,000 each, so a rare one is learned as well as a common
-    one. Without any such document the model answers ``und``.
+    The sample is dealt evenly over the languages, up to about ``rows_per_language`` each, so a rare one is learned
+    as well as a common one. Without any such document the model answers ``und``.
     """
     known = without_repeats(docs.select("doc_id", "text", "lang").dropna()).where(_has_letter())
-    drawn = top_per_group(known.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), "doc_id"], 1000)
-    chosen = drawn.orderBy("place", "lang").limit(max_rows).select("doc_id", F.col("lang").cast("string"))
+    ids = materialize(known.select("doc_id", F.col("lang").cast("string")))
+    # A document's lot times its language's size is about its place there, without sorting a language in one task.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("count")
+    drawn = lookup(ids, ids.groupBy("lang").count(), ["lang"]).where(place < rows_per_language)
+    chosen = drawn.orderBy(place, "doc_id").limit(max_rows).select("doc_id", "lang")
 
     def encode(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
         buckets, values = _features(texts)
