@@ -12,7 +12,7 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -85,19 +85,17 @@ def count_hashes(
     def add_up(documents: list[bytes], _: pa.RecordBatch) -> Columns:
         hashes, sums = _sum_by_hash(*observe(documents))
         parts = _by_shard(hashes, shard_bits)
-        packed = [pa.compress(sums[piece].tobytes(), "zstd", asbytes=True) for _, piece in parts]
-        return [shard for shard, _ in parts], [hashes[piece].tobytes() for _, piece in parts], packed
+        return list(zip(*((shard, len(sums[piece]), _pack(hashes[piece], sums[piece])) for shard, piece in parts)))
 
     def merge(parts: pa.Table) -> pa.Table:
-        shard, hashes = parts["shard"][0].as_py(), parts["hashes"].to_pylist()
-        amounts = (pa.decompress(p.as_buffer(), len(h) * width, "zstd") for p, h in zip(parts["amounts"], hashes))
-        hashes, sums = _sum_by_hash(
-            np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(amounts)).reshape(-1, width).T
-        )
+        shard = parts["shard"][0].as_py()
+        unpacked = map(_unpack, parts["packed"].to_pylist(), parts["entries"].to_pylist(), repeat(width))
+        hashes, amounts = map(np.concatenate, zip(*unpacked))
+        hashes, sums = _sum_by_hash(hashes, amounts.T)
         _write_shard(folder, shard, shard_bits, hashes, sums.round(out=sums))
         return pa.table({"shard": pa.array([shard], pa.int32()), "summary": [list(map(int, summarise(sums)))]})
 
-    parts = map_texts(texts, add_up, "shard int, hashes binary, amounts binary", _PIECE_BYTES)
+    parts = map_texts(texts, add_up, "shard int, entries int, packed array<binary>", _PIECE_BYTES)
     shards = parts.groupBy("shard").applyInArrow(merge, "shard int, summary array<long>").collect()
     summaries = [summarise(np.zeros((0, width))), *(row.summary for row in shards)]
     arrays = HashArrays(folder, shard_bits, width, tuple(sorted(row.shard for row in shards)))
@@ -134,6 +132,18 @@ def _sum_by_hash(hashes: np.ndarray, amounts: list[np.ndarray]) -> tuple[np.ndar
     return distinct, np.column_stack([np.bincount(positions, amount, len(distinct)) for amount in amounts])
 
 
+def _pack(ordered: np.ndarray, amounts: np.ndarray) -> list[bytes]:
+    """The steps between ascending hashes have empty high bytes, which vanish when like bytes are put together."""
+    steps = np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return [pa.compress(array.tobytes(), "zstd", asbytes=True) for array in (steps, amounts)]
+
+
+def _unpack(packed: list[bytes], entries: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    steps, amounts = (pa.decompress(part, 8 * entries * columns, "zstd") for part, columns in zip(packed, (1, width)))
+    steps = np.frombuffer(steps, np.uint8).reshape(8, -1).T.flatten().view(np.uint64)
+    return steps.cumsum(), np.frombuffer(amounts).reshape(-1, width)
+
+
 def _by_shard(ordered: np.ndarray, shard_bits: int) -> list[tuple[int, slice]]:
     shards = ordered >> 1 >> 63 - shard_bits
     return [(int(shards[start]), slice(start, end)) for start, end in pairwise(runs(shards).tolist())]
