@@ -28,10 +28,20 @@ def test_toxicity_learns_pairs_of_terms_that_no_linear_model_can(spark):
     assert held_out_accuracy(rank=8) > 0.97 and held_out_accuracy(rank=0) < 0.8
 
 
+def test_toxicity_knows_an_insult_in_new_forms_and_a_tirade_from_a_mention(spark):
+    # The made-up insult "grubb" has a new ending each time. One mention is harmless, and three are toxic.
+    random = Random(1)
+    mentions = [random.choice([0, 1, 3]) for _ in range(450)]
+    docs = documents(spark, [prose(random, 30) + [f"grubb{end}" for end in prose(random, n)] for n in mentions])
+    truth = [int(n > 1) for n in mentions]
+    model = toxicity.fit_toxicity(docs, labels_of(spark, "toxic", truth[:300]))
+    assert tuples(toxicity.score_toxicity(docs, model).select("doc_id", "predicted")) == list(enumerate(truth))
+
+
 @pytest.mark.parametrize(
     ("query", "table", "predicted", "truth", "least_recall"),
     [
-        (queries.toxicity_scores, "labels", "predicted", "toxic", 0.8),
+        (queries.toxicity_scores, "labels", "predicted", "toxic", 0.88),
         (queries.quality_scores, "labels", "predicted", "quality", 0.97),
         (queries.document_languages, "documents", "lang_pred", "lang", 0.99),
     ],

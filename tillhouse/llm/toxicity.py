@@ -3,6 +3,9 @@
 Each term has a weight and a short vector. A text's margin adds the weights of its terms and the dot products of all
 their pairs, so the model can learn that two terms are harmless apart and toxic together, such as an insult and the
 name of a group. No sum of weights can express that.
+
+A text's terms are its words and their stems, so an insult is recognised in forms that were never labelled. A word or
+stem that recurs adds a second term, which tells a tirade from a passing mention.
 """
 
 from dataclasses import dataclass
@@ -12,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, find, sigmoid
+from tillhouse.llm.arrays import Ragged, distinct_hashes, find, mix, sigmoid
 from tillhouse.llm.documents import Columns, labelled_sample, map_texts, with_measures
-from tillhouse.llm.words import terms
+from tillhouse.llm.words import terms_and_stems
 from tillhouse.sources.scratch import stored_steps
 
 # The G statistic that one in a thousand unrelated terms reaches by chance.
 _TELLING_EVIDENCE = 10.83
 _BATCH_ROWS = 256
+_STEM_BYTES = (4, 5, 6, 7)
 
 
 @dataclass(frozen=True)
@@ -81,8 +85,14 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _distinct_terms(texts: list[bytes]) -> Ragged:
+    held, occurrences = terms_and_stems(texts, _STEM_BYTES).tally()
+    once_and_again = Ragged(np.column_stack([held.values, mix(held.values)]).ravel(), 2 * held.offsets)
+    return once_and_again.keep((occurrences[:, None] >= (1, 2)).ravel())
+
+
 def _known_terms(vocabulary: np.ndarray, texts: list[bytes]) -> Ragged:
-    distinct = terms(texts).distinct()
+    distinct = _distinct_terms(texts)
     positions = find(vocabulary, distinct.values)
     return Ragged(positions, distinct.offsets).keep(positions >= 0)
 
@@ -94,10 +104,10 @@ def _pair_scale(counts: np.ndarray) -> np.ndarray:
 
 def _term_counts(sample: DataFrame) -> DataFrame:
     def count(texts: list[bytes], rows: pa.RecordBatch) -> Columns:
-        distinct = terms(texts).distinct()
-        hashes, positions, documents = np.unique(distinct.values, return_inverse=True, return_counts=True)
+        distinct = _distinct_terms(texts)
+        hashes, positions = distinct_hashes(distinct.values)
         in_positive = rows["label"].to_numpy()[distinct.owners()] == 1
-        return hashes, documents, np.bincount(positions[in_positive], minlength=len(hashes))
+        return hashes, np.bincount(positions), np.bincount(positions[in_positive], minlength=len(hashes))
 
     partial = map_texts(sample, count, "term long, documents long, positives long", piece_bytes=1 << 22)
     return partial.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +79,19 @@ def terms(texts: list[bytes]) -> Ragged:
     return split_words([fold(text) for text in texts]).hashes
 
 
+def terms_and_stems(texts: list[bytes], stem_bytes: Sequence[int]) -> Ragged:
+    """Each text's :func:`terms`, each followed by its beginnings of ``stem_bytes`` bytes where it is longer than that.
+
+    A beginning has the hash of the word that it spells, so "fools" also counts as "fool".
+    """
+    words = split_words([fold(text) for text in texts])
+    sizes, lengths = np.array([0, *stem_bytes]), words.ends - words.starts
+    owners, kinds = np.nonzero(lengths[:, None] > sizes)
+    joined = words.data.values.tobytes() + b" " * 8
+    hashes = _hash_words(joined, words.starts[owners], np.where(kinds > 0, sizes[kinds], lengths[owners]))
+    return Ragged(hashes, owners.searchsorted(words.hashes.offsets))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive ``hashes``, in a number of passes that grows with the width's logarithm."""
     total, covered = hashes, 1
