@@ -34,12 +34,21 @@ def test_edited_items_are_mostly_found_with_their_exact_similarity(spark):
     texts = [prose(random, 30) + edited(random, item, 1 + len(item) // 30) + prose(random, 30) for item in items]
     shingles = [(plain_shingles(item, 3), plain_shingles(text, 3)) for item, text in zip(items, texts)]
     found = tuples(benchmark_matches(documents(spark, texts), benchmark_of(spark, items)))
-    assert len(found) >= 0.9 * len(items)
+    assert len(found) >= 0.98 * len(items)
     for doc, item, similarity, _ in found:
         wanted, held = shingles[doc]
         assert doc == item and similarity == pytest.approx(len(wanted & held) / len(wanted))
 
 
+def test_an_excerpt_is_found_exactly_if_it_holds_enough_of_its_item(spark):
+    random = Random(3)
+    items = [prose(random, length) for length in range(12, 170)]
+    excerpts = [item[len(item) // 5 :][: len(item) * tenths // 10 + 1] for tenths in (7, 5) for item in items]
+    docs = documents(spark, [prose(random, random.randrange(40)) + each + prose(random, 20) for each in excerpts])
+    found = benchmark_matches(docs, benchmark_of(spark, items)).select("doc_id", "item_id")
+    assert tuples(found) == [(item, item) for item in range(len(items))]
+
+
 def test_a_template_that_many_items_share_is_no_match(spark):
     random = Random(2)
     template = prose(random, 30)

@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also after small edits, so that a model isn't trained on its own test.
 
 Windows of about an item's size slide over every document. Those whose SimHash lies within a Hamming radius of a
-window of some item are candidates, and are verified against that whole item on weighted shingles.
+window of some item are candidates, and are verified against that whole item on weighted shingles. An item has
+windows of up to two sizes: one for all of it, and one for the shortest excerpt that would still count as a match.
 """
 
 import math
@@ -27,8 +28,9 @@ class MatchRules:
     """A passage matches an item if it holds ``threshold`` of the weight of the item's shingles.
 
     A shingle weighs less the more items have it, so a question template alone is no match. Case and punctuation
-    are ignored. An unedited copy is always found; an edited one if a window stays within ``radius`` of 64 bits.
-    A benchmark is searched in as many passes over the corpus as keep each index under about ``index_entries``.
+    are ignored. An unedited copy is always a candidate, and so is an excerpt of ``threshold`` of an item's length;
+    an edited one is if a window stays within ``radius`` of 64 bits. A benchmark is searched in as many passes over
+    the corpus as keep each index under about ``index_entries``.
     """
 
     shingle_words: int = 3
@@ -36,6 +38,12 @@ class MatchRules:
     radius: int = 8
     index_entries: int = 12_000_000
 
+    def window_sizes(self, lengths: np.ndarray) -> np.ndarray:
+        """For items of ``lengths`` words: a row of window sizes for the whole, and one for the shortest excerpt."""
+        overlap = self.shingle_words - 1
+        excerpts = np.maximum(np.ceil(self.threshold * (lengths - overlap)), 1) + overlap
+        return simhash.window_size(np.stack([lengths, excerpts]))
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` that match, with the best ``similarity`` and its ``first_word``.
@@ -47,7 +55,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
     columns = f"doc_id long, item_id {dict(benchmark.dtypes)['item_id']}, similarity double, first_word int"
     with stored_steps(docs.sparkSession) as store:
         items = store(_weighted_items(store(_tokenised_items(benchmark, rules.shingle_words))))
-        entries = (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(simhash.flips(rules.radius))
+        entries = 2 * (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(simhash.flips(rules.radius))
         passes = max(math.ceil(entries / rules.index_entries), 1)
         blocks = (items.where(F.pmod(F.xxhash64("serial"), passes) == block).toArrow() for block in range(passes))
         found = [store(map_texts(texts, _searcher(block, rules), columns, piece_bytes=1 << 18)) for block in blocks]
@@ -96,15 +104,15 @@ def _searcher(items: pa.Table, rules: MatchRules) -> Derive:
 
 
 class _ItemIndex:
-    """The fingerprints of all windows of some items, each at its own item's window size, and the items' shingles."""
+    """The fingerprints of all windows of some items, each at its own item's window sizes, and the items' shingles."""
 
     def __init__(self, items: pa.Table, rules: MatchRules):
         words, held = (Ragged.from_arrow(items[name]).unsigned() for name in ("words", "shingle"))
         self.rules, self.lengths, self.salts = rules, words.counts(), salts(len(items), seed=3)
-        sizes = simhash.window_size(self.lengths)
-        self.sizes = set(sizes.tolist())
+        sizes = rules.window_sizes(self.lengths)
+        self.sizes = set(sizes.ravel().tolist())
         windows = [
-            [column[sizes[owners] == size] for column in (owners, firsts, prints)]
+            [column[(sizes[:, owners] == size).any(axis=0)] for column in (owners, firsts, prints)]
             for size, owners, firsts, prints in simhash.fingerprints(words, self.sizes, strided=False)
         ]
         self.items, self.firsts, prints = map(np.concatenate, zip(*windows))
