@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import Inbox, at, bronze_of, event, raw, silver_of
+from tests.builders import Inbox, at, bronze_of, event, frame, message, raw, silver_of
 from tests.compare import records, tuples
-from tillhouse.plans import erasure, gold, maintenance, silver
+from tillhouse.plans import bronze, erasure, gold, maintenance, silver
 from tillhouse.plans.compaction import compact_tables
 from tillhouse.schemas import BRONZE, MESSAGE, SNAPSHOT, SNAPSHOT_FILE
 from tillhouse.sources.checkpoints import SourceReplaced
 from tillhouse.sources.literal import literal_rows
+from tillhouse.streaming.bronze import start_ingest
 from tillhouse.streaming.chain import start_chain
-from tillhouse.streaming.gold import current_spend, follow_user_spend, start_window_sales
+from tillhouse.streaming.gold import current_spend, follow_user_spend, follow_window_sales, start_window_sales
 from tillhouse.streaming.runner import await_follower, start_appending
 from tillhouse.streaming.silver import start_cleaning
 
@@ -170,3 +171,43 @@ def test_an_erasure_that_stopped_is_finished_and_leaves_no_file_with_the_user(sp
     assert prices(warehouse.bronze) == prices(warehouse.silver) == prices(warehouse.feed) == [2.0, 4.0]
     assert set(tuples(gold.measure_outputs(warehouse).select("total_revenue"))) == {(6.0,)}
     assert not files_with_the_user()
+
+
+def test_neither_a_replay_nor_a_redrive_brings_an_erased_user_back(spark, warehouse, options, tmp_path):
+    sent = [message(0, raw("old", user_id="gone")), message(1, raw("other")), message(2, raw("nobody", user_id=None))]
+    wrapped = message(3, b"[%s]" % message(3, raw("wrapped", user_id="gone"))["payload"])
+    rejects, topic = warehouse.table("dead_letters"), Inbox(spark, tmp_path / "topic", MESSAGE)
+    bronze.backfill(frame(spark, MESSAGE, *sent, wrapped), warehouse.bronze, rejects=rejects)
+    silver.rebuild(warehouse.bronze.read(), warehouse.silver)
+    erasure.erase_users(literal_rows(spark, [("gone",), (None,)], "user_id string"), warehouse, now=at("00:00", day=2))
+
+    topic.send(
+        *sent,
+        message(4, raw("back", user_id="gone")) | {"broker_time": at("00:00", day=2)},
+        message(5, raw("back by its own clock", day=3, user_id="gone")) | {"broker_time": None},
+        message(6, raw("timeless", user_id="gone", event_timestamp=None)) | {"broker_time": None},
+    )
+    start_ingest(topic.stream, warehouse.bronze, options, erasures=warehouse.erasures.read()).awaitTermination()
+    bronze.redrive(rejects, warehouse.bronze, erasures=warehouse.erasures.read())
+    stored = {event_id for (event_id,) in tuples(warehouse.bronze.read().select("event_id"))}
+    assert stored == {"other", "nobody", "back", "back by its own clock"} and rejects.read().isEmpty()
+
+
+def test_the_sales_stream_corrects_its_table_after_silver_is_replaced(spark, warehouse, options, crash_after):
+    sales = warehouse.table("sales")
+
+    def start():
+        return follow_window_sales(warehouse.silver, sales, options)
+
+    def revenues() -> list[float]:
+        start().awaitTermination()
+        return [revenue for _, revenue in tuples(sales.read().select("window_start", "total_revenue"))]
+
+    warehouse.silver.replace(silver_of(spark, event("a", price=1.0), event("b", "11:00", price=2.0)))
+    assert revenues() == [1.0]
+    warehouse.silver.replace(warehouse.silver.read().union(silver_of(spark, event("late", price=4.0))))
+    crash_after(start, sales, "replace")
+    warehouse.silver.append(silver_of(spark, event("c", "12:00")))
+    assert revenues() == [5.0, 2.0]
+    warehouse.silver.replace(silver_of(spark, event("d", event_type="view_item")))
+    assert revenues() == []

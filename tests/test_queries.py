@@ -34,6 +34,7 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
         (gold.gold_category_sales_approx, gold.GOLD_CATEGORY_SALES_SQL, "unique_buyers", 0.15, 0.99),
         (streams.gold_stream_sales, streams.EXACT_WINDOW_SALES_SQL, "unique_buyers", 0.15, 0.99),
         (streams.stream_topic_to_gold, streams.EXACT_TOPIC_SALES_SQL, "unique_buyers", 0.15, 0.99),
+        (lifecycle.gold_stream_rebase, lifecycle.EXACT_REBASED_SALES_SQL, "unique_buyers", 0.15, 0.99),
         (streams.stream_live_totals, streams.EXACT_LIVE_TOTALS_SQL, "unique_buyers", 0.20, 1),
         (buyers.buyer_reach_rollup, buyers.EXACT_BUYER_REACH_SQL, "unique_buyers", 0.05, 1),
         (profiles.bronze_column_profile, profiles.EXACT_COLUMN_PROFILE_SQL, "distinct_values", 0.05, 1),

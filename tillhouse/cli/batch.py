@@ -46,13 +46,15 @@ def backfill_bronze(warehouse: Warehouse, args: Namespace) -> None:
     if args.folder:
         raise ValueError("lines in a folder have no offsets to recognise them by; use stream-bronze --drain")
     rejects = warehouse.table("dead_letters") if args.dead_letters else None
-    bronze.backfill(chosen_topic(warehouse.spark, args).read(), warehouse.bronze, chosen_fields(args), rejects)
+    messages = chosen_topic(warehouse.spark, args).read()
+    bronze.backfill(messages, warehouse.bronze, chosen_fields(args), rejects, warehouse.erasures.read_if_exists())
 
 
 @command(option("--repairs", "the repairs to try", nargs="+", choices=REPAIRS, default=REPAIRS), arguments.EXTRA_FIELDS)
 def redrive_letters(warehouse: Warehouse, args: Namespace) -> None:
     """Move the dead letters that can be repaired into Bronze."""
-    bronze.redrive(warehouse.table("dead_letters"), warehouse.bronze, args.repairs, chosen_fields(args))
+    erasures = warehouse.erasures.read_if_exists()
+    bronze.redrive(warehouse.table("dead_letters"), warehouse.bronze, args.repairs, chosen_fields(args), erasures)
 
 
 @command(topic_options, READ_OPTIONS, option("--source", "table to publish", default="bronze_events"))

@@ -46,7 +46,8 @@ def _from_silver(start: StreamJob, table_name: str, warehouse: Warehouse, args:
 def stream_bronze(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest the topic into Bronze."""
     messages, options = chosen_topic(warehouse.spark, args).stream(), _options(warehouse, args, "bronze_events")
-    start_ingest(messages, warehouse.bronze, options, chosen_fields(args)).awaitTermination()
+    erasures = warehouse.erasures.read_if_exists()
+    start_ingest(messages, warehouse.bronze, options, chosen_fields(args), erasures).awaitTermination()
 
 
 @command(flag("--batch-log", "also store each batch's counts in silver_batch_log"), *STREAM)
@@ -58,10 +59,16 @@ def stream_silver(warehouse: Warehouse, args: Namespace) -> None:
     await_follower(start_cleaning(bronze, warehouse.silver, options, warehouse.feed, batch_log), warehouse.bronze)
 
 
-@command(*STREAM)
+@command(flag("--rebase", "count each rebuilt Silver afresh, replacing the windows published before"), *STREAM)
 def stream_gold(warehouse: Warehouse, args: Namespace) -> None:
     """Publish closed 10-minute sales windows to gold_window_sales."""
-    _from_silver(gold.start_window_sales, WINDOW_SALES_TABLE, warehouse, args)
+    if not args.rebase:
+        _from_silver(gold.start_window_sales, WINDOW_SALES_TABLE, warehouse, args)
+        return
+    if args.read_option:
+        raise ValueError("--rebase takes no --read-option: reading Silver in parts would drop stored purchases as late")
+    table, options = warehouse.table(WINDOW_SALES_TABLE), _options(warehouse, args, WINDOW_SALES_TABLE)
+    await_follower(gold.follow_window_sales(warehouse.silver, table, options), warehouse.silver)
 
 
 @command(topic_options, *STREAM)

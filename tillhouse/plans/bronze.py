@@ -11,6 +11,7 @@ from tillhouse.functions.times import utc_text
 from tillhouse.operators.messages import POSITION, dead_letters, to_bronze
 from tillhouse.operators.profiles import freshness
 from tillhouse.operators.repairs import REPAIRS, recovered_events
+from tillhouse.operators.suppression import without_erased
 from tillhouse.schemas import EVENT
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
@@ -18,13 +19,19 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 
-def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT, rejects: Table | None = None) -> None:
-    """Add the messages that Bronze lacks, judged by their place in the topic.
+def backfill(
+    messages: DataFrame,
+    bronze: Table,
+    fields: StructType = EVENT,
+    rejects: Table | None = None,
+    erasures: DataFrame | None = None,
+) -> None:
+    """Add the messages that Bronze lacks, judged by their place in the topic, but for those that ``erasures`` cover.
 
     If ``fields`` has grown, the table is widened first; its earlier rows read as null in the new columns. With a
     ``rejects`` table, messages that yield no event id go there instead, with their raw bytes and the reason.
     """
-    rows = to_bronze(messages, fields)
+    rows = without_erased(to_bronze(messages, fields), erasures)
     if rejects is None:
         _add_new_positions(rows, bronze)
         return
@@ -38,14 +45,20 @@ def backfill(messages: DataFrame, bronze: Table, fields: StructType = EVENT, rej
     )
 
 
-def redrive(rejects: Table, bronze: Table, repairs: Collection[str] = REPAIRS, fields: StructType = EVENT) -> None:
+def redrive(
+    rejects: Table,
+    bronze: Table,
+    repairs: Collection[str] = REPAIRS,
+    fields: StructType = EVENT,
+    erasures: DataFrame | None = None,
+) -> None:
     """Move the dead letters that ``repairs`` can mend into Bronze, whose column ``repairs`` says what each needed.
 
     The others stay in ``rejects`` as they are. Bronze is written first and takes each place in the topic once, so a
-    run that stopped anywhere can be repeated.
+    run that stopped anywhere can be repeated. A mended letter that ``erasures`` cover is kept in neither table.
     """
     recovered = materialize(recovered_events(rejects.read(), repairs, fields))
-    _add_new_positions(recovered, bronze)
+    _add_new_positions(without_erased(recovered, erasures), bronze)
     if not recovered.isEmpty():
         rejects.replace(rejects.read().join(recovered.select(*POSITION), list(POSITION), "left_anti"))
 

@@ -1,7 +1,7 @@
 """Erasing users from a warehouse, on request or after a time without activity."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from tillhouse.functions.events import has
 from tillhouse.functions.times import instant
 from tillhouse.operators.dashboard import feed_rows
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.suppression import erasure_records
 from tillhouse.plans import gold
 from tillhouse.plans.silver import store
 from tillhouse.sources.scratch import materialized
@@ -29,7 +30,9 @@ def inactive_users(bronze: DataFrame, silver: DataFrame, cutoff: datetime) -> Da
     return latest.where(F.col("seen_at") < instant(cutoff)).select("user_id")
 
 
-def erase_users(users: DataFrame, warehouse: Warehouse, further_tables: Sequence[Table] = ()) -> None:
+def erase_users(
+    users: DataFrame, warehouse: Warehouse, further_tables: Sequence[Table] = (), now: datetime | None = None
+) -> None:
     """Remove every row of each ``user_id`` from Bronze, Silver and ``further_tables``, and all that was built on them.
 
     Gold, its exports and the purchase feed are written anew from what remains, and every output is then searched
@@ -37,9 +40,13 @@ def erase_users(users: DataFrame, warehouse: Warehouse, further_tables: Sequence
     keep them until they expire. Each step can be repeated, so a run that stopped is finished by the next. Rows
     without a user stay. The topic, dead letters and the streams' checkpoints are not touched; streams that follow
     a changed table need new checkpoints afterwards.
+
+    The erasure is first entered in ``warehouse.erasures`` as of ``now``, by default the clock's. Loads that are given
+    that table leave out what these users sent before, so a replay of the topic doesn't bring them back.
     """
     tables = [warehouse.bronze, warehouse.silver, *further_tables]
     with materialized(users.select("user_id").where(has("user_id")).distinct(), warehouse.spark) as erased:
+        _record(erasure_records(erased, now or datetime.now(UTC)), warehouse.erasures)
         # Bronze and Silver come last: after a stop, they may be what tells the next run whom to erase.
         for table in reversed(tables):
             _erase_from(table, erased)
@@ -52,6 +59,13 @@ def erase_users(users: DataFrame, warehouse: Warehouse, further_tables: Sequence
         _require_absent(erased, {table.name: table.read() for table in (*tables, user_stats)} | csv_outputs)
 
 
+def _record(records: DataFrame, erasures: Table) -> None:
+    if erasures.exists():
+        erasures.append(records.subtract(erasures.read()))
+    else:
+        erasures.replace(records)
+
+
 def _erase_from(table: Table, users: DataFrame) -> None:
     for read_version in (table.read, table.read_previous):
         if (rows := read_version()) and not lookup(rows, users, ["user_id"], "left_semi").isEmpty():

@@ -12,16 +12,19 @@ from tillhouse.functions.events import purchase_revenue
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import DAY, EPOCH, instant, time_slot
 from tillhouse.operators.dashboard import feed_rows
+from tillhouse.operators.messages import POSITION
 from tillhouse.plans import erasure, gold, silver
+from tillhouse.plans.bronze import backfill
 from tillhouse.plans.compaction import CompactionError, compact_tables
 from tillhouse.queries.inputs import draining
-from tillhouse.queries.sql_parts import BY_DETAILS, REVENUE
+from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, PARSED, REVENUE
 from tillhouse.schemas import BRONZE
 from tillhouse.sources.datasets import load
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.gold import current_spend, follow_user_spend
+from tillhouse.streaming.chain import WINDOW_SALES_TABLE
+from tillhouse.streaming.gold import current_spend, follow_user_spend, follow_window_sales
 from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.silver import start_cleaning
 
@@ -110,6 +113,27 @@ SELECT user_id, count(*) FILTER (ingested_at < '2025-04-10') AS rebuilt_rows, co
 FROM firsts GROUP BY user_id"""
 
 
+def gold_stream_rebase(spark: SparkSession, data_dir: str, paused_at: datetime = datetime(2025, 4, 7)) -> DataFrame:
+    """Stream 10-minute sales from Silver as of ``paused_at``, rebuild Silver from all of Bronze, and stream on.
+
+    Returns the stored windows, which now also count the purchases that only the rebuild brought in.
+    """
+    warehouse, events = Warehouse.scratch(spark), load(spark, data_dir, "bronze_events")
+    sales, options = warehouse.table(WINDOW_SALES_TABLE), draining(warehouse, "sales", data_dir, "bronze_events")
+    for arrived in (events.where(F.col("ingested_at") < instant(paused_at)), events):
+        silver.rebuild(arrived, warehouse.silver)
+        follow_window_sales(warehouse.silver, sales, options).awaitTermination()
+    return sales.read()
+
+
+EXACT_REBASED_SALES_SQL = f"""
+WITH {CLEANED}, purchases AS (FROM cleaned WHERE event_type = 'purchase')
+SELECT time_bucket(INTERVAL 10 MINUTE, event_timestamp) AS window_start,
+       window_start + INTERVAL 10 MINUTE AS window_end, category,
+       {REVENUE} AS total_revenue, count(*) AS total_transactions, count(DISTINCT user_id) AS unique_buyers
+FROM purchases WHERE window_end + INTERVAL 10 MINUTE <= (SELECT max(event_timestamp) FROM purchases) GROUP BY ALL"""
+
+
 def user_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 3)) -> DataFrame:
     """Erase the users last seen before ``cutoff`` from a copy of the warehouse; returns each table's totals."""
     warehouse = Warehouse.scratch(spark)
@@ -148,3 +172,31 @@ FROM (
     SELECT table_name, key, event_type, erased.user_id IS NULL AS stays, if(stays, price, 0) AS price
     FROM keyed LEFT JOIN erased ON keyed.user_id = erased.user_id
 ) GROUP BY table_name"""
+
+
+def erased_user_suppression(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2025, 4, 16),
+    erased_at: datetime = datetime(2025, 4, 18),
+) -> DataFrame:
+    """Load the topic until ``erased_at``, erase the users silent since ``cutoff``, then replay the whole topic.
+
+    Returns the messages in Bronze afterwards. Of an erased user it holds only what they sent on coming back.
+    """
+    warehouse, topic = Warehouse.scratch(spark), load(spark, data_dir, "topic_messages")
+    bronze = warehouse.bronze
+    backfill(topic.where(F.col("broker_time") < instant(erased_at)), bronze)
+    silver.rebuild(bronze.read(), warehouse.silver)
+    last_heard = bronze.read().groupBy("user_id").agg(F.max("broker_time").alias("heard_at"))
+    erasure.erase_users(last_heard.where(F.col("heard_at") < instant(cutoff)), warehouse, now=erased_at)
+    backfill(topic, bronze, erasures=warehouse.erasures.read())
+    return bronze.read().select(*POSITION, "event_id", "user_id")
+
+
+ERASED_USER_SUPPRESSION_SQL = f"""
+WITH {PARSED}, erased AS (
+    SELECT user_id FROM parsed WHERE broker_time < '2025-04-18' GROUP BY ALL HAVING max(broker_time) < '2025-04-16'
+)
+SELECT partition_id, msg_offset, event_id, user_id
+FROM parsed ANTI JOIN erased ON parsed.user_id = erased.user_id AND broker_time < '2025-04-18'"""

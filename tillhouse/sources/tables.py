@@ -41,6 +41,9 @@ class Table(ABC):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_if_exists(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
     def read_previous(self) -> DataFrame | None:
         """The version before this one, if the format keeps it in storage until the next replacement."""
         return None

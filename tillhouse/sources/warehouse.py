@@ -38,6 +38,7 @@ class Warehouse:
         self.table_names = dict(table_names or {})
         self.bronze = self.table("bronze_events")
         self.silver = self.table("silver_events")
+        self.erasures = self.table("erasures")
         self.feed = PurchaseFeed(spark, f"{self.root}/feed")
 
     @classmethod

@@ -7,22 +7,32 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.messages import to_bronze
+from tillhouse.operators.suppression import without_erased
 from tillhouse.schemas import EVENT
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.runner import StreamOptions, start_batches
+from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_batches
 
 INGEST_INTERVAL = timedelta(seconds=10)
 
 
 def start_ingest(
-    messages: DataFrame, bronze: Table, options: StreamOptions, fields: StructType = EVENT
+    messages: DataFrame,
+    bronze: Table,
+    options: StreamOptions,
+    fields: StructType = EVENT,
+    erasures: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append one row per message to Bronze, creating the table or widening it to ``fields`` if needed.
 
     Spark's file sink would silently skip batches after a lost checkpoint, whose numbers start again from 0.
-    Commits here are named after the checkpoint too, so the topic can be replayed into the same table.
+    Commits here are named after the checkpoint too, so the topic can be replayed into the same table. Messages that
+    ``erasures`` cover are left out.
     """
+
+    def ingest(batch: MicroBatch) -> None:
+        batch.append(bronze, without_erased(batch.rows, erasures))
+
     rows = to_bronze(messages, fields)
     bronze.create(rows.schema)
     bronze.add_columns(rows.schema)
-    return start_batches(rows, lambda batch: batch.append(bronze, batch.rows), options, INGEST_INTERVAL)
+    return start_batches(rows, ingest, options, INGEST_INTERVAL)

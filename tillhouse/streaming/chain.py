@@ -35,6 +35,6 @@ def start_chain(messages: DataFrame, warehouse: Warehouse, options: StreamOption
 
 def _stages(messages: DataFrame, warehouse: Warehouse, options: StreamOptions) -> Iterator[StreamingQuery]:
     ingest, cleaning, sales = map(options.within, ("bronze_events", "silver_events", WINDOW_SALES_TABLE))
-    yield start_ingest(messages, warehouse.bronze, ingest)
+    yield start_ingest(messages, warehouse.bronze, ingest, erasures=warehouse.erasures.read_if_exists())
     yield start_cleaning(warehouse.bronze.stream(cleaning.checkpoint), warehouse.silver, cleaning, warehouse.feed)
     yield start_window_sales(warehouse.silver.stream(sales.checkpoint), warehouse.table(WINDOW_SALES_TABLE), sales)

@@ -45,6 +45,27 @@ def start_window_sales(
     return start_appending(closed_window_sales(silver, width, lateness), table, options, SALES_INTERVAL)
 
 
+def follow_window_sales(silver: Table, table: Table, options: StreamOptions) -> StreamingQuery:
+    """Like :func:`start_window_sales`, but a rebuilt Silver is counted afresh into the same ``table``.
+
+    Each version of Silver has its own checkpoint. Its first batch reads all of Silver, so no stored purchase is
+    late, and only sets the watermark. The second holds every closed window and replaces the table, which shows the
+    earlier version's windows until then. Later windows are appended as they close.
+    """
+    options = options.within(silver.last_replacement())
+    sales = closed_window_sales(silver.stream(options.checkpoint))
+
+    def publish(batch: MicroBatch) -> None:
+        # Without any purchase the watermark doesn't move, and no second batch would clear the outdated windows.
+        if batch.number == 1 or (batch.number == 0 and purchases(silver.read(), "event_timestamp").isEmpty()):
+            table.replace(batch.rows)
+        else:
+            batch.append(table, batch.rows)
+
+    table.create(sales.schema)
+    return start_batches(sales, publish, options, SALES_INTERVAL)
+
+
 def start_user_spend(silver: DataFrame, table: Table, options: StreamOptions, fold_every: int = 120) -> StreamingQuery:
     """Keep each user's lifetime spend in ``table``, from which :func:`current_spend` reads it.
 
