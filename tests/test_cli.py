@@ -73,6 +73,18 @@ def test_the_stream_commands_feed_the_dashboard(run, send, capsys):
     assert "$0.00" in capsys.readouterr().out
 
 
+def test_a_replay_after_an_erasure_feeds_the_rebased_sales_without_the_user(run, send, spark, tmp_path):
+    drain = ["--drain", "--state-partitions", 1]
+    assert run("stream-all", *drain, *send(raw("a", user_id="gone"), raw("b", "11:00", user_id="gone"))) == 0
+    assert run("erase-users", "--last-seen-before", "2999-01-01") == 0
+    topic = send(raw("c", price=4.0), raw("d", "12:00"))
+    assert run("stream-bronze", *drain, *topic, "--checkpoint", tmp_path / "replay") == run("rebuild-silver") == 0
+    assert run("stream-gold", *drain, "--rebase") == 0
+    (namespace,) = (tmp_path / "shop" / "tables").iterdir()
+    sales = Warehouse(spark, tmp_path / "shop", namespace.name).table("gold_window_sales").read()
+    assert [row.total_revenue for row in sales.collect()] == [4.0]
+
+
 def test_maintenance_commands_fail_for_damaged_tables_and_catalogs_without_procedures(run, awkward_dir, capsys):
     assert run("plan-maintenance", awkward_dir, "no.such", "--now", "2025-04-21") == 1
     assert run("maintain", "silver_events") == 1

@@ -211,3 +211,5 @@ def test_the_sales_stream_corrects_its_table_after_silver_is_replaced(spark, war
     assert revenues() == [5.0, 2.0]
     warehouse.silver.replace(silver_of(spark, event("d", event_type="view_item")))
     assert revenues() == []
+    with pytest.raises(ValueError, match="taken over"):
+        start_window_sales(warehouse.silver.stream(options.checkpoint), sales, options)

@@ -11,6 +11,7 @@ from tillhouse.functions.times import duration_text
 from tillhouse.operators.dashboard import live_totals, parse_feed
 from tillhouse.operators.gold import SALES_WINDOW, purchases, sales_measures
 from tillhouse.operators.ranking import first_per_group
+from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runner import MicroBatch, StreamOptions, start_appending, start_batches
 from tillhouse.streaming.watermarks import ALLOWED_LATENESS, watermarked, window_bounds
@@ -42,6 +43,8 @@ def start_window_sales(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append each window to ``table`` once, when it has closed. Open windows wait in the checkpoint."""
+    if _rebase_mark(table, options).exists():
+        raise ValueError(f"a rebasing stream has taken over {table.name}; this one would publish its windows twice")
     return start_appending(closed_window_sales(silver, width, lateness), table, options, SALES_INTERVAL)
 
 
@@ -52,6 +55,7 @@ def follow_window_sales(silver: Table, table: Table, options: StreamOptions) ->
     late, and only sets the watermark. The second holds every closed window and replaces the table, which shows the
     earlier version's windows until then. Later windows are appended as they close.
     """
+    _rebase_mark(table, options).write_text(table.name)
     options = options.within(silver.last_replacement())
     sales = closed_window_sales(silver.stream(options.checkpoint))
 
@@ -66,6 +70,10 @@ def follow_window_sales(silver: Table, table: Table, options: StreamOptions) ->
     return start_batches(sales, publish, options, SALES_INTERVAL)
 
 
+def _rebase_mark(table: Table, options: StreamOptions) -> Location:
+    return Location(table.spark, options.checkpoint) / "rebased"
+
+
 def start_user_spend(silver: DataFrame, table: Table, options: StreamOptions, fold_every: int = 120) -> StreamingQuery:
     """Keep each user's lifetime spend in ``table``, from which :func:`current_spend` reads it.
 
