@@ -1,17 +1,21 @@
 """The paths that only large inputs take, forced on small ones, and the shape of the plans."""
 
+from collections import Counter
 from itertools import accumulate, pairwise
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.builders import bronze_of, event, raw, silver_of
 from tests.compare import assert_same_rows, run_sql, tuples
 from tillhouse.functions.times import MINUTE, WEEK
 from tillhouse.operators import baskets, graphs, journeys, messages, products
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import with_running_totals
+from tillhouse.plans.silver import apply_corrections
 from tillhouse.queries import gold, sessions, silver
 from tillhouse.queries.products import PRODUCT_PRICE_HISTORY_SQL, PRODUCTS_BOUGHT_TOGETHER_SQL
 from tillhouse.session import temporary_settings
@@ -60,6 +64,36 @@ def test_running_totals_carry_across_ranges(spark, as_if_large, keys):
         assert [found[n] for n, _, _ in group] == list(accumulate(amount for _, _, amount in group))
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_backlog_too_large_to_broadcast_does_not_shuffle_silver(spark, as_if_large, tmp_path, monkeypatch):
+    def numbered(row, first: int, count: int):
+        ids = spark.range(first, first + count).select(F.col("id").cast("string").alias("event_id"))
+        wide = F.concat(*(F.sha2(F.concat("event_id", F.lit(salt)), 512) for salt in "abcd"))
+        return ids.crossJoin(F.broadcast(row.drop("event_id"))).withColumn("session_id", wide).select(row.columns)
+
+    pq.write_table(numbered(silver_of(spark, event()), 0, 5000).toArrow(), tmp_path / "silver_events.parquet")
+    pq.write_table(numbered(bronze_of(spark, raw(day=2)), 4990, 200).toArrow(), tmp_path / "bronze_events.parquet")
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (100,))
+    before = shuffled_bytes(spark)
+    outcomes = Counter(row.outcome for row in silver.silver_upsert_corrections(spark, str(tmp_path)).collect())
+    assert outcomes == {"unchanged": 4990, "updated": 10, "inserted": 190}
+    assert shuffled_bytes(spark) - before < (tmp_path / "silver_events.parquet").stat().st_size / 4
+
+
+def test_corrections_leave_events_alone_whose_ids_only_share_a_hash(spark, warehouse, monkeypatch):
+    table, xxhash64 = warehouse.silver, F.xxhash64
+    table.replace(silver_of(spark, event("a"), event("b"), event(None), event(None)).withColumn("extra", F.lit(1)))
+    monkeypatch.setattr(F, "xxhash64", lambda *names: F.length(*names) if len(names) == 1 else xxhash64(*names))
+    outcomes = apply_corrections(bronze_of(spark, raw("b", day=2), raw("c")), table)
+    assert tuples(outcomes) == [("b", "updated"), ("c", "inserted")]
+    assert tuples(table.read().where("extra = 1").select("event_id")) == [(None,), (None,), ("a",)]
+
+
 def test_components_merge_across_chunks(spark, as_if_large):
     names = [str(n) for n in Random(2).sample(range(10_000), 200)]
     chain, star = list(pairwise(names[:100])), [(names[100], leaf) for leaf in names[101:190]]

@@ -59,23 +59,38 @@ def latest_versions(stored: DataFrame, bronze: DataFrame) -> DataFrame:
 
     ``processed_at`` is the time of the winning version. ``outcome`` says whether the event was ``inserted``,
     ``updated``, or is ``unchanged`` because some stored row equals the winner.
+
+    The versions are shuffled once. Only Bronze rows that displace a stored one are then looked up among the stored.
     """
-    content = fingerprint(*EVENT_DETAILS).alias("content")
+    kept = stored.select(*EVENT_FIELDS, "processed_at", F.lit(True).alias("stored"))
+    resent = typed(bronze).select(*EVENT_FIELDS, "ingested_at", F.lit(False))
+    version = F.struct((-F.unix_micros("processed_at")).alias("age"), *EVENT_DETAILS, "processed_at")
+    dated_first = F.struct(F.isnull("processed_at"), version.alias("version"))
+    latest = kept.union(resent).groupBy("event_id").agg(
+        F.min(F.when(F.col("stored"), version)).alias("kept"),
+        F.min(F.when(~F.col("stored"), dated_first))["version"].alias("resent"),
+    )
+    outcome = F.when(~has("kept"), "inserted").when(F.col("resent") < F.col("kept"), "updated").otherwise("unchanged")
+    winners = latest.select("event_id", F.least("kept", "resent").alias("winner"), outcome.alias("outcome"))
+    winners = winners.select("event_id", "winner.*", "outcome").drop("age")
+
+    content, displaces = fingerprint(*EVENT_DETAILS).alias("content"), F.col("outcome") == "updated"
     stored_contents = stored.select("event_id", content).distinct().withColumn("known", F.lit(True))
-    resent = (
-        first_per_group(typed(bronze), ["event_id"], [F.desc("ingested_at"), *EVENT_DETAILS])
-        .select(*EVENT_FIELDS, F.col("ingested_at").alias("processed_at"), content)
+    compared = (
+        winners.where(displaces)
+        .select("*", content)
         .join(stored_contents, ["event_id", "content"], "left")
-        .select(*EVENT_FIELDS, "processed_at", "known", F.lit(False).alias("stored"))
-    )
-    kept = stored.select(*EVENT_FIELDS, "processed_at", F.lit(True).alias("known"), F.lit(True).alias("stored"))
-
-    version = F.struct((-F.unix_micros("processed_at")).alias("age"), *EVENT_DETAILS, "processed_at", "known")
-    outcome = F.when(~F.col("stored"), "inserted").when(F.col("known"), "unchanged").otherwise("updated")
-    return (
-        kept.unionByName(resent)
-        .groupBy("event_id")
-        .agg(F.min(version).alias("winner"), F.bool_or("stored").alias("stored"))
-        .select("event_id", "winner.*", "stored")
-        .select(*EVENT_FIELDS, "processed_at", outcome.alias("outcome"))
+        .withColumn("outcome", F.when(F.col("known"), "unchanged").otherwise("updated"))
     )
+    return winners.where(~displaces).unionByName(compared.drop("content", "known"))
+
+
+def with_outcomes(events: DataFrame, outcomes: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The ``events`` that were corrected from ``bronze``, each with its outcome; those without one are ``unchanged``.
+
+    A version from before the first Bronze row was stored already, so that part of the table is not shuffled.
+    """
+    first_arrival = bronze.agg(F.unix_micros(F.min("ingested_at"))).first()[0]
+    is_earlier = (F.unix_micros("processed_at") < F.lit(first_arrival)).eqNullSafe(True)
+    recent = events.where(~is_earlier).join(outcomes, "event_id", "left")
+    return recent.unionByName(events.where(is_earlier), allowMissingColumns=True).fillna({"outcome": "unchanged"})

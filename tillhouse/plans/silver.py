@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import is_among
 from tillhouse.functions.times import utc_date
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.operators.silver import clean, id_filter, latest_versions, stamped, stored_ids, typed
 from tillhouse.schemas import EVENT_DETAILS, SILVER
@@ -68,11 +68,9 @@ def apply_corrections(bronze: DataFrame, silver: Table) -> DataFrame:
     ids are compared, and of a table that is partitioned by day only their days are written.
     """
     stored = silver.read()
-    repeated = stored.groupBy("event_id").count().where(F.col("count") > 1).drop("count")
-    affected = id_filter(materialize(repeated.union(bronze.select("event_id"))))
-    contested = materialize(stored.join(affected, "event_id", "left_semi"))
+    contested, untouched = _split_contested(stored, bronze)
     settled = materialize(latest_versions(contested, bronze))
-    untouched, winners = stored.join(affected, "event_id", "left_anti"), settled.drop("outcome")
+    winners = settled.drop("outcome")
     if DAY_COLUMN in stored.columns:
         winners = with_event_date(winners)
         changed_days = contested.select(DAY_COLUMN).union(winners.select(DAY_COLUMN))
@@ -82,6 +80,25 @@ def apply_corrections(bronze: DataFrame, silver: Table) -> DataFrame:
     return settled.select("event_id", "outcome")
 
 
+def _split_contested(stored: DataFrame, bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows whose id is repeated or is also in ``bronze``, and all the others.
+
+    Hashes of the ids narrow the search, and the ids themselves then decide. New events add nothing to those hashes,
+    so the size of the backlog doesn't keep them from being broadcast, which spares Silver a shuffle.
+    """
+    id_hash = F.xxhash64("event_id")
+    ids = stored.select(id_hash.alias("_hash"), F.lit(True).alias("stored")).union(bronze.select(id_hash, F.lit(False)))
+    counted = ids.groupBy("_hash").agg((F.bool_or("stored") & (F.count("*") > 1)).alias("recurs"))
+    hashes = materialize(counted.where("recurs").select("_hash"))
+    hashes, matches = broadcast_if_small(hashes, hashes.count()), id_hash == F.col("_hash")
+
+    suspects = materialize(stored.join(hashes, matches, "left_semi"))
+    repeated = suspects.groupBy("event_id").count().where(F.col("count") > 1).drop("count")
+    affected = id_filter(materialize(repeated.union(bronze.select("event_id").join(hashes, matches, "left_semi"))))
+    others = stored.join(hashes, matches, "left_anti").unionByName(suspects.join(affected, "event_id", "left_anti"))
+    return suspects.join(affected, "event_id", "left_semi"), others
+
+
 def _store_days(events: DataFrame, silver: Table, changed_days: DataFrame) -> None:
     """Make ``events`` the whole of Silver, given that they differ from it only on the ``changed_days``."""
     days = [day for (day,) in changed_days.distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.events import has
 from tillhouse.functions.times import DAY, time_slot
-from tillhouse.operators.silver import clean, with_price_from
+from tillhouse.operators.silver import clean, with_outcomes, with_price_from
 from tillhouse.plans import silver
 from tillhouse.queries.inputs import draining
 from tillhouse.queries.sql_parts import BY_DETAILS, CLEANED, DETAILS, EVENT_TIME, FIELDS, PRICE_IS_NAN
@@ -64,9 +64,9 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Bronze into a copy of Silver so that each event's latest version wins; returns the copy."""
     table = Warehouse.scratch(spark).silver
     silver.store(load(spark, data_dir, "silver_events"), table)
-    outcomes = silver.apply_corrections(load(spark, data_dir, "bronze_events"), table)
-    versions = table.read().withColumnRenamed("processed_at", "version_at")
-    return versions.join(outcomes, "event_id", "left").fillna({"outcome": "unchanged"})
+    bronze = load(spark, data_dir, "bronze_events")
+    outcomes = silver.apply_corrections(bronze, table)
+    return with_outcomes(table.read(), outcomes, bronze).withColumnRenamed("processed_at", "version_at")
 
 
 SILVER_UPSERT_CORRECTIONS_SQL = f"""
