@@ -7,12 +7,14 @@ import pytest
 
 from tests.builders import Inbox, at, event, message, raw
 from tests.compare import tuples
+from tillhouse.queries import inputs, streams
 from tillhouse.schemas import BRONZE, FEED, MESSAGE, SILVER
 from tillhouse.sources.literal import literal_rows
 from tillhouse.streaming import behaviour, gold
 from tillhouse.streaming.bronze import start_ingest
 from tillhouse.streaming.chain import WINDOW_SALES_TABLE, start_chain
 from tillhouse.streaming.quality import start_quality_monitor
+from tillhouse.streaming.runner import start_batches
 from tillhouse.streaming.silver import start_bounded_dedup, start_cleaning
 
 
@@ -193,6 +195,22 @@ def test_trending_windows_stay_open_across_a_restart(silver, table, options, cra
     assert tuples(table.read()) == [(at("09:10"), at("10:10"), 1, "q", 2), (at("09:20"), at("10:20"), 1, "q", 2)]
 
 
+def test_trending_counts_are_spread_by_the_number_of_windows_per_view(spark, tmp_path, monkeypatch, capsys):
+    folder, started = tmp_path / "silver_events.parquet", []
+
+    def explain_and_start(counts, *args):
+        counts.explain()
+        started.append(start_batches(counts, *args))
+        return started[0]
+
+    Inbox(spark, folder, SILVER).send(*(event(clock=clock, event_type="view_item") for clock in ("10:01", "10:20")))
+    monkeypatch.setattr(inputs, "_BYTES_PER_STATE_PARTITION", (folder / "0.parquet").stat().st_size)
+    monkeypatch.setattr(behaviour, "start_batches", explain_and_start)
+    assert tuples(streams.stream_trending_products(spark, str(tmp_path))) == [(at("09:10"), at("10:10"), 1, "p", 1)]
+    assert started[0].lastProgress["stateOperators"][0]["numShufflePartitions"] == 6
+    assert "RoundRobinPartitioning(6)" in capsys.readouterr().out
+
+
 def test_a_session_stretch_grows_across_a_restart_and_is_forgotten_once_closed(silver, table, options):
     query = run_per_batch(
         lambda: behaviour.start_closed_sessions(silver.stream, table, options),

@@ -1,19 +1,24 @@
 """Handing a table from a data folder to a job that runs in a scratch warehouse."""
 
+import math
+
 from tillhouse.sources.datasets import SCHEMAS, dataset_path
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamOptions
 
-_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+_BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+
 
+def draining(warehouse: Warehouse, stream_name: str, data_dir: str, dataset: str, fan_out: int = 1) -> StreamOptions:
+    """Options that drain ``dataset`` once. Streams can't adapt their partitions, so they are sized from it here.
 
-def draining(warehouse: Warehouse, stream_name: str, data_dir: str, dataset: str) -> StreamOptions:
-    """Options that drain ``dataset`` once. Streams can't adapt their partitions, so they are sized from it here."""
+    ``fan_out`` is the number of state rows that the stream makes of one input row.
+    """
     spark = warehouse.spark
     size = Location(spark, dataset_path(data_dir, dataset)).size_bytes()
-    partitions = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size * fan_out / _BYTES_PER_STATE_PARTITION))
     return StreamOptions(warehouse.checkpoint(stream_name), drain=True, state_partitions=partitions)
 
 

@@ -16,9 +16,11 @@ from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.runner import StreamJob
 
 
-def _drain(spark: SparkSession, data_dir: str, dataset: str, start: StreamJob, table_name: str) -> Table:
+def _drain(
+    spark: SparkSession, data_dir: str, dataset: str, start: StreamJob, table_name: str, fan_out: int = 1
+) -> Table:
     warehouse = Warehouse.scratch(spark)
-    table, options = warehouse.table(table_name), draining(warehouse, table_name, data_dir, dataset)
+    table, options = warehouse.table(table_name), draining(warehouse, table_name, data_dir, dataset, fan_out)
     start(load_stream(spark, data_dir, dataset), table, options).awaitTermination()
     return table
 
@@ -122,7 +124,8 @@ FROM purchases GROUP BY ALL"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed products of the past hour, every ten minutes."""
-    return _drain(spark, data_dir, "silver_events", behaviour.start_trending_products, "trending_products").read()
+    start, windows_per_view = behaviour.start_trending_products, behaviour.TRENDING_SPAN // behaviour.TRENDING_EVERY
+    return _drain(spark, data_dir, "silver_events", start, "trending_products", windows_per_view).read()
 
 
 STREAM_TRENDING_PRODUCTS_SQL = """

@@ -15,22 +15,29 @@ from tillhouse.streaming.combine import bundle_copies
 from tillhouse.streaming.runner import StreamOptions, require_empty_unless_resuming, start_appending, start_batches
 from tillhouse.streaming.watermarks import ALLOWED_LATENESS, real_time, watermarked, window_bounds
 
+TRENDING_SPAN = HOUR
+TRENDING_EVERY = 10 * MINUTE
+
 
 def start_trending_products(
     silver: DataFrame,
     table: Table,
     options: StreamOptions,
-    span: timedelta = HOUR,
-    every: timedelta = 10 * MINUTE,
+    span: timedelta = TRENDING_SPAN,
+    every: timedelta = TRENDING_EVERY,
     places: int = 3,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
     """Append the most viewed products of each sliding window once it has closed.
 
     All counts of a window leave the state in the same batch, so ranking within that batch is final.
+    A view counts in ``span / every`` windows. The views are dealt evenly over as many tasks as the state has before
+    they are multiplied, so ``options.state_partitions`` bounds each task's counts however the source is split.
     """
+    tasks = options.state_partitions or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    views = silver.where(is_view() & has("product_id", "event_timestamp")).select("product_id", "event_timestamp")
     counts = (
-        watermarked(silver.where(is_view() & has("product_id", "event_timestamp")), "event_timestamp", lateness)
+        watermarked(views.repartition(tasks), "event_timestamp", lateness)
         .groupBy(F.window("event_timestamp", duration_text(span), duration_text(every)), "product_id")
         .agg(F.count("*").alias("views"))
         .select(*window_bounds(), "product_id", "views")

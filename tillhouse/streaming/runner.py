@@ -23,6 +23,8 @@ _STATE_DEFAULTS = {
     # State grows with ids, users and sessions, so it is kept off the heap and checkpointed as a changelog.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every state partition keeps a write buffer on its executor between batches, and large streams have many.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     # Counting the rows in the state for the progress report costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a busy session's events before they are shuffled.
