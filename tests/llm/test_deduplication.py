@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages, against brute force."""
 
+from contextlib import nullcontext
 from random import Random
 
 import pytest
@@ -16,10 +17,11 @@ from tests.llm.corpora import (
     plain_words,
     prose,
 )
-from tillhouse.llm import linking, queries
+from tillhouse.llm import linking, queries, repeats
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tillhouse.llm.repeats import RepeatRules, remove_repeats
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("block_rows", [1024, 8])
@@ -94,6 +96,20 @@ def test_cuts_equal_those_of_comparing_all_windows_and_paragraphs(spark):
         assert max(sources) < doc_id if removed else (text, sources) == (original, [])
 
 
+def test_a_much_quoted_passage_and_a_flood_of_copies_are_not_matched_window_by_window(spark, monkeypatch):
+    random, matched, share = Random(3), {}, repeats._shared_by_documents
+    quoted, copied = prose(random, 70), prose(random, 120)
+    texts = [[*prose(random, 40), f"a{n}", *quoted, f"z{n}", *prose(random, 40)] for n in range(200)]
+    texts = [" ".join(text) for text in [*texts, copied[:75] + prose(random, 60), *[copied] * 200]]
+    monkeypatch.setattr(repeats, "_shared_by_documents", lambda *args: matched.setdefault(args[1], share(*args)))
+    monkeypatch.setattr(repeats, "stored_steps", lambda _: nullcontext(materialize))
+
+    cleaned = tuples(remove_repeats(documents(spark, texts)))
+    assert [plain_words(text) for _, text, _, _ in cleaned] == plain_removal(texts, 50)
+    assert [sources for *_, sources in cleaned] == [[], *[[0]] * 199, [], *[[200]] * 200]
+    assert matched["window"].count() < 100
+
+
 def test_cuts_leave_tidy_text_and_odd_rows_alone(spark):
     texts = {10: "é b c", 11: " x  é B\tc  y\n", 12: "u\né b c v é b c", 13: "é b c\n", 14: "p q r p q r"}
     odd = odd_documents(spark, "cuts", "edited", "n_removed_words", "copied_from", "start")

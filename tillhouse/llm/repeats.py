@@ -5,6 +5,7 @@ was pasted into the middle of a paragraph, or runs over several short ones, does
 are matched by the MinHash of each sliding window of words, and verified window by window.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, find, runs, salts, spans
-from tillhouse.llm.documents import Columns, identified_texts, map_texts, without_repeats
+from tillhouse.llm.documents import Columns, arrow_schema, as_batch, identified_texts, map_texts, without_repeats
 from tillhouse.llm.linking import Banding, Similarity, digests, first_documents
 from tillhouse.llm.words import Words, shingle_sets, split_words, window_hashes
 from tillhouse.operators.joins import broadcast_if_small, lookup
@@ -110,7 +111,7 @@ def _copied_passages(texts: DataFrame, rules: RepeatRules, keep: Store) -> DataF
 
     Neighbouring windows mostly share their MinHash, the ``anchor``, so a whole run of them travels as one row.
     A run that equals its anchor's first run is copied as it is. Only where an anchor's runs differ, at the edges
-    of a passage, are single windows compared.
+    of a passage, are their windows looked at, and of equal runs only those in the earliest document, the ``holder``.
     """
 
     def list_runs(documents: list[bytes], rows: pa.RecordBatch) -> Columns:
@@ -123,10 +124,47 @@ def _copied_passages(texts: DataFrame, rules: RepeatRules, keep: Store) -> DataF
     with stored_steps(texts.sparkSession) as store:
         all_runs = store(map_texts(texts, list_runs, "doc_id long, start int, end int, anchor long, digest long"))
         size, shared = all_runs.count(), _shared_by_documents(all_runs, "anchor", *facts)
-        shared = in_few_files(store, size)(shared.where(copied | F.col("varies")).select(*_SPAN, copied.alias("copy")))
-        windows = store(_windows_of(shared.where(~F.col("copy")), texts, rules.min_words))
-        later_windows = _shared_by_documents(windows, "window").where(_is_later())
-        return in_few_files(keep, size)(shared.where("copy").select(*_SPAN).union(later_windows.select(*_SPAN)))
+        shared = shared.where(copied | F.col("varies")).select(*_SPAN, "digest", copied.alias("copy"))
+        shared = in_few_files(store, size)(shared)
+        edges = shared.where(~F.col("copy"))
+        store_edges = in_few_files(store, edges.count())
+        edges = store_edges(lookup(edges, edges.groupBy("digest").agg(F.min("doc_id").alias("holder")), ["digest"]))
+        originals = store(_windows_of(edges.where(F.col("doc_id") == F.col("holder")), texts, rules.min_words))
+        parts = store_edges(_copied_parts(originals, rules.min_words, store_edges))
+
+        sources = parts.groupBy("digest").agg(F.min("first_doc_id").alias("source"))
+        twins = lookup(edges.where(F.col("doc_id") > F.col("holder")), sources, ["digest"], "left")
+        twins = twins.withColumn("first_doc_id", F.coalesce("source", "holder"))
+        found = shared.where("copy").select(*_SPAN).union(parts.select(*_SPAN)).union(twins.select(*_SPAN))
+        return in_few_files(keep, size)(found)
+
+
+def _copied_parts(originals: DataFrame, width: int, store: Store) -> DataFrame:
+    """The spans within the runs ``originals`` that an earlier document has, each with its run's ``digest``.
+
+    What a run shares with its anchor's first run becomes one span on the spot, so a passage that many documents
+    quote costs a row for each of its edges, not one for each window. All other windows are compared one by one.
+    """
+    ddl = "doc_id long, first_doc_id long, digest long, start int, end int, window long, copy boolean"
+    schema = arrow_schema(ddl)
+
+    def split_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            windows, starts, ends, known = (Ragged.from_arrow(rows[c]) for c in ("windows", "starts", "ends", "known"))
+            owners, is_later = windows.owners(), rows["doc_id"].to_numpy() > rows["first_doc_id"].to_numpy()
+            copied = is_later[owners] & (find(np.sort(known.values), windows.values) >= 0)
+            bounds = runs(owners, np.where(copied, -1, np.arange(len(copied))))
+            firsts, lasts = bounds[:-1], bounds[1:] - 1
+            of_run = (rows[name].take(owners[firsts]) for name in ("doc_id", "first_doc_id", "digest"))
+            of_part = starts.values[firsts], ends.values[lasts], windows.values[firsts], copied[firsts]
+            yield as_batch([*of_run, *of_part], schema)
+
+    # Only repetitive text has longer runs. Their further windows are left to the comparison one by one.
+    known = F.min_by(F.slice("windows", 1, width), "doc_id").alias("known")
+    first_runs = originals.groupBy("anchor").agg(F.min("doc_id").alias("first_doc_id"), known)
+    parts = store(lookup(originals, first_runs, ["anchor"]).mapInArrow(split_runs, ddl))
+    later_windows = _shared_by_documents(parts.where(~F.col("copy")).drop("first_doc_id"), "window").where(_is_later())
+    return parts.where("copy").select(*_SPAN, "digest").union(later_windows.select(*_SPAN, "digest"))
 
 
 class _WindowRuns:
@@ -151,18 +189,22 @@ class _WindowRuns:
 
 
 def _windows_of(wanted_runs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """One row for each of ``wanted_runs``, with the hashes, ``starts`` and ``ends`` of its ``windows``."""
+
     def list_windows(documents: list[bytes], rows: pa.RecordBatch) -> Columns:
         found, wanted = _WindowRuns(split_words(documents), width), Ragged.from_arrow(rows["starts"])
         owners, starts, _ = found.locate()
         chosen = find(owners << 32 | starts, wanted.owners() << 32 | wanted.values)
         windows = found.windows.take(chosen)
         firsts = spans(found.first_words[chosen], windows.counts())
-        owners, starts, ends = found.words.locate(firsts, firsts + width - 1)
-        return rows["doc_id"].take(owners), starts, ends, windows.values
+        _, starts, ends = found.words.locate(firsts, firsts + width - 1)
+        lists = (Ragged(values, windows.offsets).to_arrow() for values in (windows.values, starts, ends))
+        return rows["doc_id"].take(owners[chosen]), found.anchors[chosen], windows.sums(windows.values), *lists
 
     by_document = wanted_runs.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     needed = texts.join(broadcast_if_small(by_document, wanted_runs.count()), "doc_id")
-    return map_texts(needed, list_windows, "doc_id long, start int, end int, window long")
+    ddl = "doc_id long, anchor long, digest long, windows array<long>, starts array<int>, ends array<int>"
+    return map_texts(needed, list_windows, ddl)
 
 
 def _shared_by_documents(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
