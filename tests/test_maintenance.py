@@ -107,6 +107,16 @@ def test_compaction_keeps_the_rows_and_sizes_files_by_partition(spark, fragmente
     assert tuples(spark.read.parquet(str(tmp_path / "large"))) == tuples(fragmented)
 
 
+@pytest.mark.parametrize("files", [20, 120])
+def test_no_compaction_task_takes_more_of_a_larger_table(spark, tmp_path, files):
+    small, large = tmp_path / "small", tmp_path / "large"
+    spark.range(0, 500 * files, 1, files).selectExpr("md5(string(id)) AS value").write.parquet(str(small))
+    ten_files = 10 * max(path.stat().st_size for path in small.glob("*.parquet"))
+    compaction.compact(spark.read.parquet(str(small)), str(large), target_file_bytes=ten_files)
+    rows_per_task = [pq.read_metadata(path).num_rows for path in large.glob("*.parquet")]
+    assert rows_per_task == [5000] * (files // 10)
+
+
 def test_compaction_writes_only_to_a_new_place(fragmented, tmp_path):
     with pytest.raises(FileExistsError):
         compaction.compact(fragmented, str(tmp_path / "small"), ["part"])
